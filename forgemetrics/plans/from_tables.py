@@ -163,3 +163,164 @@ def language_trend(spark: SparkSession, folder: str) -> DataFrame:
 def scan_base_table(spark: SparkSession, folder: str) -> DataFrame:
     """The commits table as stored, with its declared schema."""
     return scan_table(spark, f"{folder}/commits.parquet", "commits")
+
+
+# Collection: landed pages, parsing, quality and merges -----------------------
+
+SNAPSHOT_AS_OF = "2027-01-01 00:00:00"
+
+
+def _flat(spark, folder):
+    from forgemetrics.operators import payloads
+    from forgemetrics.sources.tables import read_pages
+    return payloads.flatten_pages(read_pages(spark, f"{folder}/api_pages.parquet"))
+
+
+def flatten_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of every kept landed page."""
+    return _flat(spark, folder)
+
+
+def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Paging report per fetch."""
+    from forgemetrics.operators import payloads
+    from forgemetrics.sources.tables import read_pages
+    return payloads.fetch_audit(read_pages(spark, f"{folder}/api_pages.parquet"))
+
+
+_PARSED_COLUMNS = {
+    "repositories": ["run_id", "fetched_at", "id", "name", "full_name", "stars", "forks",
+                     "watchers", "open_issues", "language", "created_at", "ok"],
+    "contributors": ["run_id", "repo_id", "fetched_at", "page", "position", "username",
+                     "contributions", "ok"],
+    "commits": ["run_id", "repo_id", "fetched_at", "page", "position", "sha", "author",
+                "commit_date", "message", "ok"],
+    "pull_requests": ["run_id", "repo_id", "fetched_at", "page", "position", "id", "status",
+                      "created_at", "closed_at", "merged_at", "ok"],
+    "issues": ["run_id", "repo_id", "fetched_at", "page", "position", "id", "status",
+               "created_at", "closed_at", "ok"],
+}
+
+
+def _parsed(spark, folder, table):
+    from forgemetrics.operators import payloads
+    parser = {
+        "repositories": payloads.parse_repositories,
+        "contributors": payloads.parse_contributors,
+        "commits": payloads.parse_commits,
+        "pull_requests": payloads.parse_pull_requests,
+        "issues": payloads.parse_issues,
+    }[table]
+    return parser(_flat(spark, folder))
+
+
+def parse_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed repository objects from landed pages."""
+    return _parsed(spark, folder, "repositories").select(*_PARSED_COLUMNS["repositories"])
+
+
+def parse_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed contributor items from landed pages."""
+    return _parsed(spark, folder, "contributors").select(*_PARSED_COLUMNS["contributors"])
+
+
+def parse_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed commit items from landed pages."""
+    return _parsed(spark, folder, "commits").select(*_PARSED_COLUMNS["commits"])
+
+
+def parse_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed pull-request items from landed pages."""
+    return _parsed(spark, folder, "pull_requests").select(*_PARSED_COLUMNS["pull_requests"])
+
+
+def parse_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed issue items (pull requests dropped) from landed pages."""
+    return _parsed(spark, folder, "issues").select(*_PARSED_COLUMNS["issues"])
+
+
+def quarantine_failed(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches the collector would roll back, with reasons."""
+    from forgemetrics.operators import quality
+    from forgemetrics.sources.tables import read_pages
+    (repos,) = _t(spark, folder, "repositories")
+    return quality.quarantine_failed(read_pages(spark, f"{folder}/api_pages.parquet"), repos)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaches of the stored tables' keys, not-null rules and parent references."""
+    from forgemetrics.operators import quality
+    names = ["repositories", "contributors", "commits", "pull_requests", "issues"]
+    return quality.constraint_violations(load_tables(spark, folder, names))
+
+
+def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored repositories merged with every parsed repository object."""
+    from forgemetrics.operators import merge
+    (repos,) = _t(spark, folder, "repositories")
+    return merge.upsert_repositories(repos, _parsed(spark, folder, "repositories"))
+
+
+def upsert_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored contributors merged with every parsed contributor item."""
+    from forgemetrics.operators import merge
+    (current,) = _t(spark, folder, "contributors")
+    return merge.upsert_contributors(current, _parsed(spark, folder, "contributors"))
+
+
+def append_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored commits plus every newly seen sha."""
+    from forgemetrics.operators import merge
+    (current,) = _t(spark, folder, "commits")
+    return merge.append_commits(current, _parsed(spark, folder, "commits"))
+
+
+def upsert_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pull requests merged with every parsed pull-request item."""
+    from forgemetrics.operators import merge
+    (current,) = _t(spark, folder, "pull_requests")
+    return merge.upsert_pull_requests(current, _parsed(spark, folder, "pull_requests"))
+
+
+def upsert_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored issues merged with every parsed issue item."""
+    from forgemetrics.operators import merge
+    (current,) = _t(spark, folder, "issues")
+    return merge.upsert_issues(current, _parsed(spark, folder, "issues"))
+
+
+def commit_ownership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits claimed by more than one repository."""
+    from forgemetrics.operators import merge
+    (current,) = _t(spark, folder, "commits")
+    return merge.commit_ownership_conflicts(current, _parsed(spark, folder, "commits"))
+
+
+# Discovery -------------------------------------------------------------------
+
+def search_top_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 30 catalog repositories above 5000 stars per tracked language."""
+    from forgemetrics.operators import discovery
+    (catalog,) = _t(spark, folder, "repo_catalog")
+    return discovery.search_top_repos(catalog)
+
+
+def skip_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows not collected in the six hours before the snapshot."""
+    from forgemetrics.operators import discovery
+    catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
+    return discovery.skip_recent(catalog, repos, SNAPSHOT_AS_OF)
+
+
+def discover_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten repositories the next collection run fetches."""
+    from forgemetrics.operators import discovery
+    catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
+    return discovery.discover_repos(catalog, repos, SNAPSHOT_AS_OF)
+
+
+def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories due for re-collection at the snapshot time."""
+    from forgemetrics.operators import discovery
+    (repos,) = _t(spark, folder, "repositories")
+    return discovery.stale_repositories(repos, SNAPSHOT_AS_OF)
