@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 # page and position within the page.
 BATCH_ORDER = ["fetched_at", "run_id", "repo_id", "page", "position"]
 
+# Order of replayed collection runs: run by run, then fetch time, repository,
+# page and position.
+RUN_ORDER = ["run_id", "fetched_at", "repo_id", "page", "position"]
+
 
 def _order(stored: bool, batch: DataFrame, order_cols) -> F.Column:
     """Row order: stored rows (src 0) before batch rows (src 1), then order_cols."""
@@ -68,7 +72,7 @@ REPOSITORY_COLUMNS = ["id", "name", "full_name", "stars", "forks", "watchers", "
                       "language", "created_at", "collected_at"]
 
 
-def upsert_repositories(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def upsert_repositories(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Merge parsed repository objects by id.
 
     A stored id keeps name, full_name, language and created_at; stars,
@@ -80,22 +84,22 @@ def upsert_repositories(current: DataFrame, parsed: DataFrame) -> DataFrame:
     return keyed_merge(current, batch, ["id"],
                        ["name", "full_name", "language", "created_at"],
                        ["stars", "forks", "watchers", "open_issues", "collected_at"],
-                       BATCH_ORDER, REPOSITORY_COLUMNS)
+                       order, REPOSITORY_COLUMNS)
 
 
 CONTRIBUTOR_COLUMNS = ["repo_id", "username", "contributions", "collected_at"]
 
 
-def upsert_contributors(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def upsert_contributors(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Merge contributor items on (repo_id, username): the latest count replaces."""
     return keyed_merge(current, _with_collected(parsed), ["repo_id", "username"], [],
-                       ["contributions", "collected_at"], BATCH_ORDER, CONTRIBUTOR_COLUMNS)
+                       ["contributions", "collected_at"], order, CONTRIBUTOR_COLUMNS)
 
 
 COMMIT_COLUMNS = ["repo_id", "sha", "author", "commit_date", "message", "collected_at"]
 
 
-def append_commits(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def append_commits(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Add commits whose sha is not stored; the first row of a sha wins.
 
     Stored rows never change, and a commit listed under two repositories
@@ -105,7 +109,7 @@ def append_commits(current: DataFrame, parsed: DataFrame) -> DataFrame:
     batch = _with_collected(parsed)
     firsts = (batch.groupBy("sha")
               .agg(F.min_by(F.struct(*COMMIT_COLUMNS),
-                            F.struct(*[F.col(c) for c in BATCH_ORDER])).alias("r"))
+                            F.struct(*[F.col(c) for c in order])).alias("r"))
               .select("r.*"))
     fresh = firsts.join(current.select("sha"), "sha", "left_anti")
     return current.select(*COMMIT_COLUMNS).unionByName(fresh.select(*COMMIT_COLUMNS))
@@ -115,20 +119,20 @@ PULL_REQUEST_COLUMNS = ["id", "repo_id", "status", "created_at", "closed_at", "m
                         "collected_at"]
 
 
-def upsert_pull_requests(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def upsert_pull_requests(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Merge pull requests by id: owner and creation time stay, state follows the latest."""
     return keyed_merge(current, _with_collected(parsed), ["id"], ["repo_id", "created_at"],
-                       ["status", "closed_at", "merged_at", "collected_at"], BATCH_ORDER,
+                       ["status", "closed_at", "merged_at", "collected_at"], order,
                        PULL_REQUEST_COLUMNS)
 
 
 ISSUE_COLUMNS = ["id", "repo_id", "status", "created_at", "closed_at", "collected_at"]
 
 
-def upsert_issues(current: DataFrame, parsed: DataFrame) -> DataFrame:
+def upsert_issues(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Merge issues by id; a reopened issue's NULL close time overwrites."""
     return keyed_merge(current, _with_collected(parsed), ["id"], ["repo_id", "created_at"],
-                       ["status", "closed_at", "collected_at"], BATCH_ORDER, ISSUE_COLUMNS)
+                       ["status", "closed_at", "collected_at"], order, ISSUE_COLUMNS)
 
 
 def commit_ownership_conflicts(current: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -324,3 +324,45 @@ def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
     from forgemetrics.operators import discovery
     (repos,) = _t(spark, folder, "repositories")
     return discovery.stale_repositories(repos, SNAPSHOT_AS_OF)
+
+
+# Replays that publish snapshots ---------------------------------------------
+
+def _work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the session's shared checkpoint folder."""
+    import uuid
+
+    from forgemetrics.session import checkpoint_root
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{root.rstrip('/')}/forgemetrics/{purpose}/{uuid.uuid4().hex}"
+
+
+def collect_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every landed run onto the stored tables and publish the snapshot.
+
+    Returns the published repositories table.
+    """
+    from forgemetrics.plans import collect
+    from forgemetrics.sources.tables import read_pages
+    stored = load_tables(spark, folder, list(collect.schemas.BASE_TABLES))
+    pages = read_pages(spark, f"{folder}/api_pages.parquet")
+    tables, rejected = collect.collect_runs(pages, stored)
+    store = _work_folder(spark, "collect_runs")
+    collect.publish_collection(spark, store, tables, rejected)
+    return collect.read_store(spark, store)["repositories"]
+
+
+def rebuild_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all five base tables from the landed pages alone and publish them.
+
+    Returns the published repositories table.
+    """
+    from forgemetrics.plans import collect
+    from forgemetrics.sources.tables import read_pages
+    pages = read_pages(spark, f"{folder}/api_pages.parquet")
+    tables, rejected = collect.collect_runs(pages, collect.empty_tables(spark))
+    store = _work_folder(spark, "rebuild_from_pages")
+    collect.publish_collection(spark, store, tables, rejected)
+    return collect.read_store(spark, store)["repositories"]
