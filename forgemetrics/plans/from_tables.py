@@ -366,3 +366,68 @@ def rebuild_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     store = _work_folder(spark, "rebuild_from_pages")
     collect.publish_collection(spark, store, tables, rejected)
     return collect.read_store(spark, store)["repositories"]
+
+
+# Star model -----------------------------------------------------------------
+
+def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Features and label of every repository with known stars and forks."""
+    from forgemetrics.operators import ml
+    repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    return ml.training_set(repos, contributors, commits)
+
+
+def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out flag of every training row."""
+    from forgemetrics.operators import ml
+    return ml.split_train_test(training_set(spark, folder)).select("repo_id", "held_out")
+
+
+def train_growth_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the forest on the training rows and score every training-set row."""
+    from forgemetrics.plans import training
+    repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    return training.train_and_score(repos, contributors, commits)
+
+
+def _train(spark, folder):
+    from forgemetrics.plans import training
+    repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    work = _work_folder(spark, "star_model")
+    summary, model = training.train_star_model(
+        spark, repos, contributors, commits, f"{work}/model", f"{work}/runs")
+    return summary, model, work
+
+
+def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate, save and record the star model; one summary row."""
+    summary, _, _ = _train(spark, folder)
+    return summary
+
+
+def record_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs table after one training run on an empty table."""
+    from forgemetrics.plans import training
+    _, model, work = _train(spark, folder)
+    if model is None:
+        return spark.createDataFrame([], training.RUNS_SCHEMA)
+    return spark.read.schema(training.RUNS_SCHEMA).parquet(f"{work}/runs")
+
+
+def predict_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected stars next month of every repository, from the saved model."""
+    from forgemetrics.operators import ml
+    from forgemetrics.plans import training
+    _, model, work = _train(spark, folder)
+    repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    return ml.predict_growth(training.load_model(f"{work}/model"), repos, contributors, commits)
+
+
+def top_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten of the fifty most-starred repositories the saved model expects to gain most."""
+    from forgemetrics.operators import ml
+    from forgemetrics.plans import training
+    _, model, work = _train(spark, folder)
+    saved = training.load_model(f"{work}/model")
+    repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    return ml.top_growth(lambda f: ml.score(saved, f), repos, contributors, commits)
