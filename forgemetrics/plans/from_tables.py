@@ -431,3 +431,55 @@ def top_growth(spark: SparkSession, folder: str) -> DataFrame:
     saved = training.load_model(f"{work}/model")
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     return ml.top_growth(lambda f: ml.score(saved, f), repos, contributors, commits)
+
+
+# Streams --------------------------------------------------------------------
+
+def _table_glob(folder: str, name: str) -> str:
+    """A file-stream source path for one stored table file of ``folder``."""
+    return f"{folder}/{name}.parque[t]"
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def repo_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit counts per repository, maintained by a stream over the commits."""
+    from forgemetrics.streaming import commit_counts
+    work = _work_folder(spark, "repo_activity_stream")
+    _drain(commit_counts.repo_activity_stream(spark, _table_glob(folder, "commits"),
+                                              f"{work}/out", f"{work}/checkpoint"))
+    return commit_counts.read_published(spark, f"{work}/out")
+
+
+def author_commits_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit counts per author, maintained by a stream over the commits."""
+    from forgemetrics.streaming import commit_counts
+    work = _work_folder(spark, "author_commits_stream")
+    _drain(commit_counts.author_commits_stream(spark, _table_glob(folder, "commits"),
+                                               f"{work}/out", f"{work}/checkpoint"))
+    return commit_counts.read_published(spark, f"{work}/out")
+
+
+def commit_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily commit trend, maintained by a stream over the commits."""
+    from forgemetrics.streaming import commit_counts
+    (repos,) = _t(spark, folder, "repositories")
+    work = _work_folder(spark, "commit_trend_stream")
+    _drain(commit_counts.commit_trend_stream(spark, _table_glob(folder, "commits"), repos,
+                                             f"{work}/out", f"{work}/checkpoint"))
+    return commit_counts.read_published(spark, f"{work}/out")
+
+
+def collect_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed pages as a stream; returns the published repositories."""
+    from forgemetrics.plans import collect as collect_plan
+    from forgemetrics.streaming import collect_stream as ingest
+    stored = load_tables(spark, folder, list(collect_plan.schemas.BASE_TABLES))
+    work = _work_folder(spark, "collect_stream")
+    _drain(ingest.collect_stream(spark, _table_glob(folder, "api_pages"), stored,
+                                 f"{work}/archive", f"{work}/store", f"{work}/checkpoint"))
+    return collect_plan.read_store(spark, f"{work}/store")["repositories"]
