@@ -229,3 +229,10 @@ j as (
 select repo_id, name, cast({S.round_div_half_away('doubled', '2')} as double) / 100 as health_score
 from s
 """
+
+
+# The health mart as the daily refresh stamps it.
+REFRESH_MARTS_SQL = f"""
+select repo_id, name, health_score, timestamp '2027-01-01 00:00:00' as computed_at
+from ({REPO_HEALTH_SCORES_SQL})
+"""

@@ -265,3 +265,44 @@ select cast(row_number() over (order by coalesce(forks, -1) desc, position asc)
          as position, position as original_position, id, forks
 from t
 """
+
+
+def repo_scorecard(repos: DataFrame, commits: DataFrame, prs: DataFrame, issues: DataFrame,
+                   contributors: DataFrame) -> DataFrame:
+    """One wide row per repository: activity, resolution, merge rate, health and band.
+
+    Every input is first reduced to one row per repository by a partial
+    aggregate, so all joins are on a unique key; they share the same
+    ``repo_id`` hash partitioning, so the wide join needs one exchange per
+    input and none in between.
+    """
+    rates = marts.pr_success_rates(prs)
+    resolution = marts.issue_resolution_stats(issues)
+    activity = marts.repo_activity(commits)
+    people = contributors.groupBy("repo_id").agg(F.count(F.lit(1)).alias("contributors_count"))
+    health = marts.repo_health_scores(repos, rates=rates, resolution=resolution)
+    banded = health_bands(health).select("repo_id", "health_score", "band")
+    base = repos.select(F.col("id").alias("repo_id"), "full_name", "language", "stars")
+    wide = (base.join(people, "repo_id", "left").join(activity, "repo_id", "left")
+            .join(rates.select("repo_id", "total_prs", "success_rate"), "repo_id", "left")
+            .join(resolution.select("repo_id", "avg_resolution_days"), "repo_id", "left")
+            .join(banded, "repo_id", "left"))
+    return wide.select("repo_id", "full_name", "language", "stars",
+                       F.coalesce("contributors_count", F.lit(0)).cast("bigint")
+                       .alias("contributors_count"),
+                       F.coalesce("commit_count", F.lit(0)).cast("bigint").alias("commit_count"),
+                       "total_prs", "success_rate", "avg_resolution_days", "health_score", "band")
+
+
+REPO_SCORECARD_SQL = f"""
+with p as (select repo_id, count(*) as n from contributors group by repo_id),
+a as ({marts.REPO_ACTIVITY_SQL}), r as ({marts.PR_SUCCESS_RATES_SQL}),
+s as ({marts.ISSUE_RESOLUTION_STATS_SQL}), b as ({HEALTH_BANDS_SQL})
+select x.id as repo_id, x.full_name, x.language, x.stars,
+       coalesce(p.n, 0) as contributors_count, coalesce(a.commit_count, 0) as commit_count,
+       r.total_prs, r.success_rate, s.avg_resolution_days, b.health_score, b.band
+from repositories x
+left join p on x.id = p.repo_id left join a on x.id = a.repo_id
+left join r on x.id = r.repo_id left join s on x.id = s.repo_id
+left join b on x.id = b.repo_id
+"""

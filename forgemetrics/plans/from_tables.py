@@ -483,3 +483,32 @@ def collect_stream(spark: SparkSession, folder: str) -> DataFrame:
     _drain(ingest.collect_stream(spark, _table_glob(folder, "api_pages"), stored,
                                  f"{work}/archive", f"{work}/store", f"{work}/checkpoint"))
     return collect_plan.read_store(spark, f"{work}/store")["repositories"]
+
+
+# Scheduled jobs -------------------------------------------------------------
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all seven marts; returns the health mart as written."""
+    from forgemetrics.plans import refresh
+    names = ["repositories", "contributors", "commits", "pull_requests", "issues"]
+    tables = load_tables(spark, folder, names)
+    out = refresh.refresh_marts(spark, tables, _work_folder(spark, "marts"), SNAPSHOT_AS_OF)
+    return out["repo_health_scores"]
+
+
+def repo_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per repository for exports and dashboards."""
+    repos, commits, prs, issues, contributors = _t(
+        spark, folder, "repositories", "commits", "pull_requests", "issues", "contributors")
+    return serving.repo_scorecard(repos, commits, prs, issues, contributors)
+
+
+def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect, refresh the marts, retrain and rebuild the growth ranking."""
+    from forgemetrics.plans import collect, daily
+    from forgemetrics.sources.tables import read_pages
+    stored = load_tables(spark, folder, list(collect.schemas.BASE_TABLES))
+    pages = read_pages(spark, f"{folder}/api_pages.parquet")
+    work = _work_folder(spark, "daily_cycle")
+    return daily.daily_cycle(spark, pages, stored, f"{work}/store", f"{work}/marts",
+                             f"{work}/model", SNAPSHOT_AS_OF)
