@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgemetrics.operators import payloads
+
 # Order of batch rows: when the page was fetched, then the run, repository,
 # page and position within the page.
 BATCH_ORDER = ["fetched_at", "run_id", "repo_id", "page", "position"]
@@ -157,3 +159,99 @@ def commit_ownership_conflicts(current: DataFrame, parsed: DataFrame) -> DataFra
             .select("sha", "owner_repo_id",
                     F.array_remove("repos", F.col("owner_repo_id")).alias("other_repo_ids"),
                     F.col("sightings").cast("bigint")))
+
+
+# Reference SQL: first and last rows picked with row_number -------------------
+
+_ORD = "fetched_at, run_id, repo_id, page, position"
+
+UPSERT_REPOSITORIES_SQL = f"""
+with b as (select * from ({payloads.REPOSITORY_OBJECTS_SQL}) where ok),
+n as (select *,
+        row_number() over (partition by id order by fetched_at, run_id, fetch_repo_id) as first_rn,
+        row_number() over (partition by id order by fetched_at desc, run_id desc,
+                                                    fetch_repo_id desc) as last_rn
+      from b),
+f as (select * from n where first_rn = 1), l as (select * from n where last_rn = 1)
+select s.id, s.name, s.full_name, l.stars, l.forks, l.watchers, l.open_issues, s.language,
+       s.created_at, l.fetched_at as collected_at
+from repositories s join l on s.id = l.id
+union all
+select * from repositories where id not in (select id from b)
+union all
+select f.id, f.name, f.full_name, l.stars, l.forks, l.watchers, l.open_issues, f.language,
+       f.created_at, l.fetched_at
+from f join l on f.id = l.id where f.id not in (select id from repositories)
+"""
+
+UPSERT_CONTRIBUTORS_SQL = f"""
+with b as (select * from ({payloads.PARSE_CONTRIBUTORS_SQL}) where ok),
+l as (select * from (select *, row_number() over (partition by repo_id, username
+                              order by fetched_at desc, run_id desc, page desc, position desc) as rn
+                     from b) where rn = 1)
+select l.repo_id, l.username, l.contributions, l.fetched_at as collected_at from l
+union all
+select s.* from contributors s
+where not exists (select 1 from l where l.repo_id = s.repo_id and l.username = s.username)
+"""
+
+APPEND_COMMITS_SQL = f"""
+with b as (select * from ({payloads.PARSE_COMMITS_SQL}) where ok),
+f as (select * from (select *, row_number() over (partition by sha order by {_ORD}) as rn from b)
+      where rn = 1)
+select repo_id, sha, author, commit_date, message, collected_at from commits
+union all
+select repo_id, sha, author, commit_date, message, fetched_at from f
+where sha not in (select sha from commits)
+"""
+
+
+def _upsert_by_id_sql(parsed: str, table: str, last_cols: list[str]) -> str:
+    last = ", ".join(f"l.{c}" for c in last_cols)
+    return f"""
+with b as (select * from ({parsed}) where ok),
+n as (select *, row_number() over (partition by id order by {_ORD}) as first_rn,
+        row_number() over (partition by id order by fetched_at desc, run_id desc, repo_id desc,
+                                                    page desc, position desc) as last_rn
+      from b),
+f as (select * from n where first_rn = 1), l as (select * from n where last_rn = 1)
+select s.id, s.repo_id, {last.replace('l.', 'l.', 1)}, s.created_at, l.fetched_at as collected_at
+from {table} s join l on s.id = l.id
+union all
+select id, repo_id, {", ".join(last_cols)}, created_at, collected_at from {table}
+where id not in (select id from b)
+union all
+select f.id, f.repo_id, {last}, f.created_at, l.fetched_at
+from f join l on f.id = l.id where f.id not in (select id from {table})
+"""
+
+
+UPSERT_PULL_REQUESTS_SQL = f"""
+select id, repo_id, status, created_at, closed_at, merged_at, collected_at from (
+{_upsert_by_id_sql(payloads.PARSE_PULL_REQUESTS_SQL, 'pull_requests',
+                   ['status', 'closed_at', 'merged_at'])})
+"""
+
+UPSERT_ISSUES_SQL = f"""
+select id, repo_id, status, created_at, closed_at, collected_at from (
+{_upsert_by_id_sql(payloads.PARSE_ISSUES_SQL, 'issues', ['status', 'closed_at'])})
+"""
+
+COMMIT_OWNERSHIP_CONFLICTS_SQL = f"""
+with b as (select sha, repo_id, fetched_at, run_id, page, position
+           from ({payloads.PARSE_COMMITS_SQL}) where ok),
+s as (select sha, repo_id from commits where sha in (select sha from b)),
+a as (select sha, repo_id, 0 as src, cast(null as timestamp) as fetched_at,
+             cast(null as bigint) as run_id, cast(null as integer) as page,
+             cast(null as integer) as position from s
+      union all select sha, repo_id, 1, fetched_at, run_id, page, position from b),
+o as (select sha, repo_id as owner_repo_id from (
+        select *, row_number() over (partition by sha
+                    order by src, fetched_at, run_id, repo_id, page, position) as rn from a)
+      where rn = 1),
+g as (select sha, count(*) as sightings, count(distinct repo_id) as n,
+             list_sort(list(distinct repo_id)) as ids from a group by sha)
+select g.sha, o.owner_repo_id, list_filter(g.ids, lambda x: x <> o.owner_repo_id) as other_repo_ids,
+       g.sightings
+from g join o using (sha) where g.n >= 2
+"""

@@ -79,8 +79,10 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     exploded = kept.select(*PAGE_KEY, "fetched_at", "valid",
                            F.posexplode(items).alias("pos", "item"))
     position = F.when(F.col("valid"), F.col("pos") + 1).otherwise(F.lit(0)).cast("int")
+    # A JSON null element is the item text 'null' (it then fails its key check).
+    item = F.when(F.col("valid"), F.coalesce(F.col("item"), F.lit("null")))
     return exploded.select("run_id", "repo_id", "endpoint", "page", position.alias("position"),
-                           "fetched_at", "item")
+                           "fetched_at", item.alias("item"))
 
 
 def fetch_audit(pages: DataFrame) -> DataFrame:
@@ -212,3 +214,156 @@ def parse_all(flat: DataFrame) -> dict[str, DataFrame]:
         "pull_requests": parse_pull_requests(flat),
         "issues": parse_issues(flat),
     }
+
+
+# Reference SQL ---------------------------------------------------------------
+
+_KEPT_PAGES_SQL = """
+with d as (select distinct run_id, repo_id, endpoint, page, fetched_at, body from api_pages),
+v as (select *, case when json_valid(body) then body end as vbody from d),
+c as (
+  select *,
+    case endpoint when 'repository' then 1 when 'contributors' then 5 when 'commits' then 3
+                  when 'pulls' then 3 when 'issues' then 3 else 0 end as cap,
+    case when endpoint = 'repository' then coalesce(json_type(vbody) = 'OBJECT', false)
+         else coalesce(json_type(vbody) = 'ARRAY', false) end as valid
+  from v),
+e as (select *, endpoint <> 'repository' and valid
+                and json_array_length(case when valid then vbody end) = 0 as empty from c),
+f as (select *, min(case when empty then page end)
+                  over (partition by run_id, repo_id, endpoint) as first_empty from e)
+select *, page >= 1 and page <= cap and (first_empty is null or page < first_empty) as kept from f
+"""
+
+FLATTEN_PAGES_SQL = f"""
+with k as ({_KEPT_PAGES_SQL})
+select run_id, repo_id, endpoint, page, 0 as position, fetched_at, cast(null as varchar) as item
+  from k where kept and not valid
+union all
+select run_id, repo_id, endpoint, page, 1, fetched_at, body from k
+  where kept and valid and endpoint = 'repository'
+union all
+select run_id, repo_id, endpoint, page, cast(position as integer), fetched_at, cast(item as varchar)
+from (select run_id, repo_id, endpoint, page, fetched_at,
+             unnest(json_extract(vbody, '$[*]')) as item,
+             generate_subscripts(json_extract(vbody, '$[*]'), 1) as position
+      from k where kept and valid and endpoint <> 'repository')
+"""
+
+FETCH_AUDIT_SQL = f"""
+with k as ({_KEPT_PAGES_SQL}),
+landed as (select run_id, repo_id, endpoint, count(*) as n from api_pages group by 1, 2, 3),
+a as (
+  select run_id, repo_id, endpoint, count(*) as pages_landed,
+         count(*) filter (where kept) as pages_kept,
+         count(*) filter (where not kept) as pages_ignored,
+         coalesce(sum(case when not kept or not valid then 0 when endpoint = 'repository' then 1
+                           else json_array_length(vbody) end), 0) as items_kept,
+         count(*) filter (where kept and not valid) as invalid_pages,
+         coalesce(bool_or(kept and page = cap), false) as capped
+  from k group by 1, 2, 3)
+select a.run_id, a.repo_id, a.endpoint, a.pages_landed,
+       landed.n - a.pages_landed as replays, a.pages_kept, a.pages_ignored,
+       cast(a.items_kept as bigint) as items_kept, a.invalid_pages, a.capped
+from a join landed using (run_id, repo_id, endpoint)
+"""
+
+_TIME_OK = "regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')"
+
+
+def _sql_time(t: str) -> str:
+    """SQL parsing an API time text: NULL unless exactly yyyy-MM-ddTHH:mm:ssZ."""
+    return (f"(case when {_TIME_OK.format(t=t)} "
+            f"then try_strptime({t}, '%Y-%m-%dT%H:%M:%SZ') end)")
+
+
+def _sql_bad_time(t: str) -> str:
+    """SQL: the time is non-empty text that does not parse."""
+    return f"coalesce({t} <> '' and {_sql_time(t)} is null, false)"
+
+
+_ITEMS = f"with flat as ({FLATTEN_PAGES_SQL})"
+
+REPOSITORY_OBJECTS_SQL = f"""
+{_ITEMS},
+o as (select run_id, repo_id as fetch_repo_id, fetched_at,
+        cast(json_extract(item, '$.id') as bigint) as id,
+        json_extract_string(item, '$.name') as name,
+        json_extract_string(item, '$.full_name') as full_name,
+        cast(json_extract(item, '$.stargazers_count') as integer) as stars,
+        cast(json_extract(item, '$.forks_count') as integer) as forks,
+        cast(json_extract(item, '$.watchers_count') as integer) as watchers,
+        cast(json_extract(item, '$.open_issues_count') as integer) as open_issues,
+        json_extract_string(item, '$.language') as language,
+        json_extract_string(item, '$.created_at') as created_text
+      from flat where endpoint = 'repository' and item is not null)
+select run_id, fetch_repo_id, fetched_at, id, name, full_name, stars, forks, watchers,
+       open_issues, language, {_sql_time('created_text')} as created_at,
+       id is null as missing_key, {_sql_bad_time('created_text')} as bad_time,
+       id is not null and not {_sql_bad_time('created_text')} as ok
+from o
+"""
+
+PARSE_REPOSITORIES_SQL = f"""
+select run_id, fetched_at, id, name, full_name, stars, forks, watchers, open_issues, language,
+       created_at, ok
+from ({REPOSITORY_OBJECTS_SQL})
+"""
+
+PARSE_CONTRIBUTORS_SQL = f"""
+{_ITEMS}
+select run_id, repo_id, fetched_at, page, position,
+       json_extract_string(item, '$.login') as username,
+       cast(json_extract(item, '$.contributions') as integer) as contributions,
+       json_extract_string(item, '$.login') is not null as ok
+from flat where endpoint = 'contributors' and item is not null
+"""
+
+PARSE_COMMITS_SQL = f"""
+{_ITEMS},
+o as (select run_id, repo_id, fetched_at, page, position,
+        json_extract_string(item, '$.sha') as sha,
+        coalesce(json_type(item, '$.commit.author'), 'NULL') = 'OBJECT' as has_author,
+        json_extract_string(item, '$.commit.author.name') as author,
+        json_extract_string(item, '$.commit.author.date') as date_text,
+        json_extract_string(item, '$.commit.message') as message
+      from flat where endpoint = 'commits' and item is not null)
+select run_id, repo_id, fetched_at, page, position, sha,
+       case when has_author then author end as author,
+       case when has_author then {_sql_time('date_text')} end as commit_date,
+       case when has_author then coalesce(substring(message, 1, 500), '') else '' end as message,
+       sha is not null and not (has_author and {_sql_bad_time('date_text')}) as ok
+from o
+"""
+
+PARSE_PULL_REQUESTS_SQL = f"""
+{_ITEMS},
+o as (select run_id, repo_id, fetched_at, page, position,
+        cast(json_extract(item, '$.id') as bigint) as id,
+        json_extract_string(item, '$.state') as status,
+        json_extract_string(item, '$.created_at') as c,
+        json_extract_string(item, '$.closed_at') as d,
+        json_extract_string(item, '$.merged_at') as m
+      from flat where endpoint = 'pulls' and item is not null)
+select run_id, repo_id, fetched_at, page, position, id, status,
+       {_sql_time('c')} as created_at, {_sql_time('d')} as closed_at, {_sql_time('m')} as merged_at,
+       id is not null and not ({_sql_bad_time('c')} or {_sql_bad_time('d')} or {_sql_bad_time('m')})
+         as ok
+from o
+"""
+
+PARSE_ISSUES_SQL = f"""
+{_ITEMS},
+o as (select run_id, repo_id, fetched_at, page, position,
+        cast(json_extract(item, '$.id') as bigint) as id,
+        json_extract_string(item, '$.state') as status,
+        json_extract_string(item, '$.created_at') as c,
+        json_extract_string(item, '$.closed_at') as d
+      from flat where endpoint = 'issues' and item is not null
+        and not coalesce(json_type(item) = 'OBJECT'
+                         and list_contains(json_keys(item), 'pull_request'), false))
+select run_id, repo_id, fetched_at, page, position, id, status,
+       {_sql_time('c')} as created_at, {_sql_time('d')} as closed_at,
+       id is not null and not ({_sql_bad_time('c')} or {_sql_bad_time('d')}) as ok
+from o
+"""

@@ -167,3 +167,27 @@ def split_by_quarantine(parsed: dict[str, DataFrame], rejected: DataFrame):
         accepted[name] = df.join(b, on, "left_anti")
         held[name] = df.join(b, on, "left_semi")
     return accepted, held
+
+
+QUARANTINE_FAILED_SQL = f"""
+with r as ({payloads.REPOSITORY_OBJECTS_SQL}),
+c as ({payloads.PARSE_CONTRIBUTORS_SQL}),
+m as ({payloads.PARSE_COMMITS_SQL}),
+p as ({payloads.PARSE_PULL_REQUESTS_SQL}),
+i as ({payloads.PARSE_ISSUES_SQL}),
+flat as ({payloads.FLATTEN_PAGES_SQL})
+select distinct * from (
+  select run_id, repo_id, 'invalid_json' as reason from flat where position = 0
+  union all select run_id, fetch_repo_id, 'missing_key' from r where missing_key
+  union all select run_id, fetch_repo_id, 'bad_time' from r where bad_time
+  union all select run_id, repo_id, 'missing_key' from c where username is null
+  union all select run_id, repo_id, 'missing_key' from m where sha is null
+  union all select run_id, repo_id, 'bad_time' from m where sha is not null and not ok
+  union all select run_id, repo_id, 'missing_key' from p where id is null
+  union all select run_id, repo_id, 'bad_time' from p where id is not null and not ok
+  union all select run_id, repo_id, 'missing_key' from i where id is null
+  union all select run_id, repo_id, 'bad_time' from i where id is not null and not ok
+  union all select r.run_id, r.fetch_repo_id, 'full_name_taken' from r
+    join repositories s on r.full_name = s.full_name where s.id <> r.id
+)
+"""
