@@ -82,7 +82,8 @@ def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
     """Fit the random forest on the four features; None when there are no rows.
 
     Trees consider all features at every split and grow to ``max_depth``,
-    closer to an unpruned forest than MLlib's defaults.
+    closer to an unpruned forest than MLlib's defaults. A larger node-batch
+    memory and cached node ids cut the number of passes over the data.
     """
     if train.limit(1).count() == 0:
         return None
@@ -90,7 +91,7 @@ def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees, seed=seed,
                                    featureSubsetStrategy="all", maxDepth=max_depth,
-                                   maxBins=max_bins)
+                                   maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True)
     cast = train.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
                         F.col(label).cast("double").alias(label))
     return Pipeline(stages=[assembler, forest]).fit(cast)

@@ -28,9 +28,8 @@ from forgemetrics.sources import snapshots
 _FETCH_ORDER = ["run_id", "fetched_at", "fetch_repo_id", "page", "position"]
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+def _materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    return snapshots.materialize(df, partition_by)
 
 
 def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
@@ -100,9 +99,10 @@ def collect_runs(pages: DataFrame, stored: dict[str, DataFrame]):
     Returns ``(tables, rejected)``: the five merged base tables and one row
     per rejected fetch and reason. Nothing is written.
     """
-    # Every table and check reads the flattened items: compute them once.
-    flat = _materialize(payloads.flatten_pages(pages))
-    parsed = payloads.parse_all(flat)
+    # Items are flattened once, stored by endpoint, and parsed once per
+    # endpoint; every check and merge then reads typed columns.
+    flat = _materialize(payloads.flatten_pages(pages), partition_by="endpoint")
+    parsed = {name: _materialize(df) for name, df in payloads.parse_all(flat).items()}
     failures = _materialize(quality.fetch_failures(flat, parsed))
     by_name = resolve_name_claims(parsed["repositories"], stored["repositories"], failures)
     rejected = failures.unionByName(by_name).distinct()

@@ -390,13 +390,39 @@ def train_growth_model(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_and_score(repos, contributors, commits)
 
 
+def _model_inputs(folder):
+    return [f"{folder}/{n}.parquet" for n in ("repositories", "contributors", "commits")]
+
+
+def _registry(spark, folder):
+    from forgemetrics.plans import training
+    from forgemetrics.session import checkpoint_root
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return training.registry_for(spark, f"{root.rstrip('/')}/forgemetrics/star_models",
+                                 _model_inputs(folder))
+
+
 def _train(spark, folder):
+    """Train on the folder's tables, saving into its registry; returns (summary, model, runs)."""
     from forgemetrics.plans import training
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
-    work = _work_folder(spark, "star_model")
+    registry = _registry(spark, folder)
+    runs = f"{_work_folder(spark, 'star_model_runs')}/runs"
     summary, model = training.train_star_model(
-        spark, repos, contributors, commits, f"{work}/model", f"{work}/runs")
-    return summary, model, work
+        spark, repos, contributors, commits, training.new_model_path(spark, registry), runs)
+    return summary, model, runs
+
+
+def _saved_model(spark, folder):
+    """The newest complete model trained on these tables, training one if none exists."""
+    from forgemetrics.plans import training
+    path = training.latest_model_path(spark, _registry(spark, folder))
+    if path is None:
+        _train(spark, folder)
+        path = training.latest_model_path(spark, _registry(spark, folder))
+    return None if path is None else training.load_model(path)
 
 
 def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,28 +434,31 @@ def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
 def record_run(spark: SparkSession, folder: str) -> DataFrame:
     """The runs table after one training run on an empty table."""
     from forgemetrics.plans import training
-    _, model, work = _train(spark, folder)
+    _, model, runs = _train(spark, folder)
     if model is None:
         return spark.createDataFrame([], training.RUNS_SCHEMA)
-    return spark.read.schema(training.RUNS_SCHEMA).parquet(f"{work}/runs")
+    return spark.read.schema(training.RUNS_SCHEMA).parquet(runs)
 
 
 def predict_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Expected stars next month of every repository, from the saved model."""
     from forgemetrics.operators import ml
-    from forgemetrics.plans import training
-    _, model, work = _train(spark, folder)
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
-    return ml.predict_growth(training.load_model(f"{work}/model"), repos, contributors, commits)
+    model = _saved_model(spark, folder)
+    if model is None:
+        return spark.createDataFrame([], "repo_id bigint, current_stars int, "
+                                         "expected_stars_next_month double, gain double")
+    return ml.predict_growth(model, repos, contributors, commits)
 
 
 def top_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The ten of the fifty most-starred repositories the saved model expects to gain most."""
     from forgemetrics.operators import ml
-    from forgemetrics.plans import training
-    _, model, work = _train(spark, folder)
-    saved = training.load_model(f"{work}/model")
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
+    saved = _saved_model(spark, folder)
+    if saved is None:
+        return spark.createDataFrame([], "position int, repo_id bigint, name string, "
+                                         "current_stars int, predicted_stars double")
     return ml.top_growth(lambda f: ml.score(saved, f), repos, contributors, commits)
 
 

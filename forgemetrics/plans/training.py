@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgemetrics.operators import ml
+from forgemetrics.sources.snapshots import materialize
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("num_trees", T.IntegerType()),
@@ -33,6 +34,56 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+_READY = "_MODEL_READY"
+
+
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def registry_for(spark: SparkSession, root: str, inputs: list[str]) -> str:
+    """A model registry folder for one set of input tables.
+
+    The key hashes each input's path, size and modification time, so models
+    trained on other data (or an older version of these files) never match.
+    """
+    import hashlib
+    parts = []
+    for path in inputs:
+        fs, p = _fs(spark, path)
+        status = fs.getFileStatus(p)
+        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    key = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{key}"
+
+
+def new_model_path(spark: SparkSession, registry: str) -> str:
+    """A fresh, ordered location for the next model of a registry."""
+    import time
+    import uuid
+    return f"{registry}/models/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_ready(spark: SparkSession, model_path: str) -> None:
+    """Mark a saved model complete; scoring jobs only load complete models."""
+    fs, p = _fs(spark, f"{model_path}/{_READY}")
+    fs.create(p, False).close()
+
+
+def latest_model_path(spark: SparkSession, registry: str) -> str | None:
+    """The newest complete model of a registry, or None."""
+    fs, p = _fs(spark, f"{registry}/models")
+    if not fs.exists(p):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True)
+    for name in names:
+        ready, marker = _fs(spark, f"{registry}/models/{name}/{_READY}")
+        if ready.exists(marker):
+            return f"{registry}/models/{name}"
+    return None
+
+
 def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFrame,
                      commits: DataFrame, model_path: str, runs_path: str,
                      num_trees: int = 100, seed: int = 42):
@@ -40,10 +91,10 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
 
     Returns ``(summary, model)``: one row of n_train, n_test, num_trees, mae
     and r2, and the fitted model (None, with nothing recorded, when there is
-    no training row). The training set is checkpointed once: fitting scans it
+    no training row). The training set is written once: fitting scans it
     many times.
     """
-    data = ml.split_train_test(ml.training_set(repos, contributors, commits)).checkpoint(eager=True)
+    data = materialize(ml.split_train_test(ml.training_set(repos, contributors, commits)))
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     model = ml.train_growth_model(train, num_trees=num_trees, seed=seed)
@@ -58,6 +109,7 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
         "repo_id", *[F.col(c).cast("double").alias(c) for c in ml.FEATURES], "label")))
     metrics = metrics_df.first().asDict()
     record_run(spark, model, metrics, model_path, runs_path, num_trees)
+    mark_ready(spark, model_path)
     summary = counts.crossJoin(metrics_df.select("mae", "r2")).select(
         "n_train", "n_test", F.lit(num_trees).cast("int").alias("num_trees"), "mae", "r2")
     return summary, model
@@ -66,7 +118,7 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
 def train_and_score(repos: DataFrame, contributors: DataFrame, commits: DataFrame,
                     num_trees: int = 100, seed: int = 42) -> DataFrame:
     """Fit on the training rows and score every training-set row."""
-    data = ml.split_train_test(ml.training_set(repos, contributors, commits)).checkpoint(eager=True)
+    data = materialize(ml.split_train_test(ml.training_set(repos, contributors, commits)))
     model = ml.train_growth_model(data.where(~F.col("held_out")), num_trees=num_trees, seed=seed)
     if model is None:
         return data.select("repo_id", "held_out", "label",

@@ -14,9 +14,12 @@ micro-batches, which lets a replayed batch be recognised and skipped.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgemetrics.session import checkpoint_root
+
 _VERSIONS = "_v"
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"^(\d{12})(?:_b(\d+))?$")
@@ -103,3 +106,25 @@ def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame | N
 def table_exists(spark: SparkSession, location: str | None) -> bool:
     """True when ``location`` holds a committed table version."""
     return location is not None and latest_snapshot(spark, location) is not None
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This cuts lineage (a lost executor recomputes from the written files, not
+    from the original inputs) and, unlike an RDD checkpoint, computes the plan
+    only once. Re-reads are columnar, so later steps prune columns and, with
+    ``partition_by``, whole partitions.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    path = f"{root.rstrip('/')}/forgemetrics/intermediate/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return spark.read.parquet(path).select(*df.columns)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
