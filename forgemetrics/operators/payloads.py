@@ -13,7 +13,7 @@ pages of one fetch, and items come from ``posexplode(from_json(...))``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemetrics import schemas
@@ -56,11 +56,16 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     classified = distinct.select(*PAGE_KEY, "landed", "fetched_at", "body",
                                  valid.alias("valid"), n_items.alias("n_items"),
                                  empty.alias("empty"), _cap().alias("cap"))
-    # First empty page of the fetch; a fetch has at most a few pages.
-    first_empty = F.min(F.when(F.col("empty"), F.col("page"))).over(Window.partitionBy(*FETCH))
+    # First empty page per fetch: a map-side combined aggregate joined back,
+    # so even a fetch with a huge number of landed pages never has to sit in
+    # one task (adaptive execution can split a skewed join partition).
+    stops = (classified.where("empty").groupBy(*FETCH)
+             .agg(F.min("page").alias("first_empty")))
+    with_stop = classified.join(stops, FETCH, "left")
+    first_empty = F.col("first_empty")
     kept = ((F.col("page") >= 1) & (F.col("page") <= F.col("cap"))
             & (first_empty.isNull() | (F.col("page") < first_empty)))
-    return classified.withColumn("kept", kept)
+    return with_stop.withColumn("kept", kept).drop("first_empty")
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:

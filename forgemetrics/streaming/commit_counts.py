@@ -75,21 +75,49 @@ def author_commits_stream(spark: SparkSession, source: str, store: str, checkpoi
     return _run(counts, ["author"], store, checkpoint, once)
 
 
+def _trend_publisher(store: str, repos: DataFrame):
+    keys = ["repo_id", "period"]
+    langs = repos.select(F.col("id").alias("repo_id"), "language")
+
+    def publish(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        done = snapshots.latest_snapshot(spark, store)
+        if done is not None and done[1] is not None and done[1] >= batch_id:
+            return
+        fresh = updated.select(*keys, F.col("n").cast("bigint").alias("n")).persist()
+        previous = snapshots.read_snapshot_table(spark, store, "daily")
+        daily = fresh if previous is None else \
+            previous.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        trend = (daily.join(langs, "repo_id", "inner")
+                 .groupBy("period", "language").agg(F.sum("n").cast("bigint").alias("commit_count")))
+        snapshots.publish_snapshot(spark, store, {"daily": daily, "data": trend},
+                                   batch_id=batch_id)
+        fresh.unpersist()
+    return publish
+
+
 def commit_trend_stream(spark: SparkSession, source: str, repos: DataFrame, store: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         once: bool = True):
     """Start the stream of daily commit counts per repository language.
 
-    ``repos`` is the static lookup side of a stream-static inner join, so a
-    commit of a repository that is not stored drops out, as in the batch trend.
+    The streaming state holds counts per (repository, day), partially
+    aggregated within each micro-batch, so a repository with a third of all
+    commits is at most one row per day. After each micro-batch the changed
+    (repository, day) counts replace their old values and the trend is
+    re-derived from them with ``repos`` as the lookup side (an inner join, so
+    commits of repositories that are not stored drop out, as in the batch
+    trend). Both tables are published together.
     """
     commits = read_commit_stream(spark, source, max_files_per_trigger)
-    langs = repos.select(F.col("id").alias("repo_id"), "language")
     dated = commits.where(F.col("commit_date").isNotNull()).select(
         "repo_id", F.date_format(F.col("commit_date").cast("date"), "yyyy-MM-dd").alias("period"))
-    counts = (dated.join(langs, "repo_id", "inner")
-              .groupBy("period", "language").agg(F.count(F.lit(1)).alias("commit_count")))
-    return _run(counts, ["period", "language"], store, checkpoint, once)
+    counts = dated.groupBy("repo_id", "period").agg(F.count(F.lit(1)).alias("n"))
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_trend_publisher(store, repos)))
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
 
 
 def read_published(spark: SparkSession, store: str) -> DataFrame | None:
