@@ -541,3 +541,26 @@ def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     work = _work_folder(spark, "daily_cycle")
     return daily.daily_cycle(spark, pages, stored, f"{work}/store", f"{work}/marts",
                              f"{work}/model", SNAPSHOT_AS_OF)
+
+
+# Further insights -------------------------------------------------------------
+
+def language_merge_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge rate and mean issue resolution per language."""
+    from forgemetrics.operators import insights
+    repos, prs, issues = _t(spark, folder, "repositories", "pull_requests", "issues")
+    return insights.language_merge_rates(repos, prs, issues)
+
+
+def contributor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins contributing to two or more repositories."""
+    from forgemetrics.operators import insights
+    (contributors,) = _t(spark, folder, "contributors")
+    return insights.contributor_reach(contributors)
+
+
+def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing delay of landed pages per run and endpoint."""
+    from forgemetrics.operators import insights
+    from forgemetrics.sources.tables import read_pages
+    return insights.fetch_latency(read_pages(spark, f"{folder}/api_pages.parquet"))

@@ -3,7 +3,17 @@ sf0.01 tables and on the odd tables (NULLs, repeats, hot keys)."""
 
 import pytest
 
-from forgemetrics.operators import discovery, marts, merge, ml, payloads, quality, serving, trends
+from forgemetrics.operators import (
+    discovery,
+    insights,
+    marts,
+    merge,
+    ml,
+    payloads,
+    quality,
+    serving,
+    trends,
+)
 from forgemetrics.plans import from_tables as J
 from tests.support import assert_same, duck
 
@@ -62,6 +72,9 @@ CASES = [
     ("author_commits_stream", J.author_commits_stream, marts.AUTHOR_COMMITS_SQL),
     ("commit_trend_stream", J.commit_trend_stream, serving.COMMIT_TREND_SQL),
     ("refresh_marts", J.refresh_marts, marts.REFRESH_MARTS_SQL),
+    ("language_merge_rates", J.language_merge_rates, insights.LANGUAGE_MERGE_RATES_SQL),
+    ("contributor_reach", J.contributor_reach, insights.CONTRIBUTOR_REACH_SQL),
+    ("fetch_latency", J.fetch_latency, insights.FETCH_LATENCY_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
