@@ -77,21 +77,29 @@ from t
 
 
 def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
-                       label: str = "label", max_depth: int = 10,
-                       max_bins: int = 128) -> PipelineModel | None:
+                       label: str = "label", max_depth: int = 10, max_bins: int = 128,
+                       rows_per_partition: int = 100_000) -> PipelineModel | None:
     """Fit the random forest on the four features; None when there are no rows.
 
     Trees consider all features at every split and grow to ``max_depth``,
-    closer to an unpruned forest than MLlib's defaults. A larger node-batch
-    memory and cached node ids cut the number of passes over the data.
+    closer to an unpruned forest than MLlib's defaults. The training rows (one
+    per repository) are spread over one partition per ``rows_per_partition``
+    rows, up to the cluster's default parallelism: adaptive execution would
+    otherwise coalesce a modest table into one partition and train on one
+    core, while every extra concurrent task holds its own split histograms.
     """
-    if train.limit(1).count() == 0:
+    rows = train.count()
+    if rows == 0:
         return None
+    spark = train.sparkSession
+    wanted = min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
+    if wanted > 1:
+        train = train.repartition(wanted)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees, seed=seed,
                                    featureSubsetStrategy="all", maxDepth=max_depth,
-                                   maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True)
+                                   maxBins=max_bins)
     cast = train.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
                         F.col(label).cast("double").alias(label))
     return Pipeline(stages=[assembler, forest]).fit(cast)
