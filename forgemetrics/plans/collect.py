@@ -28,12 +28,12 @@ from forgemetrics.sources import snapshots
 _FETCH_ORDER = ["run_id", "fetched_at", "fetch_repo_id", "page", "position"]
 
 
-def _materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    return snapshots.materialize(df, partition_by)
+def _materialize(df: DataFrame, scratch: list | None, partition_by: str | None = None):
+    return snapshots.materialize(df, partition_by, scratch)
 
 
 def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
-                        failures: DataFrame) -> DataFrame:
+                        failures: DataFrame, scratch: list | None = None) -> DataFrame:
     """Fetches rejected because their repository object claims another id's name.
 
     A stored repository owns its ``full_name`` for good (identity fields never
@@ -62,11 +62,11 @@ def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
     stored_ids = stored_repos.select(F.col("id"), F.lit(True).alias("stored")).distinct()
     work = _materialize(cand.join(involved, "id", "left_semi")
                         .join(stored_ids, "id", "left")
-                        .withColumn("stored", F.coalesce("stored", F.lit(False))))
+                        .withColumn("stored", F.coalesce("stored", F.lit(False))), scratch)
     by_owner = (work.join(owners, "full_name", "inner")
                 .where(F.col("owner_id") != F.col("id"))
                 .select("run_id", "fetch_repo_id"))
-    rejected = _materialize(by_owner.distinct())
+    rejected = _materialize(by_owner.distinct(), scratch)
     limit = work.count() + 1
     for _ in range(limit):
         accepted = work.join(rejected, ["run_id", "fetch_repo_id"], "left_anti")
@@ -78,7 +78,7 @@ def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
                           & (work["id"] != claims["claim_id"])
                           & (claims["claim_o"] < work["o"]), "left_semi")
         new = _materialize(by_owner.unionByName(taken.select("run_id", "fetch_repo_id"))
-                           .distinct())
+                           .distinct(), scratch)
         same = (new.exceptAll(rejected).limit(1).count() == 0
                 and rejected.exceptAll(new).limit(1).count() == 0)
         rejected = new
@@ -93,18 +93,21 @@ def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {n: spark.createDataFrame([], s) for n, s in schemas.BASE_TABLES.items()}
 
 
-def collect_runs(pages: DataFrame, stored: dict[str, DataFrame]):
+def collect_runs(pages: DataFrame, stored: dict[str, DataFrame], scratch: list | None = None):
     """Apply every landed run to the stored tables.
 
     Returns ``(tables, rejected)``: the five merged base tables and one row
-    per rejected fetch and reason. Nothing is written.
+    per rejected fetch and reason, as lazy DataFrames. Intermediate results
+    are written under the checkpoint folder and listed in ``scratch``; remove
+    them (``snapshots.remove_scratch``) after the tables have been published.
     """
     # Items are flattened once, stored by endpoint, and parsed once per
     # endpoint; every check and merge then reads typed columns.
-    flat = _materialize(payloads.flatten_pages(pages), partition_by="endpoint")
-    parsed = {name: _materialize(df) for name, df in payloads.parse_all(flat).items()}
-    failures = _materialize(quality.fetch_failures(flat, parsed))
-    by_name = resolve_name_claims(parsed["repositories"], stored["repositories"], failures)
+    flat = _materialize(payloads.flatten_pages(pages), scratch, partition_by="endpoint")
+    parsed = {name: _materialize(df, scratch) for name, df in payloads.parse_all(flat).items()}
+    failures = _materialize(quality.fetch_failures(flat, parsed), scratch)
+    by_name = resolve_name_claims(parsed["repositories"], stored["repositories"], failures,
+                                  scratch)
     rejected = failures.unionByName(by_name).distinct()
     accepted, _ = quality.split_by_quarantine(parsed, rejected)
     order = merge.RUN_ORDER

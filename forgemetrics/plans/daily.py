@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgemetrics.operators import ml
 from forgemetrics.plans import collect, refresh, training
+from forgemetrics.sources.snapshots import remove_scratch
 
 
 def daily_cycle(spark: SparkSession, pages: DataFrame, stored: dict[str, DataFrame],
                 store: str, warehouse: str, model_root: str, as_of) -> DataFrame:
     """Run one cycle; returns the growth ranking built from the new snapshot."""
-    tables, rejected = collect.collect_runs(pages, stored)
+    scratch = []
+    tables, rejected = collect.collect_runs(pages, stored, scratch)
     collect.publish_collection(spark, store, tables, rejected)
+    remove_scratch(spark, scratch)
     snapshot = collect.read_store(spark, store)
     refresh.refresh_marts(spark, snapshot, warehouse, as_of)
     _, model = training.train_star_model(

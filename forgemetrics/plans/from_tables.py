@@ -346,11 +346,14 @@ def collect_runs(spark: SparkSession, folder: str) -> DataFrame:
     """
     from forgemetrics.plans import collect
     from forgemetrics.sources.tables import read_pages
+    from forgemetrics.sources.snapshots import remove_scratch
     stored = load_tables(spark, folder, list(collect.schemas.BASE_TABLES))
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
-    tables, rejected = collect.collect_runs(pages, stored)
+    scratch = []
+    tables, rejected = collect.collect_runs(pages, stored, scratch)
     store = _work_folder(spark, "collect_runs")
     collect.publish_collection(spark, store, tables, rejected)
+    remove_scratch(spark, scratch)
     return collect.read_store(spark, store)["repositories"]
 
 
@@ -361,10 +364,13 @@ def rebuild_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     from forgemetrics.plans import collect
     from forgemetrics.sources.tables import read_pages
+    from forgemetrics.sources.snapshots import remove_scratch
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
-    tables, rejected = collect.collect_runs(pages, collect.empty_tables(spark))
+    scratch = []
+    tables, rejected = collect.collect_runs(pages, collect.empty_tables(spark), scratch)
     store = _work_folder(spark, "rebuild_from_pages")
     collect.publish_collection(spark, store, tables, rejected)
+    remove_scratch(spark, scratch)
     return collect.read_store(spark, store)["repositories"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgemetrics.operators import ml
-from forgemetrics.sources.snapshots import materialize
+from forgemetrics.sources.snapshots import materialize, remove_scratch
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("num_trees", T.IntegerType()),
@@ -94,24 +94,25 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
     no training row). The training set is written once: fitting scans it
     many times.
     """
-    data = materialize(ml.split_train_test(ml.training_set(repos, contributors, commits)))
+    scratch = []
+    data = materialize(ml.split_train_test(ml.training_set(repos, contributors, commits)),
+                       scratch=scratch)
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     model = ml.train_growth_model(train, num_trees=num_trees, seed=seed)
     counts = data.agg(F.count(F.when(~F.col("held_out"), True)).alias("n_train"),
-                      F.count(F.when(F.col("held_out"), True)).alias("n_test"))
-    if model is None:
-        summary = counts.select("n_train", "n_test", F.lit(num_trees).alias("num_trees"),
-                                F.lit(None).cast("double").alias("mae"),
-                                F.lit(None).cast("double").alias("r2"))
-        return summary, None
-    metrics_df = ml.evaluate(model.transform(test.select(
-        "repo_id", *[F.col(c).cast("double").alias(c) for c in ml.FEATURES], "label")))
-    metrics = metrics_df.first().asDict()
-    record_run(spark, model, metrics, model_path, runs_path, num_trees)
-    mark_ready(spark, model_path)
-    summary = counts.crossJoin(metrics_df.select("mae", "r2")).select(
-        "n_train", "n_test", F.lit(num_trees).cast("int").alias("num_trees"), "mae", "r2")
+                      F.count(F.when(F.col("held_out"), True)).alias("n_test")).first()
+    metrics = {"mae": None, "r2": None}
+    if model is not None:
+        metrics = ml.evaluate(model.transform(test.select(
+            "repo_id", *[F.col(c).cast("double").alias(c) for c in ml.FEATURES], "label"))
+        ).first().asDict()
+        record_run(spark, model, metrics, model_path, runs_path, num_trees)
+        mark_ready(spark, model_path)
+    remove_scratch(spark, scratch)
+    summary = spark.createDataFrame(
+        [(counts.n_train, counts.n_test, int(num_trees), metrics["mae"], metrics["r2"])],
+        "n_train bigint, n_test bigint, num_trees int, mae double, r2 double")
     return summary, model
 
 

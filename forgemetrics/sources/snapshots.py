@@ -108,19 +108,24 @@ def table_exists(spark: SparkSession, location: str | None) -> bool:
     return location is not None and latest_snapshot(spark, location) is not None
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None,
+                scratch: list | None = None) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     This cuts lineage (a lost executor recomputes from the written files, not
     from the original inputs) and, unlike an RDD checkpoint, computes the plan
     only once. Re-reads are columnar, so later steps prune columns and, with
-    ``partition_by``, whole partitions.
+    ``partition_by``, whole partitions. The folder is appended to ``scratch``
+    so the job that made it can remove it with ``remove_scratch`` once
+    nothing reads it any more.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
     if root is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = f"{root.rstrip('/')}/forgemetrics/intermediate/{uuid.uuid4().hex}"
+    if scratch is not None:
+        scratch.append(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -128,3 +133,11 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
         return spark.read.parquet(path).select(*df.columns)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_scratch(spark: SparkSession, scratch: list) -> None:
+    """Remove the intermediate folders this job wrote with ``materialize``."""
+    while scratch:
+        fs, p = _hadoop(spark, scratch.pop())
+        if fs.exists(p):
+            fs.delete(p, True)

@@ -47,8 +47,10 @@ def ingest_batch(pages: DataFrame, batch_id: int, stored: dict[str, DataFrame],
     if done is not None and done[1] is not None and done[1] >= batch_id:
         return
     everything = _archive_pages(spark, archive)
-    tables, rejected = collect.collect_runs(everything, stored)
+    scratch = []
+    tables, rejected = collect.collect_runs(everything, stored, scratch)
     collect.publish_collection(spark, store, tables, rejected, batch_id=batch_id)
+    snapshots.remove_scratch(spark, scratch)
 
 
 def collect_stream(spark: SparkSession, source: str, stored: dict[str, DataFrame],
