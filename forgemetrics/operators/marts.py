@@ -174,22 +174,28 @@ from r left join a on r.username = a.author
 """
 
 
-def health_hundredths(repos: DataFrame, rates: DataFrame, resolution: DataFrame) -> DataFrame:
-    """Health score per repository in hundredths, from the rounded marts."""
-    rate_h = F.round(rates["success_rate"] * 100).cast("bigint")
-    days_h = F.round(resolution["avg_resolution_days"] * 100).cast("bigint")
+def health_hundredths_expr(stars, success_rate, avg_resolution_days) -> F.Column:
+    """Health in hundredths from the stars and the two rounded mart values."""
+    rate_h = F.round(success_rate * 100).cast("bigint")
+    days_h = F.round(avg_resolution_days * 100).cast("bigint")
     speed_h = (F.when(days_h.isNull(), F.lit(1000))
                .when(days_h < 3000, F.lit(3000) - days_h).otherwise(F.lit(0)))
     # Twice the score in hundredths is an integer; halve it with exact rounding.
-    doubled = (F.coalesce(repos["stars"], F.lit(0)).cast("bigint") * 2
+    doubled = (F.coalesce(stars, F.lit(0)).cast("bigint") * 2
                + F.coalesce(rate_h, F.lit(5000)) + speed_h * 2)
+    return X.round_div_half_away(doubled, F.lit(2))
+
+
+def health_hundredths(repos: DataFrame, rates: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Health score per repository in hundredths, from the rounded marts."""
     joined = (repos.select("id", "name", "stars")
               .join(rates.select("repo_id", "success_rate"),
                     repos["id"] == rates["repo_id"], "left")
               .join(resolution.select("repo_id", "avg_resolution_days"),
                     repos["id"] == resolution["repo_id"], "left"))
-    return joined.select(repos["id"].alias("repo_id"), repos["name"],
-                         X.round_div_half_away(doubled, F.lit(2)).alias("health_h"))
+    health = health_hundredths_expr(repos["stars"], rates["success_rate"],
+                                    resolution["avg_resolution_days"])
+    return joined.select(repos["id"].alias("repo_id"), repos["name"], health.alias("health_h"))
 
 
 def repo_health_scores(repos: DataFrame, prs: DataFrame | None = None,

@@ -228,12 +228,10 @@ def health_bands(health: DataFrame) -> DataFrame:
     Fair from 40, else Needs Attention.
     """
     h = F.col("health_score")
-    band = (F.when(h >= 70, F.lit("Healthy")).when(h >= 40, F.lit("Fair"))
-            .otherwise(F.lit("Needs Attention")))
     return health.select("repo_id", "health_score",
                          F.least(F.greatest(h, F.lit(0.0)), F.lit(100.0)).alias("gauge"),
                          F.floor(h + F.lit(0.5)).cast("bigint").alias("label"),
-                         band.alias("band"))
+                         band_of(h).alias("band"))
 
 
 HEALTH_BANDS_SQL = f"""
@@ -267,31 +265,37 @@ from t
 """
 
 
+def band_of(score) -> F.Column:
+    """Healthy from 70, Fair from 40, else Needs Attention."""
+    return (F.when(score >= 70, F.lit("Healthy")).when(score >= 40, F.lit("Fair"))
+            .otherwise(F.lit("Needs Attention")))
+
+
 def repo_scorecard(repos: DataFrame, commits: DataFrame, prs: DataFrame, issues: DataFrame,
                    contributors: DataFrame) -> DataFrame:
     """One wide row per repository: activity, resolution, merge rate, health and band.
 
     Every input is first reduced to one row per repository by a partial
-    aggregate, so all joins are on a unique key; they share the same
+    aggregate, so all joins are on a unique key, and they share the same
     ``repo_id`` hash partitioning, so the wide join needs one exchange per
-    input and none in between.
+    input and none in between. Health and band are computed from the merge
+    rate and resolution already in the row, not from a second aggregation.
     """
-    rates = marts.pr_success_rates(prs)
-    resolution = marts.issue_resolution_stats(issues)
+    rates = marts.pr_success_rates(prs).select("repo_id", "total_prs", "success_rate")
+    resolution = marts.issue_resolution_stats(issues).select("repo_id", "avg_resolution_days")
     activity = marts.repo_activity(commits)
     people = contributors.groupBy("repo_id").agg(F.count(F.lit(1)).alias("contributors_count"))
-    health = marts.repo_health_scores(repos, rates=rates, resolution=resolution)
-    banded = health_bands(health).select("repo_id", "health_score", "band")
     base = repos.select(F.col("id").alias("repo_id"), "full_name", "language", "stars")
     wide = (base.join(people, "repo_id", "left").join(activity, "repo_id", "left")
-            .join(rates.select("repo_id", "total_prs", "success_rate"), "repo_id", "left")
-            .join(resolution.select("repo_id", "avg_resolution_days"), "repo_id", "left")
-            .join(banded, "repo_id", "left"))
+            .join(rates, "repo_id", "left").join(resolution, "repo_id", "left"))
+    health = X.hundredths(marts.health_hundredths_expr(
+        F.col("stars"), F.col("success_rate"), F.col("avg_resolution_days")))
     return wide.select("repo_id", "full_name", "language", "stars",
                        F.coalesce("contributors_count", F.lit(0)).cast("bigint")
                        .alias("contributors_count"),
                        F.coalesce("commit_count", F.lit(0)).cast("bigint").alias("commit_count"),
-                       "total_prs", "success_rate", "avg_resolution_days", "health_score", "band")
+                       "total_prs", "success_rate", "avg_resolution_days",
+                       health.alias("health_score"), band_of(health).alias("band"))
 
 
 REPO_SCORECARD_SQL = f"""
