@@ -6,8 +6,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgemetrics.operators import marts, serving, trends
-from forgemetrics.sources.tables import load_tables, scan_table
+import uuid
+
+from forgemetrics import schemas
+from forgemetrics.operators import (
+    discovery,
+    insights,
+    marts,
+    merge,
+    ml,
+    payloads,
+    quality,
+    serving,
+    trends,
+)
+from forgemetrics.plans import collect, daily, refresh, training
+from forgemetrics.session import checkpoint_root
+from forgemetrics.sources.snapshots import remove_scratch
+from forgemetrics.sources.tables import load_tables, read_pages, scan_table
+from forgemetrics.streaming import collect_stream as ingest
+from forgemetrics.streaming import commit_counts
+
+BASE_TABLE_NAMES = list(schemas.BASE_TABLES)
 
 
 def _t(spark, folder, *names):
@@ -171,8 +191,6 @@ SNAPSHOT_AS_OF = "2027-01-01 00:00:00"
 
 
 def _flat(spark, folder):
-    from forgemetrics.operators import payloads
-    from forgemetrics.sources.tables import read_pages
     return payloads.flatten_pages(read_pages(spark, f"{folder}/api_pages.parquet"))
 
 
@@ -183,8 +201,6 @@ def flatten_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Paging report per fetch."""
-    from forgemetrics.operators import payloads
-    from forgemetrics.sources.tables import read_pages
     return payloads.fetch_audit(read_pages(spark, f"{folder}/api_pages.parquet"))
 
 
@@ -203,7 +219,6 @@ _PARSED_COLUMNS = {
 
 
 def _parsed(spark, folder, table):
-    from forgemetrics.operators import payloads
     parser = {
         "repositories": payloads.parse_repositories,
         "contributors": payloads.parse_contributors,
@@ -241,57 +256,47 @@ def parse_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_failed(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches the collector would roll back, with reasons."""
-    from forgemetrics.operators import quality
-    from forgemetrics.sources.tables import read_pages
     (repos,) = _t(spark, folder, "repositories")
     return quality.quarantine_failed(read_pages(spark, f"{folder}/api_pages.parquet"), repos)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of the stored tables' keys, not-null rules and parent references."""
-    from forgemetrics.operators import quality
-    names = ["repositories", "contributors", "commits", "pull_requests", "issues"]
-    return quality.constraint_violations(load_tables(spark, folder, names))
+    return quality.constraint_violations(load_tables(spark, folder, BASE_TABLE_NAMES))
 
 
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored repositories merged with every parsed repository object."""
-    from forgemetrics.operators import merge
     (repos,) = _t(spark, folder, "repositories")
     return merge.upsert_repositories(repos, _parsed(spark, folder, "repositories"))
 
 
 def upsert_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Stored contributors merged with every parsed contributor item."""
-    from forgemetrics.operators import merge
     (current,) = _t(spark, folder, "contributors")
     return merge.upsert_contributors(current, _parsed(spark, folder, "contributors"))
 
 
 def append_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Stored commits plus every newly seen sha."""
-    from forgemetrics.operators import merge
     (current,) = _t(spark, folder, "commits")
     return merge.append_commits(current, _parsed(spark, folder, "commits"))
 
 
 def upsert_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pull requests merged with every parsed pull-request item."""
-    from forgemetrics.operators import merge
     (current,) = _t(spark, folder, "pull_requests")
     return merge.upsert_pull_requests(current, _parsed(spark, folder, "pull_requests"))
 
 
 def upsert_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Stored issues merged with every parsed issue item."""
-    from forgemetrics.operators import merge
     (current,) = _t(spark, folder, "issues")
     return merge.upsert_issues(current, _parsed(spark, folder, "issues"))
 
 
 def commit_ownership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Commits claimed by more than one repository."""
-    from forgemetrics.operators import merge
     (current,) = _t(spark, folder, "commits")
     return merge.commit_ownership_conflicts(current, _parsed(spark, folder, "commits"))
 
@@ -300,28 +305,24 @@ def commit_ownership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_top_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Top 30 catalog repositories above 5000 stars per tracked language."""
-    from forgemetrics.operators import discovery
     (catalog,) = _t(spark, folder, "repo_catalog")
     return discovery.search_top_repos(catalog)
 
 
 def skip_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows not collected in the six hours before the snapshot."""
-    from forgemetrics.operators import discovery
     catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
     return discovery.skip_recent(catalog, repos, SNAPSHOT_AS_OF)
 
 
 def discover_repos(spark: SparkSession, folder: str) -> DataFrame:
     """The ten repositories the next collection run fetches."""
-    from forgemetrics.operators import discovery
     catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
     return discovery.discover_repos(catalog, repos, SNAPSHOT_AS_OF)
 
 
 def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Repositories due for re-collection at the snapshot time."""
-    from forgemetrics.operators import discovery
     (repos,) = _t(spark, folder, "repositories")
     return discovery.stale_repositories(repos, SNAPSHOT_AS_OF)
 
@@ -330,9 +331,7 @@ def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
 
 def _work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the session's shared checkpoint folder."""
-    import uuid
 
-    from forgemetrics.session import checkpoint_root
     root = checkpoint_root(spark)
     if root is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -344,10 +343,7 @@ def collect_runs(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the published repositories table.
     """
-    from forgemetrics.plans import collect
-    from forgemetrics.sources.tables import read_pages
-    from forgemetrics.sources.snapshots import remove_scratch
-    stored = load_tables(spark, folder, list(collect.schemas.BASE_TABLES))
+    stored = load_tables(spark, folder, BASE_TABLE_NAMES)
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
     scratch = []
     tables, rejected = collect.collect_runs(pages, stored, scratch)
@@ -362,9 +358,6 @@ def rebuild_from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the published repositories table.
     """
-    from forgemetrics.plans import collect
-    from forgemetrics.sources.tables import read_pages
-    from forgemetrics.sources.snapshots import remove_scratch
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
     scratch = []
     tables, rejected = collect.collect_runs(pages, collect.empty_tables(spark), scratch)
@@ -378,20 +371,17 @@ def rebuild_from_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Features and label of every repository with known stars and forks."""
-    from forgemetrics.operators import ml
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     return ml.training_set(repos, contributors, commits)
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out flag of every training row."""
-    from forgemetrics.operators import ml
     return ml.split_train_test(training_set(spark, folder)).select("repo_id", "held_out")
 
 
 def train_growth_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the forest on the training rows and score every training-set row."""
-    from forgemetrics.plans import training
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     return training.train_and_score(repos, contributors, commits)
 
@@ -401,8 +391,6 @@ def _model_inputs(folder):
 
 
 def _registry(spark, folder):
-    from forgemetrics.plans import training
-    from forgemetrics.session import checkpoint_root
     root = checkpoint_root(spark)
     if root is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -412,7 +400,6 @@ def _registry(spark, folder):
 
 def _train(spark, folder):
     """Train on the folder's tables, saving into its registry; returns (summary, model, runs)."""
-    from forgemetrics.plans import training
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     registry = _registry(spark, folder)
     runs = f"{_work_folder(spark, 'star_model_runs')}/runs"
@@ -423,7 +410,6 @@ def _train(spark, folder):
 
 def _saved_model(spark, folder):
     """The newest complete model trained on these tables, training one if none exists."""
-    from forgemetrics.plans import training
     path = training.latest_model_path(spark, _registry(spark, folder))
     if path is None:
         _train(spark, folder)
@@ -439,7 +425,6 @@ def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_run(spark: SparkSession, folder: str) -> DataFrame:
     """The runs table after one training run on an empty table."""
-    from forgemetrics.plans import training
     _, model, runs = _train(spark, folder)
     if model is None:
         return spark.createDataFrame([], training.RUNS_SCHEMA)
@@ -448,7 +433,6 @@ def record_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Expected stars next month of every repository, from the saved model."""
-    from forgemetrics.operators import ml
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     model = _saved_model(spark, folder)
     if model is None:
@@ -459,7 +443,6 @@ def predict_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The ten of the fifty most-starred repositories the saved model expects to gain most."""
-    from forgemetrics.operators import ml
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     saved = _saved_model(spark, folder)
     if saved is None:
@@ -483,7 +466,6 @@ def _drain(query) -> None:
 
 def repo_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Commit counts per repository, maintained by a stream over the commits."""
-    from forgemetrics.streaming import commit_counts
     work = _work_folder(spark, "repo_activity_stream")
     _drain(commit_counts.repo_activity_stream(spark, _table_glob(folder, "commits"),
                                               f"{work}/out", f"{work}/checkpoint"))
@@ -492,7 +474,6 @@ def repo_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_commits_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Commit counts per author, maintained by a stream over the commits."""
-    from forgemetrics.streaming import commit_counts
     work = _work_folder(spark, "author_commits_stream")
     _drain(commit_counts.author_commits_stream(spark, _table_glob(folder, "commits"),
                                                f"{work}/out", f"{work}/checkpoint"))
@@ -501,7 +482,6 @@ def author_commits_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def commit_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The daily commit trend, maintained by a stream over the commits."""
-    from forgemetrics.streaming import commit_counts
     (repos,) = _t(spark, folder, "repositories")
     work = _work_folder(spark, "commit_trend_stream")
     _drain(commit_counts.commit_trend_stream(spark, _table_glob(folder, "commits"), repos,
@@ -511,22 +491,18 @@ def commit_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed pages as a stream; returns the published repositories."""
-    from forgemetrics.plans import collect as collect_plan
-    from forgemetrics.streaming import collect_stream as ingest
-    stored = load_tables(spark, folder, list(collect_plan.schemas.BASE_TABLES))
+    stored = load_tables(spark, folder, BASE_TABLE_NAMES)
     work = _work_folder(spark, "collect_stream")
     _drain(ingest.collect_stream(spark, _table_glob(folder, "api_pages"), stored,
                                  f"{work}/archive", f"{work}/store", f"{work}/checkpoint"))
-    return collect_plan.read_store(spark, f"{work}/store")["repositories"]
+    return collect.read_store(spark, f"{work}/store")["repositories"]
 
 
 # Scheduled jobs -------------------------------------------------------------
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all seven marts; returns the health mart as written."""
-    from forgemetrics.plans import refresh
-    names = ["repositories", "contributors", "commits", "pull_requests", "issues"]
-    tables = load_tables(spark, folder, names)
+    tables = load_tables(spark, folder, BASE_TABLE_NAMES)
     out = refresh.refresh_marts(spark, tables, _work_folder(spark, "marts"), SNAPSHOT_AS_OF)
     return out["repo_health_scores"]
 
@@ -540,9 +516,7 @@ def repo_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Collect, refresh the marts, retrain and rebuild the growth ranking."""
-    from forgemetrics.plans import collect, daily
-    from forgemetrics.sources.tables import read_pages
-    stored = load_tables(spark, folder, list(collect.schemas.BASE_TABLES))
+    stored = load_tables(spark, folder, BASE_TABLE_NAMES)
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
     work = _work_folder(spark, "daily_cycle")
     return daily.daily_cycle(spark, pages, stored, f"{work}/store", f"{work}/marts",
@@ -553,20 +527,16 @@ def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_merge_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge rate and mean issue resolution per language."""
-    from forgemetrics.operators import insights
     repos, prs, issues = _t(spark, folder, "repositories", "pull_requests", "issues")
     return insights.language_merge_rates(repos, prs, issues)
 
 
 def contributor_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Logins contributing to two or more repositories."""
-    from forgemetrics.operators import insights
     (contributors,) = _t(spark, folder, "contributors")
     return insights.contributor_reach(contributors)
 
 
 def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Landing delay of landed pages per run and endpoint."""
-    from forgemetrics.operators import insights
-    from forgemetrics.sources.tables import read_pages
     return insights.fetch_latency(read_pages(spark, f"{folder}/api_pages.parquet"))
