@@ -26,21 +26,22 @@ FETCH = ["run_id", "repo_id", "endpoint"]
 PAGE_KEY = FETCH + ["page"]
 
 
-def _cap() -> F.Column:
+def _cap(caps: dict) -> F.Column:
     expr = None
-    for endpoint, cap in PAGE_CAPS.items():
+    for endpoint, cap in caps.items():
         cond = F.col("endpoint") == F.lit(endpoint)
         expr = F.when(cond, F.lit(cap)) if expr is None else expr.when(cond, F.lit(cap))
     return expr.otherwise(F.lit(0))
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     """Distinct landed pages with their paging verdict.
 
     Adds ``landed`` (copies of the page that landed), ``valid`` (body is JSON
     of the endpoint's shape), ``n_items``, ``empty`` and ``kept``. Rows with
     the same (run_id, repo_id, endpoint, page) are copies, so de-duplicating
-    on that key drops replayed landings.
+    on that key drops replayed landings. ``caps`` maps each endpoint to its
+    page cap (``PAGE_CAPS`` by default); other endpoints keep no page.
     """
     distinct = (pages.groupBy(*PAGE_KEY)
                 .agg(F.count(F.lit(1)).alias("landed"),
@@ -55,7 +56,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     empty = ~is_object & (F.coalesce(array_len, F.lit(-1)) == 0)
     classified = distinct.select(*PAGE_KEY, "landed", "fetched_at", "body",
                                  valid.alias("valid"), n_items.alias("n_items"),
-                                 empty.alias("empty"), _cap().alias("cap"))
+                                 empty.alias("empty"), _cap(caps or PAGE_CAPS).alias("cap"))
     # First empty page per fetch: a map-side combined aggregate joined back,
     # so even a fetch with a huge number of landed pages never has to sit in
     # one task (adaptive execution can split a skewed join partition).
@@ -68,7 +69,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     return with_stop.withColumn("kept", kept).drop("first_empty")
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     """One row per item of every kept page.
 
     Array elements become rows in order, with position 1, 2, ...; the
@@ -76,7 +77,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     valid JSON gives one row with position 0 and a NULL item. ``item`` is the
     element's JSON text.
     """
-    kept = classify_pages(pages).where("kept")
+    kept = classify_pages(pages, caps).where("kept")
     is_object = F.col("endpoint") == F.lit("repository")
     items = F.when(~F.col("valid"), F.array(F.lit(None).cast("string"))) \
         .when(is_object, F.array(F.col("body"))) \
@@ -90,13 +91,13 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
                            "fetched_at", item.alias("item"))
 
 
-def fetch_audit(pages: DataFrame) -> DataFrame:
+def fetch_audit(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     """Validation report per fetch: pages landed, replays, kept, ignored, items.
 
     ``capped`` is true when the cap page was kept (kept pages are never
     empty), i.e. the cap may have cut the fetch short.
     """
-    c = classify_pages(pages)
+    c = classify_pages(pages, caps)
     kept = F.col("kept")
     return c.groupBy(*FETCH).agg(
         F.count(F.lit(1)).alias("pages_landed"),

@@ -98,6 +98,17 @@ def replace_table(df: DataFrame, location: str) -> str:
     return publish_snapshot(df.sparkSession, location, {"data": df})
 
 
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Replace the table ``name`` under ``root`` (see ``replace_table``)."""
+    return replace_table(df, f"{root.rstrip('/')}/{name}")
+
+
+def committed_folders(spark: SparkSession, location: str, table: str) -> list[str]:
+    """The ``table`` folder of every complete version, oldest first."""
+    return [f"{location}/{_VERSIONS}/{name}/{table}"
+            for _, _, name, done in _versions(spark, location) if done]
+
+
 def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame | None:
     """The current contents of a table written by ``replace_table``."""
     return read_snapshot_table(spark, location, "data", schema)

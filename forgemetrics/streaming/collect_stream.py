@@ -18,8 +18,6 @@ checkpoint; readers only ever see complete snapshots.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemetrics import schemas
@@ -28,14 +26,11 @@ from forgemetrics.sources import snapshots
 
 
 def _archive_pages(spark: SparkSession, archive: str) -> DataFrame | None:
-    parts = []
-    for seq, batch, name, committed in snapshots._versions(spark, archive):
-        if committed:
-            parts.append(spark.read.schema(schemas.API_PAGES)
-                         .parquet(f"{archive}/_v/{name}/pages"))
-    if not parts:
+    """Every archived page, read as one scan over the committed batch folders."""
+    folders = snapshots.committed_folders(spark, archive, "pages")
+    if not folders:
         return None
-    return reduce(DataFrame.unionByName, parts)
+    return spark.read.schema(schemas.API_PAGES).parquet(*folders)
 
 
 def ingest_batch(pages: DataFrame, batch_id: int, stored: dict[str, DataFrame],
