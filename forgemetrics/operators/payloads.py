@@ -48,15 +48,19 @@ def classify_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
                      F.first("fetched_at").alias("fetched_at"),
                      F.first("body").alias("body")))
     is_object = F.col("endpoint") == F.lit("repository")
-    array_len = F.expr("json_array_length(body)")
+    # Each body is parsed once: an array page's elements (NULL when the body
+    # is not a JSON array) give its validity, size and items together.
+    elements = F.when(~is_object, F.from_json("body", "array<string>"))
     object_ok = F.expr("json_object_keys(body)").isNotNull()
-    valid = F.when(is_object, object_ok).otherwise(array_len.isNotNull())
+    with_items = distinct.select(*PAGE_KEY, "landed", "fetched_at", "body",
+                                 elements.alias("elements"))
+    valid = F.when(is_object, object_ok).otherwise(F.col("elements").isNotNull())
     n_items = F.when(is_object, F.when(object_ok, F.lit(1)).otherwise(F.lit(0))) \
-        .otherwise(F.coalesce(array_len, F.lit(0)))
-    empty = ~is_object & (F.coalesce(array_len, F.lit(-1)) == 0)
-    classified = distinct.select(*PAGE_KEY, "landed", "fetched_at", "body",
-                                 valid.alias("valid"), n_items.alias("n_items"),
-                                 empty.alias("empty"), _cap(caps or PAGE_CAPS).alias("cap"))
+        .otherwise(F.coalesce(F.size("elements"), F.lit(0)))
+    empty = ~is_object & (F.coalesce(F.size("elements"), F.lit(-1)) == 0)
+    classified = with_items.select(*PAGE_KEY, "landed", "fetched_at", "body", "elements",
+                                   valid.alias("valid"), n_items.alias("n_items"),
+                                   empty.alias("empty"), _cap(caps or PAGE_CAPS).alias("cap"))
     # First empty page per fetch: a map-side combined aggregate joined back,
     # so even a fetch with a huge number of landed pages never has to sit in
     # one task (adaptive execution can split a skewed join partition).
@@ -81,7 +85,7 @@ def flatten_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     is_object = F.col("endpoint") == F.lit("repository")
     items = F.when(~F.col("valid"), F.array(F.lit(None).cast("string"))) \
         .when(is_object, F.array(F.col("body"))) \
-        .otherwise(F.from_json("body", "array<string>"))
+        .otherwise(F.col("elements"))
     exploded = kept.select(*PAGE_KEY, "fetched_at", "valid",
                            F.posexplode(items).alias("pos", "item"))
     position = F.when(F.col("valid"), F.col("pos") + 1).otherwise(F.lit(0)).cast("int")
