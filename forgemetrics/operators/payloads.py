@@ -35,7 +35,7 @@ def _cap(caps: dict) -> F.Column:
 
 
 def classify_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
-    """Distinct landed pages with their paging verdict.
+    """Distinct landed pages with their paging decision.
 
     Adds ``landed`` (copies of the page that landed), ``valid`` (body is JSON
     of the endpoint's shape), ``n_items``, ``empty`` and ``kept``. Rows with
