@@ -104,7 +104,7 @@ def collect_runs(pages: DataFrame, stored: dict[str, DataFrame], scratch: list |
     # Items are flattened once, stored by endpoint, and parsed once per
     # endpoint; every check and merge then reads typed columns.
     flat = _materialize(payloads.flatten_pages(pages), scratch, partition_by="endpoint")
-    parsed = {name: _materialize(df, scratch) for name, df in payloads.parse_all(flat).items()}
+    parsed = snapshots.materialize_all(payloads.parse_all(flat), scratch)
     failures = _materialize(quality.fetch_failures(flat, parsed), scratch)
     by_name = resolve_name_claims(parsed["repositories"], stored["repositories"], failures,
                                   scratch)

@@ -1,7 +1,7 @@
 """The daily mart refresh: seven summary tables from the five base tables.
 
-Marts are written in dependency order and the later ones are built from the
-earlier ones as written, so ``pr_success_rates`` and
+Independent marts are written as concurrent jobs, and the two that depend
+on others are built from them as written, so ``pr_success_rates`` and
 ``issue_resolution_stats`` are computed once and reused by the health score
 from storage rather than recomputed or held in executor memory. Each mart is
 replaced atomically (``sources.snapshots.replace_table``) and every row of
@@ -11,6 +11,8 @@ fails the run before anything is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +38,17 @@ def refresh_marts(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
         snapshots.replace_table(df.select("*", stamp), f"{warehouse}/{name}")
         return snapshots.read_table(spark, f"{warehouse}/{name}")
 
-    out = {
-        "language_stats": write("language_stats", marts.language_stats(tables["repositories"])),
-        "contributor_rankings": write("contributor_rankings",
-                                      marts.contributor_rankings(tables["contributors"])),
-        "repo_activity": write("repo_activity", marts.repo_activity(tables["commits"])),
-        "issue_resolution_stats": write("issue_resolution_stats",
-                                        marts.issue_resolution_stats(tables["issues"])),
-        "pr_success_rates": write("pr_success_rates",
-                                  marts.pr_success_rates(tables["pull_requests"])),
+    independent = {
+        "language_stats": marts.language_stats(tables["repositories"]),
+        "contributor_rankings": marts.contributor_rankings(tables["contributors"]),
+        "repo_activity": marts.repo_activity(tables["commits"]),
+        "issue_resolution_stats": marts.issue_resolution_stats(tables["issues"]),
+        "pr_success_rates": marts.pr_success_rates(tables["pull_requests"]),
     }
+    # The first five marts are independent jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {n: pool.submit(write, n, df) for n, df in independent.items()}
+        out = {n: f.result() for n, f in futures.items()}
     out["contributor_scores"] = write("contributor_scores", marts.contributor_scores(
         tables["contributors"], tables["commits"],
         rankings=out["contributor_rankings"].drop("computed_at")))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,8 +73,13 @@ def publish_snapshot(spark: SparkSession, location: str, tables: dict[str, DataF
     seq = (versions[-1][0] + 1) if versions else 1
     name = f"{seq:012d}" + (f"_b{batch_id}" if batch_id is not None else "")
     folder = f"{location}/{_VERSIONS}/{name}"
-    for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{table}")
+    # The tables are independent jobs: submit them together so the cluster is
+    # not idle between them. The marker is created only after all succeed.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{folder}/{table}")
+                   for table, df in tables.items()]
+        for f in futures:
+            f.result()
     fs, marker = _hadoop(spark, f"{folder}/{_MARKER}")
     fs.create(marker, False).close()
     return folder
@@ -152,3 +158,10 @@ def remove_scratch(spark: SparkSession, scratch: list) -> None:
         fs, p = _hadoop(spark, scratch.pop())
         if fs.exists(p):
             fs.delete(p, True)
+
+
+def materialize_all(dfs: dict, scratch: list | None = None) -> dict:
+    """``materialize`` several independent DataFrames as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(dfs))) as pool:
+        futures = {name: pool.submit(materialize, df, None, scratch) for name, df in dfs.items()}
+        return {name: f.result() for name, f in futures.items()}
