@@ -202,14 +202,15 @@ def contributor_leaderboard(top: DataFrame) -> DataFrame:
     """Leaderboard rows with each score as a percentage of the best one.
 
     ``pct = min(100, 100 x score / best)``; NULL for a NULL score or when the
-    best score is NULL or 0. ``top`` is the k-row leaderboard.
+    best score is NULL or 0. ``top`` is the k-row leaderboard; the best score
+    is a window over those k rows, so the leaderboard is computed once.
     """
-    best = top.agg(F.max("score").alias("best"))
+    best = F.max("score").over(Window.partitionBy())
+    with_best = top.withColumn("best", best)
     pct = F.when(F.col("score").isNull() | F.col("best").isNull() | (F.col("best") == 0), None) \
         .otherwise(F.least(F.lit(100.0), F.lit(100.0) * F.col("score") / F.col("best")))
-    return (top.crossJoin(F.broadcast(best))
-            .select("position", "username", F.col("score").cast("double").alias("score"),
-                    pct.alias("pct")))
+    return with_best.select("position", "username", F.col("score").cast("double").alias("score"),
+                            pct.alias("pct"))
 
 
 CONTRIBUTOR_LEADERBOARD_SQL = f"""

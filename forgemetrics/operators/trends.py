@@ -32,16 +32,20 @@ def commit_heatmap(trend: DataFrame, days: int = 364) -> DataFrame:
 
     The level compares a day with the largest daily total over all history
     (at least 1): 0 for no commits, 1 / 2 / 3 below 25 / 50 / 75 percent of it,
-    else 4. Comparisons are exact integer ones (``4 x total < max``...).
+    else 4. Comparisons are exact integer ones (``4 x total < max``...). The
+    peak and the recency rank are windows over the daily totals (one row per
+    observed day), so the trend is computed once.
     """
     totals = daily_totals(trend)
-    peak = totals.agg(F.greatest(F.max("commit_count"), F.lit(1)).alias("peak"))
-    recent = totals.orderBy(F.desc("period")).limit(days)
+    ranked = (totals
+              .withColumn("peak", F.greatest(F.max("commit_count").over(Window.partitionBy()),
+                                             F.lit(1)))
+              .withColumn("recency", F.row_number().over(Window.orderBy(F.desc("period")))))
+    recent = ranked.where(F.col("recency") <= days)
     t, m = F.col("commit_count"), F.col("peak")
     level = (F.when(t == 0, 0).when(t * 4 < m, 1).when(t * 2 < m, 2)
              .when(t * 4 < m * 3, 3).otherwise(4))
-    return (recent.crossJoin(F.broadcast(peak))
-            .select("period", "commit_count", level.cast("int").alias("level")))
+    return recent.select("period", "commit_count", level.cast("int").alias("level"))
 
 
 COMMIT_HEATMAP_SQL = f"""
@@ -62,13 +66,15 @@ def recent_commit_series(trend: DataFrame, language: str | None = "Python",
 
     The day axis is the ``periods`` latest days on which any language saw
     commits, so a filtered series is zero-filled. ``language=None`` gives the
-    totals of all languages.
+    totals of all languages. One aggregate per day carries both the axis and
+    the language's count.
     """
-    axis = trend.select("period").distinct().orderBy(F.desc("period")).limit(periods)
-    rows = trend if language is None else trend.where(F.col("language") == F.lit(language))
-    counts = rows.groupBy("period").agg(F.sum("commit_count").alias("n"))
-    return (axis.join(counts, "period", "left")
-            .select("period", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("commit_count")))
+    count = F.col("commit_count") if language is None else \
+        F.when(F.col("language") == F.lit(language), F.col("commit_count"))
+    per_day = trend.groupBy("period").agg(F.sum(count).alias("n"))
+    axis = per_day.orderBy(F.desc("period")).limit(periods)
+    return axis.select("period", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+                       .alias("commit_count"))
 
 
 RECENT_COMMIT_SERIES_SQL = f"""
@@ -106,33 +112,38 @@ def commit_forecast(trend: DataFrame, history: int = 12, steps: int = 4) -> Data
     x = 0..n-1. With two or more points, ``value = slope x + intercept`` is
     projected at x = n..n+steps-1 and floored at 0; a single point is
     repeated; no points give no rows. The fit uses exact integer sums and one
-    division for the slope. Returns the measured rows and the projections.
+    division for the slope. Windows over those n rows carry the sums, and the
+    last measured row also emits the projections, so the trend is read once.
     """
-    recent = daily_totals(trend).orderBy(F.desc("period")).limit(history)
-    measured = recent.withColumn(
-        "x", (F.row_number().over(Window.orderBy("period")) - 1).cast("int"))
+    totals = daily_totals(trend)
+    recent = (totals.withColumn("recency", F.row_number().over(Window.orderBy(F.desc("period"))))
+              .where(F.col("recency") <= history))
+    everything = Window.partitionBy()
     y = F.col("commit_count").cast("bigint")
-    x = F.col("x").cast("bigint")
-    fit = measured.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
-    ).where(F.col("n") > 0)
-    slope = ((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
-             / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double"))
-    intercept = (F.col("sy").cast("double") - F.col("slope") * F.col("sx").cast("double")) \
-        / F.col("n").cast("double")
-    fit = (fit.withColumn("slope", F.when(F.col("n") >= 2, slope))
-           .withColumn("intercept", F.when(F.col("n") >= 2, intercept)))
-    ahead = fit.select("n", "sy", "slope", "intercept",
-                       F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
-    xp = (F.col("n") + F.col("step")).cast("int")
-    value = F.when(F.col("n") == 1, F.col("sy").cast("double")).otherwise(
-        F.greatest(F.lit(0.0), F.col("slope") * xp.cast("double") + F.col("intercept")))
-    projected = ahead.select(xp.alias("x"), F.lit("projected").alias("kind"),
-                             F.lit(None).cast("string").alias("period"), value.alias("value"))
-    return measured.select("x", F.lit("measured").alias("kind"), "period",
-                           F.col("commit_count").cast("double").alias("value")) \
-        .unionByName(projected)
+    m = (recent.withColumn("n", F.count(F.lit(1)).over(everything).cast("bigint"))
+         .withColumn("x", (F.col("n") - F.col("recency")).cast("bigint")))
+    x = F.col("x")
+    m = (m.withColumn("sx", F.sum(x).over(everything))
+         .withColumn("sy", F.sum(y).over(everything))
+         .withColumn("sxy", F.sum(x * y).over(everything))
+         .withColumn("sxx", F.sum(x * x).over(everything)))
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    slope = ((n * F.col("sxy") - sx * sy).cast("double")
+             / (n * F.col("sxx") - sx * sx).cast("double"))
+    intercept = (sy.cast("double") - slope * sx.cast("double")) / n.cast("double")
+    measured = F.struct(x.cast("int").alias("x"), F.lit("measured").alias("kind"),
+                        F.col("period").alias("period"),
+                        F.col("commit_count").cast("double").alias("value"))
+    projections = []
+    for step in range(steps):
+        xp = n + step
+        value = F.when(n == 1, sy.cast("double")).otherwise(
+            F.greatest(F.lit(0.0), slope * xp.cast("double") + intercept))
+        projections.append(F.struct(xp.cast("int").alias("x"), F.lit("projected").alias("kind"),
+                                    F.lit(None).cast("string").alias("period"),
+                                    value.alias("value")))
+    rows = F.when(x == n - 1, F.array(measured, *projections)).otherwise(F.array(measured))
+    return m.select(F.explode(rows).alias("r")).select("r.*")
 
 
 COMMIT_FORECAST_SQL = f"""
@@ -199,20 +210,24 @@ def language_trend(trend: DataFrame, ranking: DataFrame, k: int = 4, weeks: int
 
     Weeks start on Monday; the ``weeks`` latest weeks with any commit (NULL
     language included) form the axis. Each (week, language) cell of the
-    grid is zero-filled, and its share is of all commits that week. The grid
-    has at most weeks x k cells, so it is built with a cross join of two
-    small, bounded sides.
+    grid is zero-filled, and its share is of all commits that week. One
+    aggregate per week carries its total and the counts of the k languages
+    (at most k entries), so the trend is read once; the grid is the chosen
+    weeks times the k languages, both bounded.
     """
+    langs = ranking.orderBy("position").limit(k).select("language", "position")
     weekly = (trend.withColumn("week_start", F.trunc(F.col("period").cast("date"), "week"))
               .groupBy("week_start", "language").agg(F.sum("commit_count").alias("n")))
-    totals = weekly.groupBy("week_start").agg(F.sum("n").alias("week_total"))
-    axis = totals.orderBy(F.desc("week_start")).limit(weeks)
-    langs = ranking.orderBy("position").limit(k).select("language")
-    grid = axis.crossJoin(F.broadcast(langs))
-    cells = grid.join(weekly, ["week_start", "language"], "left")
-    count = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return cells.select("week_start", "language", count.alias("commit_count"),
-                        (count.cast("double") / F.col("week_total").cast("double")).alias("share"))
+    tagged = weekly.join(F.broadcast(langs), "language", "left")
+    cell = F.when(F.col("position").isNotNull(), F.struct("language", "n"))
+    per_week = tagged.groupBy("week_start").agg(F.sum("n").alias("week_total"),
+                                                F.collect_list(cell).alias("counts"))
+    axis = per_week.orderBy(F.desc("week_start")).limit(weeks)
+    grid = axis.crossJoin(F.broadcast(langs.select("language")))
+    mine = F.filter("counts", lambda c: c["language"] == F.col("language"))
+    count = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"].cast("bigint"))
+    return grid.select("week_start", "language", count.alias("commit_count"),
+                       (count.cast("double") / F.col("week_total").cast("double")).alias("share"))
 
 
 LANGUAGE_TREND_SQL = f"""
