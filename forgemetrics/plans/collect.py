@@ -66,9 +66,12 @@ def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
     by_owner = (work.join(owners, "full_name", "inner")
                 .where(F.col("owner_id") != F.col("id"))
                 .select("run_id", "fetch_repo_id"))
-    rejected = _materialize(by_owner.distinct(), scratch)
-    limit = work.count() + 1
-    for _ in range(limit):
+    limit = work.count()
+    if limit == 0:
+        rejected = work.select("run_id", "fetch_repo_id")
+    else:
+        rejected = _materialize(by_owner.distinct(), scratch)
+    for _ in range(limit + 1 if limit else 0):
         accepted = work.join(rejected, ["run_id", "fetch_repo_id"], "left_anti")
         claims = (accepted.where(~F.col("stored")).groupBy("id")
                   .agg(F.min_by(F.struct("full_name", "o"), "o").alias("c"))
@@ -79,10 +82,10 @@ def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
                           & (claims["claim_o"] < work["o"]), "left_semi")
         new = _materialize(by_owner.unionByName(taken.select("run_id", "fetch_repo_id"))
                            .distinct(), scratch)
-        same = (new.exceptAll(rejected).limit(1).count() == 0
-                and rejected.exceptAll(new).limit(1).count() == 0)
+        # One job tests both directions of the set difference.
+        changed = new.exceptAll(rejected).unionByName(rejected.exceptAll(new))
         rejected = new
-        if same:
+        if changed.limit(1).count() == 0:
             break
     return rejected.select("run_id", F.col("fetch_repo_id").alias("repo_id"),
                            F.lit("full_name_taken").alias("reason"))
