@@ -98,8 +98,9 @@ def flatten_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
 def fetch_audit(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     """Validation report per fetch: pages landed, replays, kept, ignored, items.
 
-    ``capped`` is true when the cap page was kept (kept pages are never
-    empty), i.e. the cap may have cut the fetch short.
+    ``capped`` is true when the cap page of a list endpoint was kept (kept
+    pages are never empty), i.e. the cap may have cut the fetch short; the
+    single repository object is never capped.
     """
     c = classify_pages(pages, caps)
     kept = F.col("kept")
@@ -110,7 +111,9 @@ def fetch_audit(pages: DataFrame, caps: dict | None = None) -> DataFrame:
         F.count(F.when(~kept, True)).alias("pages_ignored"),
         F.coalesce(F.sum(F.when(kept, F.col("n_items"))), F.lit(0)).cast("bigint").alias("items_kept"),
         F.count(F.when(kept & ~F.col("valid"), True)).alias("invalid_pages"),
-        F.coalesce(F.max(kept & (F.col("page") == F.col("cap"))), F.lit(False)).alias("capped"),
+        F.coalesce(F.max(kept & (F.col("page") == F.col("cap"))
+                         & (F.col("endpoint") != F.lit("repository"))), F.lit(False))
+        .alias("capped"),
     ).select(*FETCH, *[F.col(c).cast("bigint").alias(c) for c in
                        ["pages_landed", "replays", "pages_kept", "pages_ignored",
                         "items_kept", "invalid_pages"]], "capped")
@@ -270,7 +273,7 @@ a as (
          coalesce(sum(case when not kept or not valid then 0 when endpoint = 'repository' then 1
                            else json_array_length(vbody) end), 0) as items_kept,
          count(*) filter (where kept and not valid) as invalid_pages,
-         coalesce(bool_or(kept and page = cap), false) as capped
+         coalesce(bool_or(kept and page = cap and endpoint <> 'repository'), false) as capped
   from k group by 1, 2, 3)
 select a.run_id, a.repo_id, a.endpoint, a.pages_landed,
        landed.n - a.pages_landed as replays, a.pages_kept, a.pages_ignored,

@@ -38,7 +38,7 @@ def test_audit_and_flatten(spark):
     p = audit["pulls"]
     assert (p.pages_kept, p.invalid_pages, p.items_kept) == (1, 1, 0)
     r = audit["repository"]
-    assert (r.pages_kept, r.pages_ignored, r.items_kept, r.capped) == (1, 1, 1, True)
+    assert (r.pages_kept, r.pages_ignored, r.items_kept, r.capped) == (1, 1, 1, False)
     flat = {(x.endpoint, x.page, x.position): x.item
             for x in payloads.flatten_pages(df).collect()}
     assert flat[("commits", 1, 2)] == "null"
