@@ -123,6 +123,59 @@ def _items(flat: DataFrame, endpoint: str) -> DataFrame:
     return flat.where((F.col("endpoint") == F.lit(endpoint)) & F.col("item").isNotNull())
 
 
+# The rules that make an item fail its fetch, per endpoint: given the parsed
+# item struct, (missing key, bad time). Parsers and the one-pass failure scan
+# both use these.
+
+def _repository_flags(o):
+    return o["id"].isNull(), X.api_time_is_bad(o["created_at"])
+
+
+def _contributor_flags(o):
+    return o["login"].isNull(), F.lit(False)
+
+
+def _commit_flags(o):
+    return o["sha"].isNull(), X.api_time_is_bad(o["commit"]["author"]["date"])
+
+
+_PULL_TIMES = ["created_at", "closed_at", "merged_at"]
+
+
+def _pull_flags(o):
+    bad = F.lit(False)
+    for t in _PULL_TIMES:
+        bad = bad | X.api_time_is_bad(o[t])
+    return o["id"].isNull(), bad
+
+
+def _issue_flags(o):
+    return o["id"].isNull(), X.api_time_is_bad(o["created_at"]) | X.api_time_is_bad(o["closed_at"])
+
+
+ITEM_RULES = {
+    "repository": (schemas.REPOSITORY_ITEM, _repository_flags),
+    "contributors": (schemas.CONTRIBUTOR_ITEM, _contributor_flags),
+    "commits": (schemas.COMMIT_ITEM, _commit_flags),
+    "pulls": (schemas.PULL_ITEM, _pull_flags),
+    "issues": (schemas.ISSUE_ITEM, _issue_flags),
+}
+
+
+def _parsed(flat: DataFrame, endpoint: str) -> DataFrame:
+    schema, _ = ITEM_RULES[endpoint]
+    rows = _items(flat, endpoint)
+    if endpoint == "issues":
+        rows = rows.where(~is_pull_request_item())
+    return rows.select("run_id", "repo_id", "fetched_at", "page", "position",
+                       F.from_json("item", schema).alias("o"))
+
+
+def _flags(endpoint: str):
+    missing, bad = ITEM_RULES[endpoint][1](F.col("o"))
+    return (~missing & ~bad).alias("ok"), missing.alias("missing_key"), bad.alias("bad_time")
+
+
 def parse_repositories(flat: DataFrame) -> DataFrame:
     """Typed repository rows from repository objects, with an ``ok`` flag.
 
@@ -131,31 +184,22 @@ def parse_repositories(flat: DataFrame) -> DataFrame:
     (``bad_time``). Every parser carries these two flags; ``fetch_repo_id``
     is the repository the page was fetched for.
     """
-    o = _items(flat, "repository").select(
-        "run_id", "repo_id", "fetched_at", "page", "position",
-        F.from_json("item", schemas.REPOSITORY_ITEM).alias("o"))
-    missing = F.col("o.id").isNull()
-    bad = X.api_time_is_bad("o.created_at")
+    o = _parsed(flat, "repository")
     return o.select(
         "run_id", "fetched_at", F.col("o.id").alias("id"), F.col("o.name").alias("name"),
         F.col("o.full_name").alias("full_name"), F.col("o.stargazers_count").alias("stars"),
         F.col("o.forks_count").alias("forks"), F.col("o.watchers_count").alias("watchers"),
         F.col("o.open_issues_count").alias("open_issues"), F.col("o.language").alias("language"),
-        X.parse_api_time("o.created_at").alias("created_at"), (~missing & ~bad).alias("ok"),
-        F.col("repo_id").alias("fetch_repo_id"), "page", "position",
-        missing.alias("missing_key"), bad.alias("bad_time"))
+        X.parse_api_time("o.created_at").alias("created_at"), *_flags("repository")[:1],
+        F.col("repo_id").alias("fetch_repo_id"), "page", "position", *_flags("repository")[1:])
 
 
 def parse_contributors(flat: DataFrame) -> DataFrame:
     """(repository, login, contributions) rows; ``ok`` is false without a login."""
-    o = _items(flat, "contributors").select(
+    return _parsed(flat, "contributors").select(
         "run_id", "repo_id", "fetched_at", "page", "position",
-        F.from_json("item", schemas.CONTRIBUTOR_ITEM).alias("o"))
-    return o.select("run_id", "repo_id", "fetched_at", "page", "position",
-                    F.col("o.login").alias("username"),
-                    F.col("o.contributions").alias("contributions"),
-                    F.col("o.login").isNotNull().alias("ok"),
-                    F.col("o.login").isNull().alias("missing_key"), F.lit(False).alias("bad_time"))
+        F.col("o.login").alias("username"), F.col("o.contributions").alias("contributions"),
+        *_flags("contributors"))
 
 
 def parse_commits(flat: DataFrame, max_message: int = 500) -> DataFrame:
@@ -165,36 +209,22 @@ def parse_commits(flat: DataFrame, max_message: int = 500) -> DataFrame:
     empty message, as does a missing message. ``ok`` is false without a sha
     or with a date text that does not parse.
     """
-    o = _items(flat, "commits").select(
-        "run_id", "repo_id", "fetched_at", "page", "position",
-        F.from_json("item", schemas.COMMIT_ITEM).alias("o"))
     author = F.col("o.commit.author")
     message = F.when(author.isNull(), F.lit("")).otherwise(
         F.coalesce(F.substring(F.col("o.commit.message"), 1, max_message), F.lit("")))
-    missing = F.col("o.sha").isNull()
-    bad = X.api_time_is_bad(F.col("o.commit.author.date"))
-    return o.select("run_id", "repo_id", "fetched_at", "page", "position",
-                    F.col("o.sha").alias("sha"), F.col("o.commit.author.name").alias("author"),
-                    X.parse_api_time(F.col("o.commit.author.date")).alias("commit_date"),
-                    message.alias("message"), (~missing & ~bad).alias("ok"),
-                    missing.alias("missing_key"), bad.alias("bad_time"))
+    return _parsed(flat, "commits").select(
+        "run_id", "repo_id", "fetched_at", "page", "position",
+        F.col("o.sha").alias("sha"), F.col("o.commit.author.name").alias("author"),
+        X.parse_api_time(F.col("o.commit.author.date")).alias("commit_date"),
+        message.alias("message"), *_flags("commits"))
 
 
 def parse_pull_requests(flat: DataFrame) -> DataFrame:
     """Pull-request rows of every state with parsed created, closed and merged times."""
-    o = _items(flat, "pulls").select(
+    return _parsed(flat, "pulls").select(
         "run_id", "repo_id", "fetched_at", "page", "position",
-        F.from_json("item", schemas.PULL_ITEM).alias("o"))
-    times = ["created_at", "closed_at", "merged_at"]
-    missing = F.col("o.id").isNull()
-    bad = F.lit(False)
-    for t in times:
-        bad = bad | X.api_time_is_bad(F.col(f"o.{t}"))
-    return o.select("run_id", "repo_id", "fetched_at", "page", "position",
-                    F.col("o.id").alias("id"), F.col("o.state").alias("status"),
-                    *[X.parse_api_time(F.col(f"o.{t}")).alias(t) for t in times],
-                    (~missing & ~bad).alias("ok"), missing.alias("missing_key"),
-                    bad.alias("bad_time"))
+        F.col("o.id").alias("id"), F.col("o.state").alias("status"),
+        *[X.parse_api_time(F.col(f"o.{t}")).alias(t) for t in _PULL_TIMES], *_flags("pulls"))
 
 
 def is_pull_request_item() -> F.Column:
@@ -205,17 +235,11 @@ def is_pull_request_item() -> F.Column:
 
 def parse_issues(flat: DataFrame) -> DataFrame:
     """Issue rows, without the items that are pull requests."""
-    o = _items(flat, "issues").where(~is_pull_request_item()).select(
+    return _parsed(flat, "issues").select(
         "run_id", "repo_id", "fetched_at", "page", "position",
-        F.from_json("item", schemas.ISSUE_ITEM).alias("o"))
-    missing = F.col("o.id").isNull()
-    bad = X.api_time_is_bad(F.col("o.created_at")) | X.api_time_is_bad(F.col("o.closed_at"))
-    return o.select("run_id", "repo_id", "fetched_at", "page", "position",
-                    F.col("o.id").alias("id"), F.col("o.state").alias("status"),
-                    X.parse_api_time(F.col("o.created_at")).alias("created_at"),
-                    X.parse_api_time(F.col("o.closed_at")).alias("closed_at"),
-                    (~missing & ~bad).alias("ok"), missing.alias("missing_key"),
-                    bad.alias("bad_time"))
+        F.col("o.id").alias("id"), F.col("o.state").alias("status"),
+        X.parse_api_time(F.col("o.created_at")).alias("created_at"),
+        X.parse_api_time(F.col("o.closed_at")).alias("closed_at"), *_flags("issues"))
 
 
 def parse_all(flat: DataFrame) -> dict[str, DataFrame]:
@@ -229,6 +253,33 @@ def parse_all(flat: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def item_failures(flat: DataFrame) -> DataFrame:
+    """(run_id, repo_id, reason) of every failing kept item, in one pass.
+
+    Each item is parsed once with its endpoint's schema and checked with the
+    same rules the parsers apply; a kept page that is not valid JSON gives
+    ``invalid_json``. Issue items that are pull requests are not checked.
+    """
+    ep = F.col("endpoint")
+    present = F.col("item").isNotNull()
+    checked = present & ~((ep == F.lit("issues")) & is_pull_request_item())
+    structs = [F.when(checked & (ep == F.lit(e)), F.from_json("item", schema)).alias(f"o_{i}")
+               for i, (e, (schema, _)) in enumerate(ITEM_RULES.items())]
+    parsed = flat.select("run_id", "repo_id", "endpoint", "position",
+                         checked.alias("checked"), *structs)
+    missing, bad = F.lit(False), F.lit(False)
+    for i, (e, (_, rule)) in enumerate(ITEM_RULES.items()):
+        m, b = rule(F.col(f"o_{i}"))
+        applies = F.col("checked") & (ep == F.lit(e))
+        missing = F.when(applies, m).otherwise(missing)
+        bad = F.when(applies, b).otherwise(bad)
+    reasons = F.array(F.when(F.col("position") == 0, F.lit("invalid_json")),
+                      F.when(missing, F.lit("missing_key")), F.when(bad, F.lit("bad_time")))
+    return (parsed.select("run_id", "repo_id",
+                          F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+            .distinct())
+
+
 # Reference SQL ---------------------------------------------------------------
 
 _KEPT_PAGES_SQL = """

@@ -144,11 +144,14 @@ def full_name_taken(repo_rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def quarantine_failed(pages: DataFrame, repos: DataFrame) -> DataFrame:
-    """Fetches the collector would roll back, one row per reason that applies."""
+    """Fetches the collector would roll back, one row per reason that applies.
+
+    The kept items are checked in one pass (``payloads.item_failures``); the
+    repository objects are then compared with the stored names.
+    """
     flat = payloads.flatten_pages(pages)
-    parsed = payloads.parse_all(flat)
-    return fetch_failures(flat, parsed).unionByName(
-        full_name_taken(parsed["repositories"], repos)).distinct()
+    return payloads.item_failures(flat).unionByName(
+        full_name_taken(payloads.parse_repositories(flat), repos)).distinct()
 
 
 def split_by_quarantine(parsed: dict[str, DataFrame], rejected: DataFrame):

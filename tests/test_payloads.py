@@ -48,3 +48,22 @@ def test_audit_and_flatten(spark):
     parsed = payloads.parse_commits(payloads.flatten_pages(df)).collect()
     assert sorted(((x.sha, x.ok) for x in parsed), key=repr) == sorted(
         [("x", True), (None, False)], key=repr)
+
+
+def test_failures_in_one_pass_match_the_parsers(spark):
+    from forgemetrics.operators import quality
+    df = pages(spark, [
+        (1, "contributors", 1, '[{"login": "a"}, null, {"contributions": 3}]'),
+        (2, "commits", 1, '[{"sha": "s", "commit": {"author": {"name": "n", '
+                          '"date": "2027-01-01T00:00:00+02:00"}}}]'),
+        (3, "issues", 1, '[{"id": null, "pull_request": null}, {"state": "open"}]'),
+        (4, "pulls", 1, '[{"id": 5, "created_at": "", "merged_at": "2027-02-30T00:00:00Z"}]'),
+        (5, "repository", 1, '{"name": "x", "created_at": "2020-01-01T00:00:00Z"}'),
+        (6, "issues", 1, '[{"id": 7, "pull_request": {"url": "u"}, "created_at": "bad"}]'),
+    ])
+    flat = payloads.flatten_pages(df)
+    one_pass = {tuple(r) for r in payloads.item_failures(flat).collect()}
+    by_parser = {tuple(r) for r in quality.fetch_failures(flat, payloads.parse_all(flat)).collect()}
+    assert one_pass == by_parser == {(1, 1, "missing_key"), (2, 1, "bad_time"),
+                                     (3, 1, "missing_key"), (4, 1, "bad_time"),
+                                     (5, 1, "missing_key")}
