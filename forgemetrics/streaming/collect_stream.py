@@ -6,7 +6,8 @@ outcome of pages merged earlier (a late empty page ends a fetch early, a late
 invalid page rejects a fetch already merged). Each micro-batch therefore:
 
 1. appends its pages to the landed-page archive, as a snapshot tagged with
-   the batch id (a replayed batch is skipped);
+   the batch id (a replayed batch, or one holding only pages already
+   archived, is skipped);
 2. replays the whole archive onto the initial stored tables with
    ``plans.collect.collect_runs`` and publishes all five tables and the
    rejection report as one new complete snapshot, tagged with the batch id.
@@ -33,10 +34,29 @@ def _archive_pages(spark: SparkSession, archive: str) -> DataFrame | None:
     return spark.read.schema(schemas.API_PAGES).parquet(*folders)
 
 
+_PAGE_KEY = ["run_id", "repo_id", "endpoint", "page"]
+
+
 def ingest_batch(pages: DataFrame, batch_id: int, stored: dict[str, DataFrame],
                  archive: str, store: str) -> None:
-    """Archive one micro-batch of pages and publish the replayed tables."""
+    """Archive one micro-batch of pages and publish the replayed tables.
+
+    A batch made only of pages already archived (replayed landings) cannot
+    change the result and is skipped, provided the published tables already
+    reflect the whole archive (a run that stopped between archiving and
+    publishing is completed instead); equal page keys hold equal pages.
+    """
     spark = pages.sparkSession
+    archived = snapshots.latest_snapshot(spark, archive)
+    published = snapshots.latest_snapshot(spark, store)
+    up_to_date = (archived is not None and published is not None
+                  and published[1] is not None and archived[1] is not None
+                  and published[1] >= archived[1])
+    if up_to_date:
+        known = _archive_pages(spark, archive)
+        fresh = pages.select(*_PAGE_KEY).join(known.select(*_PAGE_KEY), _PAGE_KEY, "left_anti")
+        if fresh.limit(1).count() == 0:
+            return
     snapshots.publish_snapshot(spark, archive, {"pages": pages}, batch_id=batch_id)
     done = snapshots.latest_snapshot(spark, store)
     if done is not None and done[1] is not None and done[1] >= batch_id:

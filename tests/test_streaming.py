@@ -86,3 +86,21 @@ def test_page_stream_equals_batch_replay(spark, folders, scratch):
     for name in schemas.BASE_TABLES:
         _same(got[name], expected[name])
     _same(collect.rejected_fetches(spark, f"{scratch}/store"), rejected)
+
+
+def test_interrupted_batch_is_completed_on_rerun(spark, folders, scratch):
+    folder = folders["sf0.001"]
+    stored = load_tables(spark, folder, list(schemas.BASE_TABLES))
+    pages = read_pages(spark, f"{folder}/api_pages.parquet")
+    # The first attempt archived the batch but stopped before publishing.
+    from forgemetrics.sources import snapshots
+    snapshots.publish_snapshot(spark, f"{scratch}/archive", {"pages": pages}, batch_id=0)
+    collect_stream.ingest_batch(pages, 0, stored, f"{scratch}/archive", f"{scratch}/store")
+    got = collect.read_store(spark, f"{scratch}/store")
+    expected, _ = collect.collect_runs(pages, stored)
+    for name in schemas.BASE_TABLES:
+        _same(got[name], expected[name])
+    # A later batch of pages already archived changes nothing and publishes nothing.
+    before = snapshots.latest_snapshot(spark, f"{scratch}/store")
+    collect_stream.ingest_batch(pages, 1, stored, f"{scratch}/archive", f"{scratch}/store")
+    assert snapshots.latest_snapshot(spark, f"{scratch}/store") == before
