@@ -2,12 +2,13 @@
 
 Like the marts, each one aggregates per repository or login first (partial,
 map-side) and only then joins, so hot repositories and bot logins are single
-rows by the time they reach a shuffle join.
+rows by the time they reach a shuffle join. Whole-set windows run only over
+one row per language.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemetrics.functions import exprs as X
@@ -114,3 +115,39 @@ select run_id, endpoint, count(*) as pages,
        count(*) filter (where {S.seconds_between('fetched_at', 'landed_at')} > 3600) as late_pages
 from d group by run_id, endpoint
 """
+
+
+def language_activity_share(repos: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each language's share of commits next to its share of repositories.
+
+    Over repositories with a non-null language: ``repo_share`` is the
+    language's repositories over all of them, ``commit_share`` its stored
+    commit rows (dated or not) over the commits of all of them. Commits are
+    counted per repository before the join, so a hot repository is one row.
+    """
+    per_repo = commits.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"))
+    base = repos.where(F.col("language").isNotNull()).select(
+        F.col("id").alias("repo_id"), "language")
+    per_lang = (base.join(per_repo, "repo_id", "left").groupBy("language")
+                .agg(F.count(F.lit(1)).alias("repo_count"),
+                     F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("commit_count")))
+    everything = Window.partitionBy()
+    total_commits = F.sum("commit_count").over(everything)
+    return per_lang.select(
+        "language", "repo_count",
+        (F.col("repo_count") / F.sum("repo_count").over(everything)).alias("repo_share"),
+        "commit_count",
+        F.when(total_commits > 0, F.col("commit_count") / total_commits).alias("commit_share"))
+
+
+LANGUAGE_ACTIVITY_SHARE_SQL = """
+with c as (select repo_id, count(*) as n from commits group by repo_id),
+g as (select r.language, count(*) as repo_count, cast(coalesce(sum(c.n), 0) as bigint) as commit_count
+      from repositories r left join c on r.id = c.repo_id
+      where r.language is not null group by r.language)
+select language, repo_count, cast(repo_count as double) / sum(repo_count) over () as repo_share,
+       commit_count,
+       case when sum(commit_count) over () > 0
+            then cast(commit_count as double) / sum(commit_count) over () end as commit_share
+from g
+"""

@@ -540,3 +540,9 @@ def contributor_reach(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Landing delay of landed pages per run and endpoint."""
     return insights.fetch_latency(read_pages(spark, f"{folder}/api_pages.parquet"))
+
+
+def language_activity_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit share next to repository share per language."""
+    repos, commits = _t(spark, folder, "repositories", "commits")
+    return insights.language_activity_share(repos, commits)

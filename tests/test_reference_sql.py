@@ -75,6 +75,8 @@ CASES = [
     ("language_merge_rates", J.language_merge_rates, insights.LANGUAGE_MERGE_RATES_SQL),
     ("contributor_reach", J.contributor_reach, insights.CONTRIBUTOR_REACH_SQL),
     ("fetch_latency", J.fetch_latency, insights.FETCH_LATENCY_SQL),
+    ("language_activity_share", J.language_activity_share,
+     insights.LANGUAGE_ACTIVITY_SHARE_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
