@@ -172,7 +172,7 @@ def split_by_quarantine(parsed: dict[str, DataFrame], rejected: DataFrame):
     return accepted, held
 
 
-QUARANTINE_FAILED_SQL = f"""
+FETCH_FAILURES_SQL = f"""
 with r as ({payloads.REPOSITORY_OBJECTS_SQL}),
 c as ({payloads.PARSE_CONTRIBUTORS_SQL}),
 m as ({payloads.PARSE_COMMITS_SQL}),
@@ -190,6 +190,13 @@ select distinct * from (
   union all select run_id, repo_id, 'bad_time' from p where id is not null and not ok
   union all select run_id, repo_id, 'missing_key' from i where id is null
   union all select run_id, repo_id, 'bad_time' from i where id is not null and not ok
+)
+"""
+
+QUARANTINE_FAILED_SQL = f"""
+with r as ({payloads.REPOSITORY_OBJECTS_SQL})
+select distinct * from (
+  select * from ({FETCH_FAILURES_SQL})
   union all select r.run_id, r.fetch_repo_id, 'full_name_taken' from r
     join repositories s on r.full_name = s.full_name where s.id <> r.id
 )

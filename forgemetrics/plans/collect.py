@@ -145,3 +145,54 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame] | None:
 def rejected_fetches(spark: SparkSession, store: str) -> DataFrame | None:
     """The rejection report of the newest complete snapshot in ``store``."""
     return snapshots.read_snapshot_table(spark, store, "rejected_fetches")
+
+
+def _replayed_repositories_sql(stored: str) -> str:
+    """SQL for the repositories table after replaying every run onto ``stored``.
+
+    A recursive walk over the accepted-so-far repository objects in fetch
+    order carries the owned names, stated sequentially as the collector
+    applied them; it is the reference the set-based fixpoint is tested with.
+    """
+    return f"""
+with recursive
+stored as (select * from {stored}),
+failed as (select distinct run_id, repo_id from ({quality.FETCH_FAILURES_SQL})),
+cand as (
+  select o.*, row_number() over (order by o.run_id, o.fetched_at, o.fetch_repo_id) as k
+  from ({payloads.REPOSITORY_OBJECTS_SQL}) o
+  where not exists (select 1 from failed f where f.run_id = o.run_id and f.repo_id = o.fetch_repo_id)),
+walk(k, names, ids, rejected) as (
+  select 0, (select map(list(full_name), list(id)) from stored),
+         (select coalesce(list(id), []) from stored), false
+  union all
+  select c.k,
+    case when c.full_name is null or coalesce(w.names[c.full_name], c.id) <> c.id
+              or list_contains(w.ids, c.id) then w.names
+         else map_concat(w.names, map([c.full_name], [c.id])) end,
+    case when c.full_name is not null and coalesce(w.names[c.full_name], c.id) <> c.id then w.ids
+         else list_distinct(list_append(w.ids, c.id)) end,
+    c.full_name is not null and coalesce(w.names[c.full_name], c.id) <> c.id
+  from walk w join cand c on c.k = w.k + 1
+),
+acc as (select c.* from cand c join walk w on w.k = c.k where not w.rejected),
+n as (select *,
+        row_number() over (partition by id order by run_id, fetched_at, fetch_repo_id) as first_rn,
+        row_number() over (partition by id order by run_id desc, fetched_at desc,
+                                                    fetch_repo_id desc) as last_rn
+      from acc),
+f as (select * from n where first_rn = 1), l as (select * from n where last_rn = 1)
+select s.id, s.name, s.full_name, l.stars, l.forks, l.watchers, l.open_issues, s.language,
+       s.created_at, l.fetched_at as collected_at
+from stored s join l on s.id = l.id
+union all
+select * from stored where id not in (select id from acc)
+union all
+select f.id, f.name, f.full_name, l.stars, l.forks, l.watchers, l.open_issues, f.language,
+       f.created_at, l.fetched_at
+from f join l on f.id = l.id where f.id not in (select id from stored)
+"""
+
+
+COLLECT_RUNS_SQL = _replayed_repositories_sql("repositories")
+REBUILD_FROM_PAGES_SQL = _replayed_repositories_sql("(select * from repositories where false)")

@@ -14,6 +14,7 @@ from forgemetrics.operators import (
     serving,
     trends,
 )
+from forgemetrics.plans import collect
 from forgemetrics.plans import from_tables as J
 from tests.support import assert_same, duck
 
@@ -77,6 +78,9 @@ CASES = [
     ("fetch_latency", J.fetch_latency, insights.FETCH_LATENCY_SQL),
     ("language_activity_share", J.language_activity_share,
      insights.LANGUAGE_ACTIVITY_SHARE_SQL),
+    ("collect_runs", J.collect_runs, collect.COLLECT_RUNS_SQL),
+    ("collect_stream", J.collect_stream, collect.COLLECT_RUNS_SQL),
+    ("rebuild_from_pages", J.rebuild_from_pages, collect.REBUILD_FROM_PAGES_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
