@@ -103,14 +103,22 @@ from d where k = 1 order by lang_order, rank limit 10
 """
 
 
-def stale_repositories(repos: DataFrame, as_of, hours: int = 6) -> DataFrame:
-    """Repositories not written within ``hours`` of ``as_of`` (or never)."""
+def stale_repositories(repos: DataFrame, as_of, hours: int = 6,
+                       min_stars: int | None = None) -> DataFrame:
+    """Repositories not written within ``hours`` of ``as_of`` (or never).
+
+    With ``min_stars``, only repositories with more stars than that count,
+    so a tight collection budget can go to the popular ones first.
+    """
     now = F.lit(as_of).cast("timestamp_ntz")
     cutoff = now - F.expr(f"INTERVAL {int(hours)} HOURS")
     seconds = (now - F.col("collected_at")).cast("bigint")
     hours_since = F.floor(seconds / F.lit(3600)).cast("bigint")
-    return (repos.where(F.col("collected_at").isNull() | (F.col("collected_at") <= cutoff))
-            .select("id", "full_name", "stars", "collected_at", hours_since.alias("hours_since")))
+    due = F.col("collected_at").isNull() | (F.col("collected_at") <= cutoff)
+    if min_stars is not None:
+        due = due & (F.col("stars") > min_stars)
+    return repos.where(due).select("id", "full_name", "stars", "collected_at",
+                                   hours_since.alias("hours_since"))
 
 
 STALE_REPOSITORIES_SQL = """
@@ -120,3 +128,13 @@ select id, full_name, stars, collected_at,
 from repositories
 where collected_at is null or collected_at <= timestamp '2027-01-01 00:00:00' - interval 6 hour
 """
+
+
+STALE_HOT_REPOSITORIES_SQL = """
+select id, full_name, stars, collected_at,
+       cast(floor(date_diff('second', collected_at, timestamp '2027-01-01 00:00:00') / 3600)
+            as bigint) as hours_since
+from repositories
+where (collected_at is null or collected_at <= timestamp '2027-01-01 00:00:00' - interval 24 hour)
+  and stars > 5000
+"""

@@ -327,6 +327,12 @@ def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.stale_repositories(repos, SNAPSHOT_AS_OF)
 
 
+def stale_hot_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories above 5000 stars not written in the day before the snapshot."""
+    (repos,) = _t(spark, folder, "repositories")
+    return discovery.stale_repositories(repos, SNAPSHOT_AS_OF, hours=24, min_stars=5000)
+
+
 # Replays that publish snapshots ---------------------------------------------
 
 def _work_folder(spark: SparkSession, purpose: str) -> str:

@@ -81,6 +81,8 @@ CASES = [
     ("collect_runs", J.collect_runs, collect.COLLECT_RUNS_SQL),
     ("collect_stream", J.collect_stream, collect.COLLECT_RUNS_SQL),
     ("rebuild_from_pages", J.rebuild_from_pages, collect.REBUILD_FROM_PAGES_SQL),
+    ("stale_hot_repositories", J.stale_hot_repositories,
+     discovery.STALE_HOT_REPOSITORIES_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
