@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -160,3 +161,27 @@ def finish(chunks: DataFrame, result: Callable[[Chunk], dict], schema: str,
                 yield rows.slice(at, 2000)
 
     return chunks.mapInArrow(run, schema)
+
+
+def distinct(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order of appearance: each key's number, their first places, the numbers by bucket."""
+    codes, values = pd.factorize(keys)
+    first = np.empty(len(values), np.int64)
+    first[codes[::-1]] = np.arange(len(keys))[::-1]
+    bucket = (values % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return codes, first, np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
+
+
+def joined_words(chunk: Chunk, places: np.ndarray) -> bytes:
+    """The words at these places, joined by line feeds."""
+    return b"\n".join([chunk.text[a:b] for a, b in
+                       zip(chunk.starts[places].tolist(), chunk.ends[places].tolist())])
+
+
+def merged_words(messages: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of several messages of ``joined_words``, and each message's numbers in them."""
+    number: dict[bytes, int] = {}
+    places = [np.array([number.setdefault(w, len(number)) for w in m.split(b"\n")] if m else [], np.int64)
+              for m in messages]
+    return list(number), places

@@ -73,3 +73,8 @@ def window_keys(keys: np.ndarray, size: int) -> np.ndarray:
         windows *= np.uint64(0xD6E8FEB86659FD93)
         windows += keys[shift:shift + count]
     return mixed(windows)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that have these starts and sizes, one range after the other."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
