@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 #: Words of the benchmark in one automaton; a larger benchmark makes several, each with a pass of its own.
 BLOCK_WORDS = 200_000
@@ -22,7 +23,7 @@ NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lo
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                     ("hit", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))])
-FOUND = "struct<n_words: bigint, n_hit: bigint, items: array<string>, hit: array<struct<first: bigint, last: bigint>>>"
+FOUND = from_arrow_type(_FOUND)
 
 
 def words_of(text: bytes) -> list[bytes]:

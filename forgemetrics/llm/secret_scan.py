@@ -15,6 +15,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StringType
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
@@ -95,10 +97,10 @@ def secrets(text: str | None) -> tuple[list[Span], list[Span]]:
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_SPANS = pa.struct([("base", pa.list_(_SPAN)), ("spans", pa.list_(_SPAN))])
 
 
-@F.arrow_udf("struct<base: array<struct<kind: string, start: int, end: int>>, "
-             "spans: array<struct<kind: string, start: int, end: int>>>")
+@F.arrow_udf(from_arrow_type(_SPANS))
 def _spans(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         found = [secrets(t.as_py()) for t in batch]
@@ -117,7 +119,7 @@ def secret_spans() -> Column:
     return _spans("text")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _redacted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         yield pa.array([redact(t.as_py()) for t in batch], pa.string())

@@ -17,13 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     cluster must name its own, because a local folder is not visible to the
     other machines.
     """
-    root = checkpoint_root(spark)
+    context = spark.sparkContext
+    root = checkpoint_root(spark) or context.getCheckpointDir()
     if root is None:
-        if not spark.sparkContext.master.startswith(("local[", "local")) \
-                or spark.sparkContext.master.startswith("local-cluster"):
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
