@@ -62,17 +62,18 @@ def _count_words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) - 1
 
 
-def _starts(line: Column, phrase: str) -> Column:
-    """Number of the first word of each place where a phrase stands.
+def _places(line: Column, phrase: str) -> Column:
+    """How often a phrase stands in a line, and the numbers of its first and last place; null if nowhere.
 
-    The text is cut at the phrase. Its last space also begins what follows, so a
-    space is put back before each later part.
+    The text is cut at the phrase. Spaces are doubled for that, so that phrases
+    side by side don't share one.
     """
-    cut = F.split(F.replace(line, F.lit(f" {phrase} "), F.lit(" \n ")), "\n")
-    words = phrase.count(" ") + 1
-    before = F.transform(F.slice(cut, 1, F.size(cut) - 1), lambda part: _count_words(part).cast("long"))
-    return F.transform(before, lambda n, k: F.aggregate(
-        F.slice(before, 1, k + 1), F.lit(0).cast("long"), lambda a, b: a + b) + k * words)
+    double = lambda text: F.replace(text, F.lit(" "), F.lit("  "))
+    cut = F.split(F.replace(double(line), F.lit(f" {phrase.replace(' ', '  ')} "), F.lit("\n")), "\n")
+    words = lambda part: F.floor((F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))) / 2)
+    last = _count_words(line) - words(F.element_at(cut, -1)) - phrase.count(" ") - 1
+    return F.when(F.contains(line, F.lit(f" {phrase} ")), F.struct(
+        (F.size(cut) - 1).cast("long").alias("n"), words(cut[0]).alias("first"), last.cast("long").alias("last")))
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
@@ -108,16 +109,15 @@ def scan(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str
     blocks = F.transform(F.sequence(F.lit(0), F.floor((_count_words(line) - 1) / (BLOCK // 2)).cast("int")),
                          lambda k: F.array_intersect(F.slice(F.col("words"), k * (BLOCK // 2) + 1, BLOCK), F.col("own")))
     least = min((needed for _, needed in local), default=0)
-    starts = F.concat(*(F.when(F.contains(line, F.lit(f" {phrase} ")), _starts(line, phrase)).otherwise(
-        F.array().cast("array<bigint>")) for phrase in PHRASES))
-    found = F.array_compact(F.array(*(F.when(F.contains(line, F.lit(f" {phrase} ")), F.lit(label))
-                                      for phrase, label in PHRASES.items())))
+    places = F.array(*(
+        F.struct(F.lit(label).alias("label"), _places(line, phrase).alias("at")) for phrase, label in PHRASES.items()))
+    found = F.filter(places, lambda p: p.at.isNotNull())
     rows = docs.select(F.col("doc_id"), normalized(F.col("text")).alias("line")).select(
         "doc_id", "line", own.alias("own")).select(
-        "doc_id", _count_words(line).cast("long").alias("n_words"), starts.alias("starts"), found.alias("found"),
+        "doc_id", _count_words(line).cast("long").alias("n_words"), found.alias("found"),
         F.when(enough, line).alias("line"), "own")
-    rows = rows.select("doc_id", "n_words", "starts", "found", "line", "own", F.when(line.isNotNull(), words).alias("words"))
-    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "starts", "found",
+    rows = rows.select("doc_id", "n_words", "found", "line", "own", F.when(line.isNotNull(), words).alias("words"))
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "found",
                        F.when(line.isNotNull(), F.array_distinct(
                            F.filter(blocks, lambda b: F.size(b) >= max(1, least)))).alias("blocks"))
     rows = written(rows)
@@ -126,10 +126,10 @@ def scan(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str
     best = matched.groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("score").alias("score"))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return rows.join(best, "row", "left").select(
-        "doc_id", "n_words", F.size("starts").cast("long").alias("n_base"),
-        F.array_min("starts").alias("first_word"), F.array_max("starts").alias("last_word"),
-        listed(F.col("found")).alias("base_labels"),
-        listed(F.concat("found", F.coalesce("similar", F.array().cast("array<string>")))).alias("labels"),
+        "doc_id", "n_words", F.aggregate("found.at.n", F.lit(0).cast("long"), lambda a, n: a + n).alias("n_base"),
+        F.array_min("found.at.first").alias("first_word"), F.array_max("found.at.last").alias("last_word"),
+        listed(F.col("found.label")).alias("base_labels"),
+        listed(F.concat("found.label", F.coalesce("similar", F.array().cast("array<string>")))).alias("labels"),
         F.when(F.size("found") > 0, 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"))
 
 
