@@ -7,8 +7,8 @@ the endpoint's page cap; anything after an empty page or above the cap was
 never read by the collector and is ignored.
 
 All work is built-in JSON functions over a DataFrame: replays are dropped
-with a keyed de-duplication, paging rules are a window over the handful of
-pages of one fetch, and items come from ``posexplode(from_json(...))``.
+with a keyed de-duplication, each fetch's first empty page is joined to its
+pages, and items come from ``posexplode(from_json(...))``.
 """
 
 from __future__ import annotations
@@ -34,43 +34,67 @@ def _cap(caps: dict) -> F.Column:
     return expr.otherwise(F.lit(0))
 
 
+def _is_object() -> F.Column:
+    return F.col("endpoint") == F.lit("repository")
+
+
+def _alone(kind: str, end: F.Column, text: str) -> F.Column:
+    """The body as one JSON value of a type; NULL if it is something else or has text behind it.
+
+    The parser stops after the first value. Between a bracket and an end mark,
+    text behind the value breaks the array, closes it early or makes it longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f",{text}]")), f"array<{kind}>")
+    return F.when((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == end), F.get(wrapped, F.lit(0)))
+
+
+def _elements() -> F.Column:
+    """Elements of a list page as JSON texts; NULL unless the body is one JSON array."""
+    return _alone("array<string>", F.array(F.lit("end of page")), '["end of page"]')
+
+
+def _is_one_object() -> F.Column:
+    return (F.expr("json_object_keys(body)").isNotNull()
+            & _alone("string", F.lit("end of page"), '"end of page"').isNotNull())
+
+
+def _distinct_pages(pages: DataFrame, stops: DataFrame, values: list[str]) -> DataFrame:
+    """Distinct landed pages with ``landed`` (copies), their fetch's first empty page and some values.
+
+    Rows with the same (run_id, repo_id, endpoint, page) are copies, so
+    de-duplicating on that key drops replayed landings.
+    """
+    return (pages.select(*PAGE_KEY, *values).join(stops, FETCH, "left").groupBy(*PAGE_KEY)
+            .agg(F.count(F.lit(1)).alias("landed"), F.first("first_empty").alias("first_empty"),
+                 *[F.first(c).alias(c) for c in values]))
+
+
+def _stops(pages: DataFrame) -> DataFrame:
+    """The first empty page of each fetch that has one; copies don't matter to a minimum."""
+    empty = ~_is_object() & F.col("body").rlike(r"^\s*\[\s*\]\s*$")
+    return pages.where(empty).groupBy(*FETCH).agg(F.min("page").alias("first_empty"))
+
+
+def _is_kept() -> F.Column:
+    return ((F.col("page") >= 1) & (F.col("page") <= F.col("cap"))
+            & (F.col("first_empty").isNull() | (F.col("page") < F.col("first_empty"))))
+
+
 def classify_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
-    """Distinct landed pages with their paging decision.
+    """Distinct landed pages with their paging decision, without their bodies.
 
     Adds ``landed`` (copies of the page that landed), ``valid`` (body is JSON
-    of the endpoint's shape), ``n_items``, ``empty`` and ``kept``. Rows with
-    the same (run_id, repo_id, endpoint, page) are copies, so de-duplicating
-    on that key drops replayed landings. ``caps`` maps each endpoint to its
-    page cap (``PAGE_CAPS`` by default); other endpoints keep no page.
+    of the endpoint's shape), ``n_items``, ``cap`` and ``kept``. ``caps`` maps
+    each endpoint to its page cap (``PAGE_CAPS`` by default); other endpoints
+    keep no page. Bodies are judged before the shuffle, which carries flags only.
     """
-    distinct = (pages.groupBy(*PAGE_KEY)
-                .agg(F.count(F.lit(1)).alias("landed"),
-                     F.first("fetched_at").alias("fetched_at"),
-                     F.first("body").alias("body")))
-    is_object = F.col("endpoint") == F.lit("repository")
-    # Each body is parsed once: an array page's elements (NULL when the body
-    # is not a JSON array) give its validity, size and items together.
-    elements = F.when(~is_object, F.from_json("body", "array<string>"))
-    object_ok = F.expr("json_object_keys(body)").isNotNull()
-    with_items = distinct.select(*PAGE_KEY, "landed", "fetched_at", "body",
-                                 elements.alias("elements"))
-    valid = F.when(is_object, object_ok).otherwise(F.col("elements").isNotNull())
-    n_items = F.when(is_object, F.when(object_ok, F.lit(1)).otherwise(F.lit(0))) \
-        .otherwise(F.coalesce(F.size("elements"), F.lit(0)))
-    empty = ~is_object & (F.coalesce(F.size("elements"), F.lit(-1)) == 0)
-    classified = with_items.select(*PAGE_KEY, "landed", "fetched_at", "body", "elements",
-                                   valid.alias("valid"), n_items.alias("n_items"),
-                                   empty.alias("empty"), _cap(caps or PAGE_CAPS).alias("cap"))
-    # First empty page per fetch: a map-side combined aggregate joined back,
-    # so even a fetch with a huge number of landed pages never has to sit in
-    # one task (adaptive execution can split a skewed join partition).
-    stops = (classified.where("empty").groupBy(*FETCH)
-             .agg(F.min("page").alias("first_empty")))
-    with_stop = classified.join(stops, FETCH, "left")
-    first_empty = F.col("first_empty")
-    kept = ((F.col("page") >= 1) & (F.col("page") <= F.col("cap"))
-            & (first_empty.isNull() | (F.col("page") < first_empty)))
-    return with_stop.withColumn("kept", kept).drop("first_empty")
+    judged = pages.select(*PAGE_KEY, F.when(_is_object(), _is_one_object().cast("int"))
+                          .otherwise(F.size(_elements())).alias("found"))
+    valid = F.when(_is_object(), F.col("found") == 1).otherwise(F.coalesce(F.col("found"), F.lit(-1)) >= 0)
+    distinct = _distinct_pages(judged, _stops(pages), ["found"]).withColumn("cap", _cap(caps or PAGE_CAPS))
+    return distinct.select(*PAGE_KEY, "landed", F.coalesce(valid, F.lit(False)).alias("valid"),
+                           F.greatest(F.coalesce("found", F.lit(0)), F.lit(0)).alias("n_items"),
+                           "cap", _is_kept().alias("kept"))
 
 
 def flatten_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
@@ -79,13 +103,13 @@ def flatten_pages(pages: DataFrame, caps: dict | None = None) -> DataFrame:
     Array elements become rows in order, with position 1, 2, ...; the
     repository object is one item at position 1; a kept body that is not
     valid JSON gives one row with position 0 and a NULL item. ``item`` is the
-    element's JSON text.
+    element's JSON text. Pages above the cap are dropped before the bodies are shuffled, once.
     """
-    kept = classify_pages(pages, caps).where("kept")
-    is_object = F.col("endpoint") == F.lit("repository")
-    items = F.when(~F.col("valid"), F.array(F.lit(None).cast("string"))) \
-        .when(is_object, F.array(F.col("body"))) \
-        .otherwise(F.col("elements"))
+    capped = pages.withColumn("cap", _cap(caps or PAGE_CAPS)).where("page between 1 and cap")
+    kept = _distinct_pages(capped, _stops(pages), ["cap", "fetched_at", "body"]).where(_is_kept())
+    kept = kept.withColumn("items", F.when(_is_object(), F.when(_is_one_object(), F.array("body")))
+                           .otherwise(_elements())).withColumn("valid", F.col("items").isNotNull())
+    items = F.coalesce("items", F.array(F.lit(None).cast("string")))
     exploded = kept.select(*PAGE_KEY, "fetched_at", "valid",
                            F.posexplode(items).alias("pos", "item"))
     position = F.when(F.col("valid"), F.col("pos") + 1).otherwise(F.lit(0)).cast("int")

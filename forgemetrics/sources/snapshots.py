@@ -146,10 +146,9 @@ def materialize(df: DataFrame, partition_by: str | None = None,
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return spark.read.parquet(path).select(*df.columns)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    # With the declared schema a table without any row can be read back too.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def remove_scratch(spark: SparkSession, scratch: list) -> None:

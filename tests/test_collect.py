@@ -172,3 +172,14 @@ def test_replaying_the_same_pages_changes_nothing(spark):
     for n in once:
         assert once[n].exceptAll(twice[n]).count() == 0
         assert twice[n].exceptAll(once[n]).count() == 0
+
+
+def test_runs_of_empty_pages_change_nothing(spark, folders):
+    stored = load_tables(spark, folders["sf0.001"], list(schemas.BASE_TABLES))
+    when = datetime(2027, 1, 2)
+    pages = spark.createDataFrame([(1, 41234567, e, 1, when, when, "[]") for e in ("commits", "pulls", "issues")],
+                                  schemas.API_PAGES)
+    tables, rejected = collect.collect_runs(pages, stored)
+    assert rejected.count() == 0
+    for name, before in stored.items():
+        assert sorted(map(repr, tables[name].select(before.columns).collect())) == sorted(map(repr, before.collect()))

@@ -1,9 +1,11 @@
 """Paging rules and the fetch audit on made-up landed pages."""
 
+import re
 from datetime import datetime
 
 from forgemetrics import schemas
 from forgemetrics.operators import payloads
+from forgemetrics.sources.tables import read_pages
 
 T = datetime(2027, 1, 2)
 
@@ -67,3 +69,23 @@ def test_failures_in_one_pass_match_the_parsers(spark):
     assert one_pass == by_parser == {(1, 1, "missing_key"), (2, 1, "bad_time"),
                                      (3, 1, "missing_key"), (4, 1, "bad_time"),
                                      (5, 1, "missing_key")}
+
+
+def test_text_behind_a_page_makes_it_invalid(spark):
+    """The broken bodies are made up for the test."""
+    good = {"contributors": ['[{"login": "x"}]', ' [1, null] ', "[]\n"], "repository": ['{"id": 1}', ' {"id": 1}\n']}
+    bad = {"contributors": ['[{"login": "x"}] junk', "[1],[2]", '[{"login": "x"', '{"login": "x"}', "", None, "[1]]", "[1],2]"],
+           "repository": ['{"id": 1} junk', '{"id": 1},{"id": 2}', "[1]", '{"id": ', "1", None]}
+    rows = [(run, e, 1, body) for e in good for run, body in enumerate(good[e] + bad[e])]
+    df = pages(spark, rows)
+    valid = {(r.run_id, r.endpoint): r.valid for r in payloads.classify_pages(df).collect()}
+    assert valid == {(run, e): run < len(good[e]) for run, e, _, _ in rows}
+    broken = {(r.run_id, r.endpoint) for r in payloads.flatten_pages(df).where("position = 0").collect()}
+    assert broken == {k for k, ok in valid.items() if not ok}
+
+
+def test_bodies_are_shuffled_once(spark, folders, capsys):
+    """Shuffled bodies are a column or, once copies are merged, the first of a group."""
+    payloads.flatten_pages(read_pages(spark, f"{folders['sf0.01']}/api_pages.parquet")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\b(?:body|first)#", plan)) == 1
