@@ -105,15 +105,16 @@ def append_commits(current: DataFrame, parsed: DataFrame, order=BATCH_ORDER) ->
     """Add commits whose sha is not stored; the first row of a sha wins.
 
     Stored rows never change, and a commit listed under two repositories
-    belongs to the first one seen. Only the sha column of the stored table
-    takes part in the anti-join.
+    belongs to the first one seen. Only stored shas that the batch holds take
+    part in the anti-join.
     """
     batch = _with_collected(parsed)
     firsts = (batch.groupBy("sha")
               .agg(F.min_by(F.struct(*COMMIT_COLUMNS),
                             F.struct(*[F.col(c) for c in order])).alias("r"))
               .select("r.*"))
-    fresh = firsts.join(current.select("sha"), "sha", "left_anti")
+    known = current.select("sha").join(batch.select("sha").distinct(), "sha", "left_semi")
+    fresh = firsts.join(known, "sha", "left_anti")
     return current.select(*COMMIT_COLUMNS).unionByName(fresh.select(*COMMIT_COLUMNS))
 
 

@@ -78,23 +78,19 @@ from t
 
 def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
                        label: str = "label", max_depth: int = 10, max_bins: int = 128,
-                       rows_per_partition: int = 100_000) -> PipelineModel | None:
+                       partitions: int | None = None) -> PipelineModel | None:
     """Fit the random forest on the four features; None when there are no rows.
 
     Trees consider all features at every split and grow to ``max_depth``,
-    closer to an unpruned forest than MLlib's defaults. The training rows (one
-    per repository) are spread over one partition per ``rows_per_partition``
-    rows, up to the cluster's default parallelism: adaptive execution would
-    otherwise coalesce a modest table into one partition and train on one
-    core, while every extra concurrent task holds its own split histograms.
+    closer to an unpruned forest than MLlib's defaults. MLlib draws each
+    tree's sample partition by partition, so the rows are dealt by ``repo_id``
+    to ``partitions`` (by default ``spark.sql.shuffle.partitions``) and sorted
+    there: equal rows then give an equal forest, in whatever order they come.
     """
-    rows = train.count()
-    if rows == 0:
+    if train.isEmpty():
         return None
-    spark = train.sparkSession
-    wanted = min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
-    if wanted > 1:
-        train = train.repartition(wanted)
+    count = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = train.repartition(count, "repo_id").sortWithinPartitions("repo_id", *FEATURES, label)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees, seed=seed,

@@ -4,10 +4,11 @@ collected). These are the entry points a scheduler or notebook calls."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from forgemetrics import schemas
 from forgemetrics.operators import (
     discovery,
@@ -22,7 +23,7 @@ from forgemetrics.operators import (
 )
 from forgemetrics.plans import collect, daily, refresh, training
 from forgemetrics.session import checkpoint_root
-from forgemetrics.sources.snapshots import remove_scratch
+from forgemetrics.sources.snapshots import materialize, remove_scratch
 from forgemetrics.sources.tables import load_tables, read_pages, scan_table
 from forgemetrics.streaming import collect_stream as ingest
 from forgemetrics.streaming import commit_counts
@@ -187,6 +188,7 @@ def scan_base_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # Collection: landed pages, parsing, quality and merges -----------------------
 
+#: The time that jobs take for "now" unless they are given another.
 SNAPSHOT_AS_OF = "2027-01-01 00:00:00"
 
 
@@ -268,37 +270,37 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored repositories merged with every parsed repository object."""
     (repos,) = _t(spark, folder, "repositories")
-    return merge.upsert_repositories(repos, _parsed(spark, folder, "repositories"))
+    return merge.upsert_repositories(repos, materialize(_parsed(spark, folder, "repositories")))
 
 
 def upsert_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Stored contributors merged with every parsed contributor item."""
     (current,) = _t(spark, folder, "contributors")
-    return merge.upsert_contributors(current, _parsed(spark, folder, "contributors"))
+    return merge.upsert_contributors(current, materialize(_parsed(spark, folder, "contributors")))
 
 
 def append_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Stored commits plus every newly seen sha."""
     (current,) = _t(spark, folder, "commits")
-    return merge.append_commits(current, _parsed(spark, folder, "commits"))
+    return merge.append_commits(current, materialize(_parsed(spark, folder, "commits")))
 
 
 def upsert_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pull requests merged with every parsed pull-request item."""
     (current,) = _t(spark, folder, "pull_requests")
-    return merge.upsert_pull_requests(current, _parsed(spark, folder, "pull_requests"))
+    return merge.upsert_pull_requests(current, materialize(_parsed(spark, folder, "pull_requests")))
 
 
 def upsert_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Stored issues merged with every parsed issue item."""
     (current,) = _t(spark, folder, "issues")
-    return merge.upsert_issues(current, _parsed(spark, folder, "issues"))
+    return merge.upsert_issues(current, materialize(_parsed(spark, folder, "issues")))
 
 
 def commit_ownership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Commits claimed by more than one repository."""
     (current,) = _t(spark, folder, "commits")
-    return merge.commit_ownership_conflicts(current, _parsed(spark, folder, "commits"))
+    return merge.commit_ownership_conflicts(current, materialize(_parsed(spark, folder, "commits")))
 
 
 # Discovery -------------------------------------------------------------------
@@ -309,28 +311,28 @@ def search_top_repos(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.search_top_repos(catalog)
 
 
-def skip_recent(spark: SparkSession, folder: str) -> DataFrame:
+def skip_recent(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Catalog rows not collected in the six hours before the snapshot."""
     catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
-    return discovery.skip_recent(catalog, repos, SNAPSHOT_AS_OF)
+    return discovery.skip_recent(catalog, repos, as_of)
 
 
-def discover_repos(spark: SparkSession, folder: str) -> DataFrame:
+def discover_repos(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """The ten repositories the next collection run fetches."""
     catalog, repos = _t(spark, folder, "repo_catalog", "repositories")
-    return discovery.discover_repos(catalog, repos, SNAPSHOT_AS_OF)
+    return discovery.discover_repos(catalog, repos, as_of)
 
 
-def stale_repositories(spark: SparkSession, folder: str) -> DataFrame:
+def stale_repositories(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Repositories due for re-collection at the snapshot time."""
     (repos,) = _t(spark, folder, "repositories")
-    return discovery.stale_repositories(repos, SNAPSHOT_AS_OF)
+    return discovery.stale_repositories(repos, as_of)
 
 
-def stale_hot_repositories(spark: SparkSession, folder: str) -> DataFrame:
+def stale_hot_repositories(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Repositories above 5000 stars not written in the day before the snapshot."""
     (repos,) = _t(spark, folder, "repositories")
-    return discovery.stale_repositories(repos, SNAPSHOT_AS_OF, hours=24, min_stars=5000)
+    return discovery.stale_repositories(repos, as_of, hours=24, min_stars=5000)
 
 
 # Replays that publish snapshots ---------------------------------------------
@@ -405,17 +407,32 @@ def _registry(spark, folder):
 
 
 def _train(spark, folder):
-    """Train on the folder's tables, saving into its registry; returns (summary, model, runs)."""
+    """Train on the folder's tables; returns (summary, run log, model path).
+
+    Model and record go into the registry of these tables, whose log keeps all runs.
+    """
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     registry = _registry(spark, folder)
-    runs = f"{_work_folder(spark, 'star_model_runs')}/runs"
+    path = training.new_model_path(spark, registry)
     summary, model = training.train_star_model(
-        spark, repos, contributors, commits, training.new_model_path(spark, registry), runs)
-    return summary, model, runs
+        spark, repos, contributors, commits, path, f"{registry}/runs")
+    if model is None:
+        return summary, spark.createDataFrame([], training.RUNS_SCHEMA), path
+    return summary, spark.read.schema(training.RUNS_SCHEMA).parquet(f"{registry}/runs"), path
+
+
+def model_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded training run on these tables; ``model_path`` names its saved model."""
+    path = f"{_registry(spark, folder)}/runs"
+    if training.latest_model_path(spark, _registry(spark, folder)) is None:
+        return spark.createDataFrame([], training.RUNS_SCHEMA)
+    return spark.read.schema(training.RUNS_SCHEMA).parquet(path)
 
 
-def _saved_model(spark, folder):
-    """The newest complete model trained on these tables, training one if none exists."""
+def _saved_model(spark, folder, model_path):
+    """The chosen model, or the newest complete one of these tables, training one if none exists."""
+    if model_path is not None:
+        return training.load_model(model_path)
     path = training.latest_model_path(spark, _registry(spark, folder))
     if path is None:
         _train(spark, folder)
@@ -430,27 +447,25 @@ def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs table after one training run on an empty table."""
-    _, model, runs = _train(spark, folder)
-    if model is None:
-        return spark.createDataFrame([], training.RUNS_SCHEMA)
-    return spark.read.schema(training.RUNS_SCHEMA).parquet(runs)
+    """Train and log a run; returns its record, the only one of a new log (see ``model_runs``)."""
+    _, runs, path = _train(spark, folder)
+    return runs.where(F.col("model_path") == path)
 
 
-def predict_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected stars next month of every repository, from the saved model."""
+def predict_growth(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Expected stars next month of every repository, from the newest saved model or a chosen one."""
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
-    model = _saved_model(spark, folder)
+    model = _saved_model(spark, folder, model_path)
     if model is None:
         return spark.createDataFrame([], "repo_id bigint, current_stars int, "
                                          "expected_stars_next_month double, gain double")
     return ml.predict_growth(model, repos, contributors, commits)
 
 
-def top_growth(spark: SparkSession, folder: str) -> DataFrame:
+def top_growth(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The ten of the fifty most-starred repositories the saved model expects to gain most."""
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
-    saved = _saved_model(spark, folder)
+    saved = _saved_model(spark, folder, model_path)
     if saved is None:
         return spark.createDataFrame([], "position int, repo_id bigint, name string, "
                                          "current_stars int, predicted_stars double")
@@ -506,10 +521,10 @@ def collect_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Scheduled jobs -------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Refresh all seven marts; returns the health mart as written."""
     tables = load_tables(spark, folder, BASE_TABLE_NAMES)
-    out = refresh.refresh_marts(spark, tables, _work_folder(spark, "marts"), SNAPSHOT_AS_OF)
+    out = refresh.refresh_marts(spark, tables, _work_folder(spark, "marts"), as_of)
     return out["repo_health_scores"]
 
 
@@ -520,13 +535,13 @@ def repo_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return serving.repo_scorecard(repos, commits, prs, issues, contributors)
 
 
-def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def daily_cycle(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Collect, refresh the marts, retrain and rebuild the growth ranking."""
     stored = load_tables(spark, folder, BASE_TABLE_NAMES)
     pages = read_pages(spark, f"{folder}/api_pages.parquet")
     work = _work_folder(spark, "daily_cycle")
     return daily.daily_cycle(spark, pages, stored, f"{work}/store", f"{work}/marts",
-                             f"{work}/model", SNAPSHOT_AS_OF)
+                             f"{work}/model", as_of)
 
 
 # Further insights -------------------------------------------------------------

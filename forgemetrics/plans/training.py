@@ -45,16 +45,18 @@ def _fs(spark: SparkSession, path: str):
 def registry_for(spark: SparkSession, root: str, inputs: list[str]) -> str:
     """A model registry folder for one set of input tables.
 
-    The key hashes each input's path, size and modification time, so models
+    The key hashes path, size and modification time of each input's files, so models
     trained on other data (or an older version of these files) never match.
     """
     import hashlib
     parts = []
     for path in inputs:
         fs, p = _fs(spark, path)
-        status = fs.getFileStatus(p)
-        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    key = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    key = hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
     return f"{root.rstrip('/')}/{key}"
 
 

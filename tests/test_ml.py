@@ -80,3 +80,27 @@ def test_split_is_independent_of_partitioning(spark, tables):
     assert a.exceptAll(b).count() == 0
     share = a.where("held_out").count() / a.count()
     assert 0.1 < share < 0.3
+
+
+def test_order_of_rows_does_not_change_the_forest(spark, tables):
+    rows = ml.training_set(*tables)
+    scores = []
+    for given in (rows.repartition(5, "stars"), rows.orderBy("forks").coalesce(1)):
+        model = ml.train_growth_model(given, num_trees=5)
+        scores.append(ml.score(model, rows).select("repo_id", "prediction"))
+    assert scores[0].exceptAll(scores[1]).count() == 0
+
+
+def test_every_run_is_logged_and_an_older_model_can_be_chosen(spark, folders, scratch):
+    import shutil
+    from forgemetrics.plans import from_tables
+    folder = f"{scratch}/tables"
+    shutil.copytree(folders["sf0.001"], folder)
+    for _ in range(2):
+        assert from_tables.record_run(spark, folder).count() == 1
+    paths = sorted(r.model_path for r in from_tables.model_runs(spark, folder).collect())
+    assert len(set(paths)) == 2
+    chosen = from_tables.predict_growth(spark, folder, model_path=paths[0])
+    repos, contributors, commits = from_tables._t(spark, folder, "repositories", "contributors", "commits")
+    expected = ml.predict_growth(training.load_model(paths[0]), repos, contributors, commits)
+    assert chosen.count() > 0 and chosen.exceptAll(expected).count() == 0
