@@ -2,7 +2,6 @@
 
 from forgemetrics.functions.exprs import (
     api_time_is_bad,
-    day_text,
     held_out,
     hundredths,
     int_div,
@@ -13,7 +12,6 @@ from forgemetrics.functions.exprs import (
 
 __all__ = [
     "api_time_is_bad",
-    "day_text",
     "held_out",
     "hundredths",
     "int_div",

@@ -58,11 +58,6 @@ def hundredths(h) -> Column:
     return _col(h).cast("double") / F.lit(100.0)
 
 
-def day_text(ts) -> Column:
-    """The calendar day of a timestamp as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(ts).cast("date"), "yyyy-MM-dd")
-
-
 def held_out(key, seed: int = 42, percent: int = 20) -> Column:
     """Reproducible hold-out flag from a hash of the key.
 

@@ -121,8 +121,10 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
 def train_and_score(repos: DataFrame, contributors: DataFrame, commits: DataFrame,
                     num_trees: int = 100, seed: int = 42) -> DataFrame:
     """Fit on the training rows and score every training-set row."""
-    data = materialize(ml.split_train_test(ml.training_set(repos, contributors, commits)))
-    model = ml.train_growth_model(data.where(~F.col("held_out")), num_trees=num_trees, seed=seed)
+    data, scratch = ml.split_train_test(ml.training_set(repos, contributors, commits)), []
+    train = materialize(data.where(~F.col("held_out")), scratch=scratch)
+    model = ml.train_growth_model(train, num_trees=num_trees, seed=seed)
+    remove_scratch(train.sparkSession, scratch)
     if model is None:
         return data.select("repo_id", "held_out", "label",
                            F.lit(None).cast("double").alias("prediction")).limit(0)

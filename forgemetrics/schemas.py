@@ -84,15 +84,6 @@ BASE_TABLES = {
 
 TABLES = dict(BASE_TABLES, repo_catalog=REPO_CATALOG, api_pages=API_PAGES)
 
-# Merge keys of the base tables.
-KEYS = {
-    "repositories": ["id"],
-    "contributors": ["repo_id", "username"],
-    "commits": ["sha"],
-    "pull_requests": ["id"],
-    "issues": ["id"],
-}
-
 # Item schemas of the landed payloads. Only the fields the collector reads are
 # declared, so from_json skips everything else. Times stay text here: they are
 # validated and parsed by ``functions.exprs.parse_api_time``.

@@ -34,4 +34,4 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return value or None
+    return value or spark.sparkContext.getCheckpointDir()

@@ -9,7 +9,6 @@ from forgemetrics.sources.snapshots import (
     read_table,
     remove_scratch,
     replace_table,
-    write_table,
 )
 from forgemetrics.sources.tables import (
     load_tables,
@@ -33,5 +32,4 @@ __all__ = [
     "scan_jdbc",
     "scan_table",
     "write_jdbc",
-    "write_table",
 ]

@@ -104,11 +104,6 @@ def replace_table(df: DataFrame, location: str) -> str:
     return publish_snapshot(df.sparkSession, location, {"data": df})
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace the table ``name`` under ``root`` (see ``replace_table``)."""
-    return replace_table(df, f"{root.rstrip('/')}/{name}")
-
-
 def committed_folders(spark: SparkSession, location: str, table: str) -> list[str]:
     """The ``table`` folder of every complete version, oldest first."""
     return [f"{location}/{_VERSIONS}/{name}/{table}"
@@ -120,11 +115,6 @@ def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame | N
     return read_snapshot_table(spark, location, "data", schema)
 
 
-def table_exists(spark: SparkSession, location: str | None) -> bool:
-    """True when ``location`` holds a committed table version."""
-    return location is not None and latest_snapshot(spark, location) is not None
-
-
 def materialize(df: DataFrame, partition_by: str | None = None,
                 scratch: list | None = None) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.

@@ -104,3 +104,12 @@ def test_every_run_is_logged_and_an_older_model_can_be_chosen(spark, folders, sc
     repos, contributors, commits = from_tables._t(spark, folder, "repositories", "contributors", "commits")
     expected = ml.predict_growth(training.load_model(paths[0]), repos, contributors, commits)
     assert chosen.count() > 0 and chosen.exceptAll(expected).count() == 0
+
+
+def test_every_training_row_is_scored(spark, folders):
+    from forgemetrics.plans import from_tables
+    scored = from_tables.train_growth_model(spark, folders["sf0.001"])
+    expected = from_tables.split_train_test(spark, folders["sf0.001"])
+    assert expected.count() > 0
+    assert sorted(scored.select("repo_id", "held_out").collect()) == sorted(expected.collect())
+    assert scored.where("prediction is null").count() == 0
