@@ -96,6 +96,19 @@ def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {n: spark.createDataFrame([], s) for n, s in schemas.BASE_TABLES.items()}
 
 
+def accepted_rows(pages: DataFrame, stored_repos: DataFrame, scratch: list | None = None):
+    """The parsed rows of all accepted fetches, by base table, and the rejected fetches with reasons."""
+    # Items are flattened once, stored by endpoint, and parsed once per
+    # endpoint; every check and merge then reads typed columns.
+    flat = _materialize(payloads.flatten_pages(pages), scratch, partition_by="endpoint")
+    parsed = snapshots.materialize_all(payloads.parse_all(flat), scratch)
+    failures = _materialize(quality.fetch_failures(flat, parsed), scratch)
+    by_name = resolve_name_claims(parsed["repositories"], stored_repos, failures, scratch)
+    rejected = failures.unionByName(by_name).distinct()
+    accepted, _ = quality.split_by_quarantine(parsed, rejected)
+    return accepted, rejected
+
+
 def collect_runs(pages: DataFrame, stored: dict[str, DataFrame], scratch: list | None = None):
     """Apply every landed run to the stored tables.
 
@@ -104,15 +117,7 @@ def collect_runs(pages: DataFrame, stored: dict[str, DataFrame], scratch: list |
     are written under the checkpoint folder and listed in ``scratch``; remove
     them (``snapshots.remove_scratch``) after the tables have been published.
     """
-    # Items are flattened once, stored by endpoint, and parsed once per
-    # endpoint; every check and merge then reads typed columns.
-    flat = _materialize(payloads.flatten_pages(pages), scratch, partition_by="endpoint")
-    parsed = snapshots.materialize_all(payloads.parse_all(flat), scratch)
-    failures = _materialize(quality.fetch_failures(flat, parsed), scratch)
-    by_name = resolve_name_claims(parsed["repositories"], stored["repositories"], failures,
-                                  scratch)
-    rejected = failures.unionByName(by_name).distinct()
-    accepted, _ = quality.split_by_quarantine(parsed, rejected)
+    accepted, rejected = accepted_rows(pages, stored["repositories"], scratch)
     order = merge.RUN_ORDER
     tables = {
         "repositories": merge.upsert_repositories(stored["repositories"],

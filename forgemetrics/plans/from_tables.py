@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from forgemetrics import schemas
 from forgemetrics.operators import (
     discovery,
+    history,
     insights,
     marts,
     merge,
     ml,
     payloads,
+    people,
     quality,
     serving,
     trends,
 )
 from forgemetrics.plans import collect, daily, refresh, training
 from forgemetrics.session import checkpoint_root
-from forgemetrics.sources.snapshots import materialize, remove_scratch
+from forgemetrics.sources.snapshots import materialize, read_table, remove_scratch, replace_table
 from forgemetrics.sources.tables import load_tables, read_pages, scan_table
 from forgemetrics.streaming import collect_stream as ingest
 from forgemetrics.streaming import commit_counts
@@ -544,6 +546,42 @@ def daily_cycle(spark: SparkSession, folder: str, as_of: str = SNAPSHOT_AS_OF) -
                              f"{work}/model", as_of)
 
 
+# History and people -----------------------------------------------------------
+
+def star_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars and star gain of every repository per month."""
+    return history.star_growth(*_t(spark, folder, "star_history"))
+
+
+def technology_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Use, growth and activity of every language per month."""
+    return history.technology_trends(*_t(spark, folder, "star_history", "repositories", "commits"))
+
+
+def productivity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every developer account."""
+    return people.productivity_scores(*_t(spark, folder, "contributors", "pull_requests", "issues",
+                                          "pull_request_people", "issue_people"))
+
+
+def append_star_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the counts that landed runs saw to the star history, published as a new table."""
+    stored, repos = _t(spark, folder, "star_history", "repositories")
+    scratch = []
+    accepted, _ = collect.accepted_rows(read_pages(spark, f"{folder}/api_pages.parquet"), repos, scratch)
+    location = _work_folder(spark, "star_history")
+    replace_table(history.extended_history(stored, accepted["repositories"]), location)
+    remove_scratch(spark, scratch)
+    return read_table(spark, location, schemas.STAR_HISTORY)
+
+
+def collection_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What collecting the landed runs changes in every repository."""
+    stored = load_tables(spark, folder, BASE_TABLE_NAMES)
+    tables, _ = collect.collect_runs(read_pages(spark, f"{folder}/api_pages.parquet"), stored)
+    return history.collection_changes(stored, tables)
+
+
 # Further insights -------------------------------------------------------------
 
 def language_merge_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,25 @@ API_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+STAR_HISTORY = T.StructType([
+    T.StructField("repo_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("observed_at", _NTZ),
+    T.StructField("stars", T.IntegerType()),
+    T.StructField("forks", T.IntegerType()),
+])
+
+PULL_REQUEST_PEOPLE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("author", T.StringType()),
+])
+
+ISSUE_PEOPLE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("author", T.StringType()),
+    T.StructField("closed_by", T.StringType()),
+])
+
 BASE_TABLES = {
     "repositories": REPOSITORIES,
     "contributors": CONTRIBUTORS,
@@ -82,7 +101,8 @@ BASE_TABLES = {
     "issues": ISSUES,
 }
 
-TABLES = dict(BASE_TABLES, repo_catalog=REPO_CATALOG, api_pages=API_PAGES)
+TABLES = dict(BASE_TABLES, repo_catalog=REPO_CATALOG, api_pages=API_PAGES, star_history=STAR_HISTORY,
+              pull_request_people=PULL_REQUEST_PEOPLE, issue_people=ISSUE_PEOPLE)
 
 # Item schemas of the landed payloads. Only the fields the collector reads are
 # declared, so from_json skips everything else. Times stay text here: they are

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["repositories", "contributors", "commits", "pull_requests", "issues",
-          "repo_catalog", "api_pages"]
+          "repo_catalog", "api_pages", "star_history", "pull_request_people", "issue_people"]
 
 
 def duck(folder: str):

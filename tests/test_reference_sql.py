@@ -5,11 +5,13 @@ import pytest
 
 from forgemetrics.operators import (
     discovery,
+    history,
     insights,
     marts,
     merge,
     ml,
     payloads,
+    people,
     quality,
     serving,
     trends,
@@ -83,6 +85,9 @@ CASES = [
     ("rebuild_from_pages", J.rebuild_from_pages, collect.REBUILD_FROM_PAGES_SQL),
     ("stale_hot_repositories", J.stale_hot_repositories,
      discovery.STALE_HOT_REPOSITORIES_SQL),
+    ("star_growth", J.star_growth, history.STAR_GROWTH_SQL),
+    ("technology_trends", J.technology_trends, history.TECHNOLOGY_TRENDS_SQL),
+    ("productivity_scores", J.productivity_scores, people.PRODUCTIVITY_SCORES_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
