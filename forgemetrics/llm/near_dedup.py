@@ -108,7 +108,8 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     placed = prints.mapInArrow(run, "anchor long, fingerprint long, home boolean")
     home = placed.where("home").select("anchor", F.col("fingerprint").alias("a"))
     copies = placed.select("anchor", F.col("fingerprint").alias("b"))
-    return home.join(copies, "anchor").where(
+    # Spark's size estimate doesn't know how many copies there are, so it must not choose to broadcast them.
+    return home.join(copies.hint("merge"), "anchor").where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
