@@ -30,7 +30,7 @@ ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres|mysql|redis|mongodb):/
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
 COMPLEMENTS = {"identifier": {"assign", "hex", "secret"}, "secret": {"access", "identifier", "endpoint"},
                "endpoint": {"assign", "access", "hex", "secret"}}
-#: Characters on either side of a candidate in which its complement must begin.
+#: Characters on either side of a candidate within which some of its complement must stand.
 SCOPE = 200
 #: How often each kind's own letters must be there for its pattern to be tried.
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -62,7 +62,8 @@ def weak(text: str) -> list[Span]:
 def linked(parts: list[Span], candidates: list[Span], scope: int = SCOPE) -> list[Span]:
     """The candidates that have a complementary part within ``scope`` characters.
 
-    A candidate that overlaps a part is that part and not a second one.
+    A candidate that overlaps a part isn't returned, as the part is already
+    known, but the others may have it for their complement.
     """
     parts = sorted(parts, key=lambda x: x[1])
     ends: list[int] = []
@@ -71,16 +72,19 @@ def linked(parts: list[Span], candidates: list[Span], scope: int = SCOPE) -> lis
     starts = [x[1] for x in parts]
     apart = [c for c in candidates
              if not (at := bisect_left(starts, c[2])) or ends[at - 1] <= c[1]]
-    places: dict[str, list[int]] = {}
-    for kind, start, _ in sorted(parts + apart, key=lambda x: x[1]):
-        places.setdefault(kind, []).append(start)
+    # Spans of one kind don't overlap, so their ends are in order too.
+    places: dict[str, tuple[list[int], list[int]]] = {}
+    for kind, start, end in sorted(parts + candidates, key=lambda x: x[1]):
+        own = places.setdefault(kind, ([], []))
+        own[0].append(start)
+        own[1].append(end)
 
     def near(candidate: Span) -> bool:
         kind, start, end = candidate
         for other in COMPLEMENTS[kind]:
-            own = places.get(other, [])
-            at = bisect_left(own, start - scope)
-            if at < len(own) and own[at] <= end + scope:
+            first, last = places.get(other, ([], []))
+            at = bisect_left(last, start - scope)
+            if at < len(last) and first[at] <= end + scope:
                 return True
         return False
 

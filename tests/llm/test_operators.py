@@ -21,6 +21,18 @@ def test_weak_candidates_count_only_in_company():
     assert secret_scan.redact(None) is None
 
 
+def test_key_beside_a_part_that_holds_a_strong_secret():
+    """The credentials are made up."""
+    key, digits = "Zk3" + "aB9xQ" * 7, "0123456789abcdef" * 2
+    kinds = lambda text: [kind for kind, _, _ in secret_scan.secrets(text)[1]]
+    assert kinds(f"client_id={digits} {key}") == ["hex", "secret"]
+    assert kinds(f"https://host.example/?token=opensesame {key}") == ["assign", "secret"]
+    assert kinds(f"https://host.example/{digits} {key}") == ["hex", "secret"]
+    assert kinds(f"https://host.example/{'path-' * 60} {key}") == ["endpoint", "secret"]
+    assert kinds(f"https://host.example/{digits} {'.' * 250} {key}") == ["hex"]
+    assert key not in secret_scan.redact(f"client_id={digits} {key}")
+
+
 def test_license_notice_in_other_words(spark):
     """Every text that holds enough of a template's distinct words within a block is found."""
     notice = "Permission is hereby granted, free of charge, to every person obtaining a copy of this software and documentation files"
