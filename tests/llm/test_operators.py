@@ -43,6 +43,25 @@ def test_license_notice_in_other_words(spark):
     assert found[0].score >= 0.8 and found[2].score == 0 and found[0].base_labels == ""
 
 
+def test_license_notices_that_differ_in_the_name_only(spark):
+    cc = "licensed under a Creative Commons Attribution"
+    texts = {
+        "released under the MIT license": "mit",
+        "released under the GNU General Public License": "gpl",
+        "released under the GNU Lesser General Public License": "lgpl",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License v3.0": "gpl,gpl-3",
+        "released under the ISC license": "",
+        f"{cc} 4.0 International License": "cc-by",
+        f"{cc}-NonCommercial 4.0 International License": "cc-by-nc",
+        f"{cc}-Non-Commercial 4.0 International License": "cc-by-nc",
+        f"{cc}-ShareAlike 4.0 International License": "cc-by-sa",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+    }
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert dict(zip(texts, (r.labels for r in found.orderBy("doc_id").collect()))) == texts
+
+
 def test_similar_equals_comparing_all_pairs(spark):
     rng = np.random.default_rng(5)
     blocks = [(k, [f"t{x}" for x in rng.choice(14, rng.integers(1, 12), replace=False)]) for k in range(300)]
