@@ -54,7 +54,8 @@ TEMPLATES = [
             "provided that the following conditions are met", []),
     ("proprietary", "all rights reserved no part of this publication may be reproduced", []),
 ]
-#: Words of a block; each begins half a block after the one before, so that no notice is cut in all of them.
+#: Least words of a block. One has twice the words of the longest template or more, and each begins
+#: half a block after the one before, so that no notice is cut in all of them.
 BLOCK = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -92,13 +93,14 @@ def _places(line: Column, phrase: str) -> Column:
 
 
 def template_table(spark: SparkSession, templates: list[tuple], threshold: float) -> DataFrame:
-    """Templates with their distinct tokens, how many of them a block must hold, and the names it must hold.
+    """Templates with their number of words, distinct tokens, how many of them a block must hold, and the names it must hold.
 
     A template is a label, a text and, if it has any, a list of names.
     """
     rows = spark.createDataFrame([(*t, [])[:3] for t in templates], "label string, template string, names array<string>")
-    tokens = F.array_distinct(_words(normalized(F.col("template"))))
-    return rows.select("label", F.monotonically_increasing_id().alias("template"), tokens.alias("tokens"),
+    words = _words(normalized(F.col("template")))
+    tokens = F.array_distinct(words)
+    return rows.select("label", F.monotonically_increasing_id().alias("template"), tokens.alias("tokens"), F.size(words).alias("length"),
                        F.transform("names", normalized).alias("names")).withColumn(
         "needed", F.ceil(F.size("tokens") * F.lit(threshold) - 1e-9).cast("int"))
 
@@ -119,6 +121,8 @@ def scan(docs: DataFrame, threshold: float = 0.8, templates: list[tuple] | None
     vocabulary, names = (sorted({x for r in local for x in r[column]}) for column in ("tokens", "names"))
     line = F.col("line")
 
+    step = max([BLOCK // 2, *(r["length"] for r in local)])
+
     # One pass over the texts keeps counts, and the blocks that hold enough words of some template.
     own = F.array_intersect(F.split(line, " "), F.lit(vocabulary).cast("array<string>"))
     named = lambda text, names: F.filter(names, lambda name: F.contains(text, name))
@@ -130,11 +134,11 @@ def scan(docs: DataFrame, threshold: float = 0.8, templates: list[tuple] | None
     words = _words(line)
 
     def block(k: Column) -> Column:
-        part = F.slice(F.col("words"), k * (BLOCK // 2) + 1, BLOCK)
+        part = F.slice(F.col("words"), k * step + 1, 2 * step)
         return F.concat(F.array_intersect(part, F.col("own")),
                         named(F.concat(F.lit(" "), F.array_join(part, " "), F.lit(" ")), F.col("named")))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((_count_words(line) - 1) / (BLOCK // 2)).cast("int")), block)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((_count_words(line) - 1) / step).cast("int")), block)
     least = min((r["needed"] for r in local), default=0)
     places = F.array(*(
         F.struct(F.lit(label).alias("label"), _places(line, phrase).alias("at")) for phrase, label in PHRASES.items()))

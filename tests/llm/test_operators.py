@@ -62,6 +62,13 @@ def test_license_notices_that_differ_in_the_name_only(spark):
     assert dict(zip(texts, (r.labels for r in found.orderBy("doc_id").collect()))) == texts
 
 
+def test_license_text_longer_than_a_usual_block(spark):
+    text = " ".join(f"term{k}" for k in range(150))
+    docs = spark.createDataFrame([(k, "filler " * 50 * k + text + " filler" * 90) for k in range(5)], "doc_id long, text string")
+    found = license_scan.scan(docs, templates=[("own", text)]).collect()
+    assert [(r.labels, r.score) for r in found] == [("own", 1.0)] * 5
+
+
 def test_similar_equals_comparing_all_pairs(spark):
     rng = np.random.default_rng(5)
     blocks = [(k, [f"t{x}" for x in rng.choice(14, rng.integers(1, 12), replace=False)]) for k in range(300)]
