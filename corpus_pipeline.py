@@ -21,14 +21,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that of the smallest id.
+    """One document of each group of near-duplicates: that of the smallest id, and of rows that share it any one.
 
-    Of rows that share an id one stays, and of rows without an id all.
+    Rows are told apart by a number of their own, so rows with equal ids or
+    none are compared like all others. One without an id stays only if its whole group has none.
     """
-    groups = near_dedup.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
-    return kept.dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,3 +30,14 @@ def test_each_stage_decides_on_what_is_left(spark, tmp_path):
     assert [set(k) for k in kept] == [odd | {201, 203, 205, 207}, odd | {205, 207}, odd | {207}, odd | {207}]
     assert "opensesame" not in kept[-1][207].text and kept[-1][207].n_chars == len(kept[-1][207].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == odd | {207}
+
+
+def test_near_duplicates_are_told_apart_by_row(spark, tmp_path):
+    """Rows of one id with different texts all stay, and of equal texts one, whatever their ids."""
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(60)) for _ in range(4))
+    rows = [(7, a), (7, b), (7, b), (None, c), (None, c), (None, d), (3, d), (9, a)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, a), (7, b), (None, c), (3, d)], key=str)
