@@ -83,7 +83,8 @@ def train(docs: DataFrame, labels: DataFrame, parts: int = 3, part: int = 1, sam
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their id.
 
     Documents whose crc32(doc_id) modulo ``parts`` is ``part`` are never
-    learned from. Null labels and ids are left out; of several labels for one id the larger counts.
+    learned from. Null labels and ids are left out; of several labels for one id
+    the larger counts, and of several texts the one of the smallest hash.
     """
     chosen = labels.where(~held_out("doc_id", parts, part) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -95,7 +96,9 @@ def train(docs: DataFrame, labels: DataFrame, parts: int = 3, part: int = 1, sam
                                              ["doc_id", "features", "quality"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("quality").cast("int")).mapInArrow(
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"), F.first("quality").cast("int").alias("quality"))
+    rows = labelled.mapInArrow(
         run, "doc_id long, features binary, quality int").toPandas()
     rows = rows.sort_values(["doc_id", "features"])
     return fit([np.frombuffer(x, np.int32) for x in rows["features"]], (rows["quality"] > 0).to_numpy())

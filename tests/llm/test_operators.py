@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from forgemetrics.llm import decontaminate, fixity, license_scan, near_dedup, secret_scan
+from forgemetrics.llm import decontaminate, fixity, license_scan, near_dedup, quality, secret_scan
 from forgemetrics.llm.components import connected_components
 from forgemetrics.llm.lattice import Lattice
 
@@ -137,3 +137,12 @@ def test_audit_finds_exactly_the_damaged_records(spark):
         (2, 70_000 * 17, False, False), (2, 70_000 * 399, False, True), (1, 70_000 * 9, True, False), (4, 0, True, False)}
     assert fixity.audit(make(rows), make(rows)).count() == 0
     assert fixity.audit(make([]), make([])).count() == 0
+
+
+def test_training_takes_one_text_of_each_id(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: taken.extend(labels.tolist()))
+    docs = spark.createDataFrame([(k % 4 and k, f"text {k}") for k in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id long, quality int")
+    quality.train(docs, labels, parts=1, part=1)
+    assert taken == [True, False, True]
