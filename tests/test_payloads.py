@@ -71,6 +71,29 @@ def test_failures_in_one_pass_match_the_parsers(spark):
                                      (5, 1, "missing_key")}
 
 
+def test_time_with_a_line_feed_behind_it_fails_its_fetch(spark):
+    """The malformed times are made up for the test."""
+    from forgemetrics import schemas as S
+    from forgemetrics.operators import quality
+    from forgemetrics.plans import collect
+    time = "2027-01-01T00:00:00Z\\n"
+    df = pages(spark, [
+        (1, "repository", 1, f'{{"id": 1, "full_name": "o/a", "created_at": "{time}"}}'),
+        (2, "commits", 1, f'[{{"sha": "s", "commit": {{"author": {{"date": "{time}"}}}}}}]'),
+        (3, "pulls", 1, f'[{{"id": 5, "merged_at": "{time}"}}]'),
+        (4, "issues", 1, f'[{{"id": 6, "closed_at": "{time}"}}]'),
+    ])
+    parsed = payloads.parse_all(payloads.flatten_pages(df))
+    times = {"repositories": "created_at", "commits": "commit_date", "pull_requests": "merged_at", "issues": "closed_at"}
+    for table, column in times.items():
+        assert [(r[column], r.ok) for r in parsed[table].collect()] == [(None, False)]
+    bad = {(run, 1, "bad_time") for run in range(1, 5)}
+    assert {tuple(r) for r in quality.quarantine_failed(df, spark.createDataFrame([], S.REPOSITORIES)).collect()} == bad
+    tables, rejected = collect.collect_runs(df, collect.empty_tables(spark))
+    assert {tuple(r) for r in rejected.collect()} == bad
+    assert all(t.isEmpty() for t in tables.values())
+
+
 def test_text_behind_a_page_makes_it_invalid(spark):
     """The broken bodies are made up for the test."""
     good = {"contributors": ['[{"login": "x"}]', ' [1, null] ', "[]\n"], "repository": ['{"id": 1}', ' {"id": 1}\n']}
