@@ -3,7 +3,9 @@
 Some strings are secrets by their form. Others - a bare identifier, a random-looking string, a
 host address - mean little alone. Such weak candidates are joined by their
 intervals within a scope around each: a candidate is reported only
-when a part that complements it stands there too.
+when a part that complements it stands there too. An address that holds a user
+and a password completes itself. What stands inside an address is part of it
+and no company for it.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|account_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
                         re.ASCII | re.IGNORECASE)
 SECRET = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}={0,2}")
-ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres|mysql|redis|mongodb)://[^\s\"'<>]+", re.ASCII)
+ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|redis|mongodb(?:\+srv)?)://[^\s\"'<>]+", re.ASCII)
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
+LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@")
 COMPLEMENTS = {"identifier": {"assign", "hex", "secret"}, "secret": {"access", "identifier", "endpoint"},
-               "endpoint": {"assign", "access", "hex", "secret"}}
+               "endpoint": {"assign", "access", "secret"}}
 #: Characters on either side of a candidate within which some of its complement must stand.
 SCOPE = 200
 #: How often each kind's own letters must be there for its pattern to be tried.
@@ -39,6 +42,16 @@ _NAMES = ("user", "login", "id")
 Span = tuple[str, int, int]
 
 
+def is_random(key: str) -> bool:
+    """Whether capitals, small letters and digits alternate as in a generated key.
+
+    In a random key three neighbours in five differ in kind; in names, paths and
+    dates, which change kind at the edge of a word, far fewer do.
+    """
+    kinds = ["A" if c.isupper() else "a" if c.islower() else "0" for c in key if c.isalnum()]
+    return 5 * sum(a != b for a, b in zip(kinds, kinds[1:])) >= 2 * (len(kinds) - 1)
+
+
 def strong(text: str) -> list[Span]:
     """Spans that are secrets by their form, leftmost and not overlapping within a kind."""
     low, found = text.lower(), []
@@ -56,14 +69,15 @@ def weak(text: str) -> list[Span]:
         found += [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
     if "://" in text:
         found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    return found + [("secret", *m.span()) for m in SECRET.finditer(text)]
+    return found + [("secret", *m.span()) for m in SECRET.finditer(text) if is_random(m[0])]
 
 
 def linked(parts: list[Span], candidates: list[Span], scope: int = SCOPE) -> list[Span]:
     """The candidates that have a complementary part within ``scope`` characters.
 
     A candidate that overlaps a part isn't returned, as the part is already
-    known, but the others may have it for their complement.
+    known, but the others may have it for their complement. Of two spans of
+    which one holds the other, neither complements the other.
     """
     parts = sorted(parts, key=lambda x: x[1])
     ends: list[int] = []
@@ -84,20 +98,28 @@ def linked(parts: list[Span], candidates: list[Span], scope: int = SCOPE) -> lis
         for other in COMPLEMENTS[kind]:
             first, last = places.get(other, ([], []))
             at = bisect_left(last, start - scope)
-            if at < len(last) and first[at] <= end + scope:
-                return True
+            while at < len(last) and first[at] <= end + scope:
+                if not (start <= first[at] and last[at] <= end or first[at] <= start and end <= last[at]):
+                    return True
+                at += 1
         return False
 
     return [c for c in apart if near(c)]
 
 
+def holds_login(text: str, span: Span) -> bool:
+    """Whether the span is an address with a user and a password in it."""
+    return span[0] == "endpoint" and LOGIN.search(text, span[1], span[2]) is not None
+
+
 def secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Strong spans, and all spans to report; both by start, then kind."""
     if not text:
         return [], []
     base, candidates = strong(text), weak(text)
     order = lambda x: (x[1], KINDS.index(x[0]))
-    return sorted(base, key=order), sorted(base + (linked(base, candidates) if candidates else []), key=order)
+    found = {c for c in candidates if holds_login(text, c)}.union(linked(base, candidates) if candidates else ())
+    return sorted(base, key=order), sorted([*base, *found], key=order)
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -130,9 +152,14 @@ def _redacted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def redact(text: str | None) -> str | None:
-    """The text with a mark like [HEX] in place of each secret; overlapping secrets get the first one's mark."""
+    """The text with a mark like [HEX] in place of each secret; overlapping secrets get the first one's mark.
+
+    An address stays, whatever stands beside it, unless it holds a password.
+    """
     kept, at = [], 0
     for kind, start, end in secrets(text)[1]:
+        if kind == "endpoint" and not holds_login(text, (kind, start, end)):
+            continue
         if start >= at:
             kept += [text[at:start], f"[{kind.upper()}]"]
         at = max(at, end)

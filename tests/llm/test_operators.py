@@ -33,6 +33,33 @@ def test_key_beside_a_part_that_holds_a_strong_secret():
     assert key not in secret_scan.redact(f"client_id={digits} {key}")
 
 
+def test_ordinary_addresses_are_no_secrets():
+    """The credentials and addresses are made up."""
+    kinds = lambda text: [kind for kind, _, _ in secret_scan.secrets(text)[1]]
+    for text in ["Read more at https://example.com/Articles/World/Europe/2024/03/12 today.",
+                 f"See https://wiki.example/Main_Page about commit {'0123456789abcdef' * 2}.",
+                 "https://a.example/getUserAccountByIdentifierAndRegion2024/list"]:
+        assert "endpoint" not in kinds(text) and "https" in secret_scan.redact(text)
+    assert secret_scan.redact("open postgres://maria:opensesame@host.example/db now") == "open [ENDPOINT] now"
+    assert secret_scan.redact("https://a.example/x token=opensesame") == "https://a.example/x [ASSIGN]"
+
+
+def test_linked_equals_testing_all_pairs():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        spans = []
+        for kind in secret_scan.KINDS:
+            edges = sorted(rng.choice(400, 2 * rng.integers(0, 5), replace=False).tolist())
+            spans += [(kind, a, b) for a, b in zip(edges[::2], edges[1::2])]
+        parts = [s for s in spans if s[0] in ("assign", "access", "hex")]
+        candidates = [s for s in spans if s not in parts]
+        within = lambda a, b: a[1] <= b[1] and b[2] <= a[2]
+        expected = [c for c in candidates if all(p[2] <= c[1] or c[2] <= p[1] for p in parts) and any(
+            s[0] in secret_scan.COMPLEMENTS[c[0]] and s[2] >= c[1] - 30 and s[1] <= c[2] + 30
+            and not within(c, s) and not within(s, c) for s in spans)]
+        assert secret_scan.linked(parts, candidates, 30) == expected
+
+
 def test_license_notice_in_other_words(spark):
     """Every text that holds enough of a template's distinct words within a block is found."""
     notice = "Permission is hereby granted, free of charge, to every person obtaining a copy of this software and documentation files"
