@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemetrics.llm import (
-    decontaminate, language_model, license_scan, mtree, near_dedup, packing, quality, secret_scan, substring_dedup)
+    decontaminate, language_model, license_scan, mtree, near_dedup, packing, personal_data, quality, secret_scan,
+    substring_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +78,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     kept = quality.held_out("doc_id", parts=3, part=1).alias("held_out")
     return docs.select("doc_id", kept, quality.quality(weights).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(personal_data.train(docs)).alias("found"))
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed("found.base").cast("binary"), 256).alias("base_sha256"),
+                        listed("found.spans").alias("spans"))

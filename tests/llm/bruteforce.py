@@ -32,6 +32,33 @@ def in_part(doc_id: int, parts: int, part: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % parts == part
 
 
+PERSONAL = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+}
+
+
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def personal_data(docs) -> set:
+    """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256)."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    checks = {"email": lambda m: True, "ip": lambda m: all(int(x) <= 255 for x in m[0].split(".")),
+              "card": lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m)),
+              "phone": lambda m: 10 <= len(digits(m)) <= 15}
+    rows = set()
+    for doc_id, text in docs:
+        found = [[m.span() for m in pattern.finditer(text or "") if checks[kind](m)] for kind, pattern in PERSONAL.items()]
+        spans = sorted((a, k, b) for k, own in enumerate(found) for a, b in own)
+        rows.add((doc_id, *map(len, found), sha(",".join(f"{list(PERSONAL)[k]}:{a}:{b}" for a, k, b in spans))))
+    return rows
+
+
 def licenses(docs) -> set:
     """(doc_id, n_words, n_base, first_word, last_word, base_labels)."""
     rows = set()
