@@ -1,10 +1,15 @@
-"""Scores of developer accounts."""
+"""Developer accounts: whose commits are whose, and what each account has done."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgemetrics.operators import payloads
+
+#: What a landed commit says about its author: an account, an e-mail address, both or neither.
+AUTHOR_ITEM = "sha string, author struct<login: string>, commit struct<author: struct<email: string>>"
+
 
 def productivity_scores(contributors: DataFrame, prs: DataFrame, issues: DataFrame,
                         pr_people: DataFrame, issue_people: DataFrame) -> DataFrame:
@@ -45,3 +50,49 @@ select username, cast(sum(c) as bigint) as commits, cast(sum(p) as bigint) as pu
        cast(5 * sum(c) + 3 * sum(p) + 2 * sum(i) as double) / 10 as score
 from w where username is not null group by username
 """
+
+
+def attribute_commits(items: DataFrame) -> DataFrame:
+    """The account behind each landed commit: sha, login and where the login comes from.
+
+    ``items`` are flattened pages. If all items of a commit name one account,
+    it is that one (source ``account``). If they name none, the commit's
+    e-mail addresses are looked up among all items: if those that hold one of
+    them name a single account between them, it is that one (source ``email``).
+    In any other case both are NULL. Empty text names nothing.
+
+    Whether there is one account or several shows in the least and the
+    greatest, so no group is collected, and an address that many share costs
+    one row for each commit.
+    """
+    o = F.from_json("item", AUTHOR_ITEM)
+    named = items.where((F.col("endpoint") == "commits") & F.col("item").isNotNull()).select(o.alias("o")).select(
+        F.col("o.sha").alias("sha"), F.nullif("o.author.login", F.lit("")).alias("login"),
+        F.nullif("o.commit.author.email", F.lit("")).alias("email")).where(F.col("sha").isNotNull()).distinct()
+
+    def accounts(rows: DataFrame, key: str, least: str = "login", greatest: str = "login") -> DataFrame:
+        return rows.groupBy(key).agg(F.min(least).alias("least"), F.max(greatest).alias("greatest"))
+
+    own = accounts(named, "sha")
+    owners = accounts(named.where("email is not null and login is not null"), "email")
+    unnamed = named.join(own.where("least is null").select("sha"), "sha", "left_semi").select("sha", "email")
+    by_email = accounts(unnamed.join(owners, "email", "left"), "sha", "least", "greatest")
+    single = F.when(F.col("least") == F.col("greatest"), F.col("least"))
+    found = own.where("least is not null").withColumn("source", F.lit("account")).unionByName(
+        by_email.withColumn("source", F.lit("email")))
+    return found.select("sha", single.alias("login"), F.when(single.isNotNull(), F.col("source")).alias("source"))
+
+
+ATTRIBUTE_COMMITS_SQL = f"""
+with named as (
+  select json_extract_string(item, '$.sha') as sha, nullif(json_extract_string(item, '$.author.login'), '') as login,
+         nullif(json_extract_string(item, '$.commit.author.email'), '') as email
+  from ({payloads.FLATTEN_PAGES_SQL}) where endpoint = 'commits' and item is not null),
+own as (select sha, count(distinct login) as n, any_value(login) as login from named where sha is not null group by sha),
+pairs as (select distinct email, login from named where sha is not null and email is not null and login is not null),
+mail as (select n.sha, count(distinct p.login) as n, any_value(p.login) as login
+         from named n join pairs p using (email) group by n.sha)
+select o.sha, case when o.n = 1 then o.login when o.n = 0 and m.n = 1 then m.login end as login,
+       case when o.n = 1 then 'account' when o.n = 0 and m.n = 1 then 'email' end as source
+from own o left join mail m using (sha)
+"""

@@ -564,6 +564,11 @@ def productivity_scores(spark: SparkSession, folder: str) -> DataFrame:
                                           "pull_request_people", "issue_people"))
 
 
+def attribute_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """The account behind each landed commit."""
+    return people.attribute_commits(_flat(spark, folder))
+
+
 def append_star_history(spark: SparkSession, folder: str) -> DataFrame:
     """Add the counts that landed runs saw to the star history, published as a new table."""
     stored, repos = _t(spark, folder, "star_history", "repositories")

@@ -88,6 +88,7 @@ CASES = [
     ("star_growth", J.star_growth, history.STAR_GROWTH_SQL),
     ("technology_trends", J.technology_trends, history.TECHNOLOGY_TRENDS_SQL),
     ("productivity_scores", J.productivity_scores, people.PRODUCTIVITY_SCORES_SQL),
+    ("attribute_commits", J.attribute_commits, people.ATTRIBUTE_COMMITS_SQL),
 ]
 
 JSON_COLUMNS = {"flatten_pages": (6,)}
