@@ -78,8 +78,9 @@ from t
 
 def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
                        label: str = "label", max_depth: int = 10, max_bins: int = 128,
-                       partitions: int | None = None) -> PipelineModel | None:
-    """Fit the random forest on the four features; None when there are no rows.
+                       partitions: int | None = None,
+                       features: list[str] = FEATURES) -> PipelineModel | None:
+    """Fit the random forest on the given features; None when there are no rows.
 
     Trees consider all features at every split and grow to ``max_depth``,
     closer to an unpruned forest than MLlib's defaults. MLlib draws each
@@ -90,18 +91,18 @@ def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
     if train.isEmpty():
         return None
     count = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train = train.repartition(count, "repo_id").sortWithinPartitions("repo_id", *FEATURES, label)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    train = train.repartition(count, "repo_id").sortWithinPartitions("repo_id", *features, label)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,
                                    predictionCol="prediction", numTrees=num_trees, seed=seed,
                                    featureSubsetStrategy="all", maxDepth=max_depth,
                                    maxBins=max_bins)
-    cast = train.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
+    cast = train.select(*[F.col(c).cast("double").alias(c) for c in features],
                         F.col(label).cast("double").alias(label))
     return Pipeline(stages=[assembler, forest]).fit(cast)
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score(model: PipelineModel, features: DataFrame, names: list[str] = FEATURES) -> DataFrame:
     """Add ``prediction`` from the model; NULL features count as 0.
 
     The input columns are returned unchanged, with their stored types.
@@ -109,7 +110,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     originals = [c for c in features.columns]
     kept = features.select(*[F.col(c).alias(f"__in_{c}") for c in originals],
                            *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                             for c in FEATURES])
+                             for c in names])
     out = model.transform(kept)
     return out.select(*[F.col(f"__in_{c}").alias(c) for c in originals], "prediction")
 

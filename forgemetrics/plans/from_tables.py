@@ -415,20 +415,16 @@ def _train(spark, folder):
     """
     repos, contributors, commits = _t(spark, folder, "repositories", "contributors", "commits")
     registry = _registry(spark, folder)
-    path = training.new_model_path(spark, registry)
-    summary, model = training.train_star_model(
-        spark, repos, contributors, commits, path, f"{registry}/runs")
-    if model is None:
-        return summary, spark.createDataFrame([], training.RUNS_SCHEMA), path
-    return summary, spark.read.schema(training.RUNS_SCHEMA).parquet(f"{registry}/runs"), path
+    version = training.next_version(spark, registry)
+    path = training.model_path(registry, version)
+    summary, _ = training.train_star_model(
+        spark, repos, contributors, commits, path, f"{registry}/runs", version=version)
+    return summary, training.run_log(spark, registry), path
 
 
 def model_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded training run on these tables; ``model_path`` names its saved model."""
-    path = f"{_registry(spark, folder)}/runs"
-    if training.latest_model_path(spark, _registry(spark, folder)) is None:
-        return spark.createDataFrame([], training.RUNS_SCHEMA)
-    return spark.read.schema(training.RUNS_SCHEMA).parquet(path)
+    return training.run_log(spark, _registry(spark, folder))
 
 
 def _saved_model(spark, folder, model_path):
@@ -451,7 +447,7 @@ def train_star_model(spark: SparkSession, folder: str) -> DataFrame:
 def record_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train and log a run; returns its record, the only one of a new log (see ``model_runs``)."""
     _, runs, path = _train(spark, folder)
-    return runs.where(F.col("model_path") == path)
+    return runs.where(F.col("model_path") == path).drop("version")
 
 
 def predict_growth(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -474,6 +470,27 @@ def top_growth(spark: SparkSession, folder: str, model_path: str | None = None)
     return ml.top_growth(lambda f: ml.score(saved, f), repos, contributors, commits)
 
 
+def compare_model_versions(spark: SparkSession, folder: str, chosen: int = 1) -> DataFrame:
+    """Train two versions that differ in their seed, and score a chosen one beside the newest."""
+    tables = _t(spark, folder, "repositories", "contributors", "commits")
+    registry = _work_folder(spark, "model_versions")
+    for seed in (42, 43):
+        training.train_version(spark, registry, *tables, seed=seed)
+    return training.compare_versions(spark, registry, *tables, chosen=chosen)
+
+
+def train_next_month_model(spark: SparkSession, folder: str, test_month: str = "2026-12-01") -> DataFrame:
+    """Forecast the stars of the latest whole month from earlier ones, beside the actual stars.
+
+    The forecasts for the month after it are written beside the model.
+    """
+    registry = _work_folder(spark, "next_month_models")
+    held_out, coming = training.train_next_month_model(
+        spark, *_t(spark, folder, "star_history", "contributors", "commits"), registry, test_month)
+    replace_table(coming, f"{registry}/forecasts")
+    return held_out
+
+
 # Streams --------------------------------------------------------------------
 
 def _table_glob(folder: str, name: str) -> str:

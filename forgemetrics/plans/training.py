@@ -1,13 +1,19 @@
-"""Training the star model, recording runs and loading a chosen version."""
+"""Training the star models, recording runs and loading a chosen version.
+
+A registry is a folder with the saved models and one run log. Each run takes
+the next version number, whatever else trains at the same time, and its model and log
+record carry that number.
+"""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgemetrics.operators import ml
+from forgemetrics.operators import ml, next_month
 from forgemetrics.sources.snapshots import materialize, remove_scratch
 
 RUNS_SCHEMA = T.StructType([
@@ -16,15 +22,21 @@ RUNS_SCHEMA = T.StructType([
     T.StructField("mae", T.DoubleType()),
     T.StructField("r2", T.DoubleType()),
     T.StructField("model_path", T.StringType()),
+    T.StructField("version", T.IntegerType()),
 ])
 
 
+class UnknownVersion(LookupError):
+    """The run log has no record of the version asked for."""
+
+
 def record_run(spark: SparkSession, model: PipelineModel, metrics: dict, model_path: str,
-               runs_path: str, num_trees: int = 100) -> DataFrame:
+               runs_path: str, num_trees: int = 100, features: list[str] = ml.FEATURES,
+               version: int | None = None) -> DataFrame:
     """Save the model and append one run record; earlier records are kept."""
     model.write().save(model_path)
-    row = [(int(num_trees), ",".join(ml.FEATURES), metrics.get("mae"), metrics.get("r2"),
-            model_path)]
+    row = [(int(num_trees), ",".join(features), metrics.get("mae"), metrics.get("r2"),
+            model_path, version)]
     spark.createDataFrame(row, RUNS_SCHEMA).write.mode("append").parquet(runs_path)
     return spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
 
@@ -60,11 +72,48 @@ def registry_for(spark: SparkSession, root: str, inputs: list[str]) -> str:
     return f"{root.rstrip('/')}/{key}"
 
 
-def new_model_path(spark: SparkSession, registry: str) -> str:
-    """A fresh, ordered location for the next model of a registry."""
-    import time
-    import uuid
-    return f"{registry}/models/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def next_version(spark: SparkSession, registry: str) -> int:
+    """Take the next version number of a registry.
+
+    Creating the number's file fails if another run has just done so; this one
+    then goes on to the next number.
+    """
+    fs, folder = _fs(spark, f"{registry}/versions")
+    taken = [int(s.getPath().getName()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    version = max(taken, default=0) + 1
+    while True:
+        number = _fs(spark, f"{registry}/versions/{version}")[1]
+        try:
+            fs.create(number, False).close()
+            return version
+        except Py4JJavaError:
+            if not fs.exists(number):
+                raise
+            version += 1
+
+
+def model_path(registry: str, version: int) -> str:
+    """Where a registry keeps the model of a version."""
+    return f"{registry}/models/{version:012d}"
+
+
+def run_log(spark: SparkSession, registry: str) -> DataFrame:
+    """Every recorded run of a registry."""
+    fs, folder = _fs(spark, f"{registry}/runs")
+    if not fs.exists(folder):
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    return spark.read.schema(RUNS_SCHEMA).parquet(f"{registry}/runs")
+
+
+def load_version(spark: SparkSession, registry: str, version: int | None = None) -> tuple[int, PipelineModel]:
+    """The model of a version, or of the newest one, as the run log names it."""
+    runs = run_log(spark, registry).where(F.col("version").isNotNull())
+    if version is not None:
+        runs = runs.where(F.col("version") == version)
+    run = runs.orderBy(F.desc("version")).first()
+    if run is None:
+        raise UnknownVersion(f"{registry} has no run {'at all' if version is None else version}")
+    return run.version, load_model(run.model_path)
 
 
 def mark_ready(spark: SparkSession, model_path: str) -> None:
@@ -88,7 +137,7 @@ def latest_model_path(spark: SparkSession, registry: str) -> str | None:
 
 def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFrame,
                      commits: DataFrame, model_path: str, runs_path: str,
-                     num_trees: int = 100, seed: int = 42):
+                     num_trees: int = 100, seed: int = 42, version: int | None = None):
     """Build features, hold out a fixed fifth, fit, evaluate, save and record.
 
     Returns ``(summary, model)``: one row of n_train, n_test, num_trees, mae
@@ -109,7 +158,7 @@ def train_star_model(spark: SparkSession, repos: DataFrame, contributors: DataFr
         metrics = ml.evaluate(model.transform(test.select(
             "repo_id", *[F.col(c).cast("double").alias(c) for c in ml.FEATURES], "label"))
         ).first().asDict()
-        record_run(spark, model, metrics, model_path, runs_path, num_trees)
+        record_run(spark, model, metrics, model_path, runs_path, num_trees, version=version)
         mark_ready(spark, model_path)
     remove_scratch(spark, scratch)
     summary = spark.createDataFrame(
@@ -131,3 +180,65 @@ def train_and_score(repos: DataFrame, contributors: DataFrame, commits: DataFram
     scored = model.transform(data.select(
         "repo_id", "held_out", "label", *[F.col(c).cast("double").alias(c) for c in ml.FEATURES]))
     return scored.select("repo_id", "held_out", "label", "prediction")
+
+
+def train_version(spark: SparkSession, registry: str, repos: DataFrame, contributors: DataFrame,
+                  commits: DataFrame, seed: int = 42):
+    """Train the star model as the next version of a registry; as ``train_star_model``."""
+    version = next_version(spark, registry)
+    return train_star_model(spark, repos, contributors, commits, model_path(registry, version),
+                            f"{registry}/runs", seed=seed, version=version)
+
+
+def compare_versions(spark: SparkSession, registry: str, repos: DataFrame, contributors: DataFrame,
+                     commits: DataFrame, chosen: int) -> DataFrame:
+    """Every repository's expected stars by a chosen version and by the newest.
+
+    Both models are the ones that the run log names. A version that isn't in
+    the log raises ``UnknownVersion``.
+    """
+    features = ml.repository_features(repos, contributors, commits)
+    rows = features.select("repo_id", F.col("stars").alias("current_stars"), *(F.col(c) for c in ml.FEATURES))
+    kept = ["repo_id", "current_stars"]
+    for name, wanted in (("chosen", chosen), ("newest", None)):
+        version, model = load_version(spark, registry, wanted)
+        rows = ml.score(model, rows).withColumns({
+            f"{name}_version": F.lit(version), f"{name}_stars": F.round("prediction", 2)}).drop("prediction")
+        kept += [f"{name}_version", f"{name}_stars"]
+    return rows.select(*kept)
+
+
+def train_next_month_model(spark: SparkSession, history: DataFrame, contributors: DataFrame,
+                           commits: DataFrame, registry: str, test_month: str,
+                           num_trees: int = 100, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Learn next month's stars from months up to ``test_month``, and test on that month.
+
+    Examples whose next month is before ``test_month`` (its first day) train the
+    forest, those whose next month it is are held out, later ones are unused. Returns
+    the forecasts of the held-out examples, with the actual stars, and those for
+    the month after it. Saves the model and its record, whose errors are those of the held-out
+    examples in stars. Without an example to learn from nothing is saved, and
+    both tables are empty.
+    """
+    scratch = []
+    examples = materialize(next_month.examples(history, contributors, commits), scratch=scratch)
+    label = F.add_months("month", 1)
+    test_day = F.lit(test_month).cast("date")
+    train = examples.where((label < test_day) & F.col("next_stars").isNotNull())
+    model = ml.train_growth_model(train.withColumn("growth", next_month.growth()), num_trees=num_trees, seed=seed,
+                                  label="growth", features=next_month.FEATURES)
+    if model is None:
+        forecast = examples.limit(0).withColumn("expected_stars", F.lit(0.0))
+    else:
+        forecast = next_month.expected(ml.score(model, examples, next_month.FEATURES))
+    held_out = materialize(forecast.where((label == test_day) & F.col("next_stars").isNotNull()).select(
+        "repo_id", "stars", F.col("next_stars").alias("actual_stars"), "expected_stars"))
+    coming = materialize(forecast.where(F.col("month") == test_day).select("repo_id", "stars", "expected_stars"))
+    if model is not None:
+        version = next_version(spark, registry)
+        metrics = ml.evaluate(held_out, "actual_stars", "expected_stars").first().asDict()
+        record_run(spark, model, metrics, model_path(registry, version), f"{registry}/runs", num_trees,
+                   next_month.FEATURES, version)
+        mark_ready(spark, model_path(registry, version))
+    remove_scratch(spark, scratch)
+    return held_out, coming
