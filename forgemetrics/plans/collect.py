@@ -11,18 +11,21 @@ back each one whole. Replayed here as set operations:
    (``operators.merge``), and publish all five tables as one snapshot.
 
 Only step 3 depends on the order of runs, and only for repositories whose
-names are contested; it is solved as a fixpoint over that small set. The
+names are contested; these are settled in order, apart from each other where
+they have no name in common. The
 merges are order-independent aggregations per key, so the whole replay is a
 handful of shuffles regardless of how many runs the pages span.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemetrics import schemas
 from forgemetrics.operators import merge, payloads, quality
+from forgemetrics.operators.components import connected_components
 from forgemetrics.sources import snapshots
 
 _FETCH_ORDER = ["run_id", "fetched_at", "fetch_repo_id", "page", "position"]
@@ -32,6 +35,24 @@ def _materialize(df: DataFrame, scratch: list | None, partition_by: str | None =
     return snapshots.materialize(df, partition_by, scratch)
 
 
+def settle_claims(objects: pd.DataFrame) -> pd.DataFrame:
+    """The fetches rejected among repository objects that may dispute each other's names.
+
+    Goes through the objects in the order they were fetched. A name belongs to
+    its stored owner, or else to the first new repository accepted under it.
+    """
+    owners, known, rejected = {}, set(), []
+    order = objects.sort_values(_FETCH_ORDER, kind="stable")
+    for row in order.itertuples(index=False):
+        owner = row.owner if row.owned else owners.get(row.full_name, row.id)
+        if row.full_name is not None and owner != row.id:
+            rejected.append((row.run_id, row.fetch_repo_id))
+        elif not row.stored and row.id not in known:
+            known.add(row.id)
+            owners[row.full_name] = row.id
+    return pd.DataFrame(rejected, columns=["run_id", "repo_id"]).astype("int64")
+
+
 def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
                         failures: DataFrame, scratch: list | None = None) -> DataFrame:
     """Fetches rejected because their repository object claims another id's name.
@@ -42,53 +63,37 @@ def resolve_name_claims(repo_rows: DataFrame, stored_repos: DataFrame,
     different id at that point is rejected, which can in turn change which
     object of that id is its first accepted one.
 
-    Acceptance of a fetch depends only on earlier fetches, so the sequential
-    answer is the unique fixpoint of "reject if an earlier claim or a stored
-    owner takes the name", reached by iterating from "all accepted". Only ids
-    with an object under a contested name (one held by two or more ids
-    anywhere) take part; everything else can never be rejected by name.
+    Only ids with an object under a contested name (one held by two or more
+    ids anywhere) take part. Ids and names that hang together form a component,
+    and each component is settled in order of fetching (``settle_claims``), so
+    the number of steps doesn't depend on how many claims wait for each other.
     """
     failed = failures.select("run_id", F.col("repo_id").alias("fetch_repo_id")).distinct()
     cand = (repo_rows.join(failed, ["run_id", "fetch_repo_id"], "left_anti")
-            .select("id", "full_name", F.struct(*_FETCH_ORDER).alias("o"),
-                    "run_id", "fetch_repo_id"))
-    owners = stored_repos.select(F.col("full_name"), F.col("id").alias("owner_id"))
-    names = owners.select("full_name", F.col("owner_id").alias("id")).unionByName(
+            .select("id", "full_name", *_FETCH_ORDER))
+    owners = stored_repos.select("full_name", F.col("id").alias("owner"))
+    names = owners.select("full_name", F.col("owner").alias("id")).unionByName(
         cand.select("full_name", "id"))
     contested = (names.where(F.col("full_name").isNotNull()).groupBy("full_name")
-                 .agg(F.countDistinct("id").alias("ids")).where(F.col("ids") > 1)
-                 .select("full_name"))
+                 .agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+                 .where("least < greatest").select("full_name"))
     involved = cand.join(contested, "full_name", "left_semi").select("id").distinct()
-    stored_ids = stored_repos.select(F.col("id"), F.lit(True).alias("stored")).distinct()
-    work = _materialize(cand.join(involved, "id", "left_semi")
-                        .join(stored_ids, "id", "left")
-                        .withColumn("stored", F.coalesce("stored", F.lit(False))), scratch)
-    by_owner = (work.join(owners, "full_name", "inner")
-                .where(F.col("owner_id") != F.col("id"))
-                .select("run_id", "fetch_repo_id"))
-    limit = work.count()
-    if limit == 0:
-        rejected = work.select("run_id", "fetch_repo_id")
-    else:
-        rejected = _materialize(by_owner.distinct(), scratch)
-    for _ in range(limit + 1 if limit else 0):
-        accepted = work.join(rejected, ["run_id", "fetch_repo_id"], "left_anti")
-        claims = (accepted.where(~F.col("stored")).groupBy("id")
-                  .agg(F.min_by(F.struct("full_name", "o"), "o").alias("c"))
-                  .select(F.col("id").alias("claim_id"), F.col("c.full_name").alias("claim_name"),
-                          F.col("c.o").alias("claim_o")))
-        taken = work.join(claims, (work["full_name"] == claims["claim_name"])
-                          & (work["id"] != claims["claim_id"])
-                          & (claims["claim_o"] < work["o"]), "left_semi")
-        new = _materialize(by_owner.unionByName(taken.select("run_id", "fetch_repo_id"))
-                           .distinct(), scratch)
-        # One job tests both directions of the set difference.
-        changed = new.exceptAll(rejected).unionByName(rejected.exceptAll(new))
-        rejected = new
-        if changed.limit(1).count() == 0:
-            break
-    return rejected.select("run_id", F.col("fetch_repo_id").alias("repo_id"),
-                           F.lit("full_name_taken").alias("reason"))
+    stored_ids = stored_repos.select("id", F.lit(True).alias("stored")).distinct()
+    work = _materialize(
+        cand.join(involved, "id", "left_semi").join(stored_ids, "id", "left").join(owners, "full_name", "left")
+        .withColumns({"stored": F.col("stored").isNotNull(), "owned": F.col("owner").isNotNull(),
+                      "owner": F.coalesce("owner", F.lit(0))}), scratch)
+    reason = F.lit("full_name_taken").alias("reason")
+    if work.isEmpty():
+        return work.select("run_id", F.col("fetch_repo_id").alias("repo_id"), reason)
+    of_id = F.concat(F.lit("id "), F.col("id").cast("string"))
+    links = work.select(of_id.alias("a"), F.concat(F.lit("name "), F.coalesce("full_name", F.lit(""))).alias("b"))
+    # A name with a stored owner is decided, and ties nobody together.
+    links = links.where(~work["owned"] & work["full_name"].isNotNull())
+    groups = connected_components(links, lambda df: _materialize(df, scratch))
+    grouped = work.join(groups, of_id == groups["node"], "left").withColumn("component", F.coalesce("component", of_id))
+    rejected = grouped.drop("node").groupBy("component").applyInPandas(settle_claims, "run_id long, repo_id long")
+    return _materialize(rejected.distinct(), scratch).select("run_id", "repo_id", reason)
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
@@ -118,18 +123,15 @@ def collect_runs(pages: DataFrame, stored: dict[str, DataFrame], scratch: list |
     them (``snapshots.remove_scratch``) after the tables have been published.
     """
     accepted, rejected = accepted_rows(pages, stored["repositories"], scratch)
-    order = merge.RUN_ORDER
-    tables = {
-        "repositories": merge.upsert_repositories(stored["repositories"],
-                                                  accepted["repositories"], order),
-        "contributors": merge.upsert_contributors(stored["contributors"],
-                                                  accepted["contributors"], order),
-        "commits": merge.append_commits(stored["commits"], accepted["commits"], order),
-        "pull_requests": merge.upsert_pull_requests(stored["pull_requests"],
-                                                    accepted["pull_requests"], order),
-        "issues": merge.upsert_issues(stored["issues"], accepted["issues"], order),
-    }
-    return tables, rejected
+    return merged_tables(stored, accepted), rejected
+
+
+def merged_tables(stored: dict[str, DataFrame], accepted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The base tables after merging accepted rows, run by run."""
+    merges = {"repositories": merge.upsert_repositories, "contributors": merge.upsert_contributors,
+              "commits": merge.append_commits, "pull_requests": merge.upsert_pull_requests,
+              "issues": merge.upsert_issues}
+    return {name: apply(stored[name], accepted[name], merge.RUN_ORDER) for name, apply in merges.items()}
 
 
 def publish_collection(spark: SparkSession, store: str, tables: dict[str, DataFrame],
@@ -157,7 +159,7 @@ def _replayed_repositories_sql(stored: str) -> str:
 
     A recursive walk over the accepted-so-far repository objects in fetch
     order carries the owned names, stated sequentially as the collector
-    applied them; it is the reference the set-based fixpoint is tested with.
+    applied them; it is the reference that the settling by components is tested with.
     """
     return f"""
 with recursive

@@ -5,7 +5,8 @@ with one folder per table and a ``_COMMITTED`` marker created after all data
 is written. Readers take the highest committed version, so they only ever see
 complete snapshots: a failed or half-written version has no marker and stays
 invisible, and a job never overwrites the files it is reading. Old versions
-are left in place for readers that still hold them.
+are left in place for readers that still hold them, until the process that
+published them removes them (``expire_versions``).
 
 Version names are ``<sequence>`` or ``<sequence>_b<batch>`` for streaming
 micro-batches, which lets a replayed batch be recognised and skipped.
@@ -24,6 +25,12 @@ from forgemetrics.session import checkpoint_root
 _VERSIONS = "_v"
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"^(\d{12})(?:_b(\d+))?$")
+#: Version folders that this process made, and whether each is no longer being written.
+_OWN: dict[str, bool] = {}
+
+
+class UnknownVersion(LookupError):
+    """The version asked for was never completed, or has been removed."""
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -73,15 +80,19 @@ def publish_snapshot(spark: SparkSession, location: str, tables: dict[str, DataF
     seq = (versions[-1][0] + 1) if versions else 1
     name = f"{seq:012d}" + (f"_b{batch_id}" if batch_id is not None else "")
     folder = f"{location}/{_VERSIONS}/{name}"
-    # The tables are independent jobs: submit them together so the cluster is
-    # not idle between them. The marker is created only after all succeed.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{folder}/{table}")
-                   for table, df in tables.items()]
-        for f in futures:
-            f.result()
-    fs, marker = _hadoop(spark, f"{folder}/{_MARKER}")
-    fs.create(marker, False).close()
+    _OWN[folder] = False
+    try:
+        # The tables are independent jobs: submit them together so the cluster is
+        # not idle between them. The marker is created only after all succeed.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{folder}/{table}")
+                       for table, df in tables.items()]
+            for f in futures:
+                f.result()
+        fs, marker = _hadoop(spark, f"{folder}/{_MARKER}")
+        fs.create(marker, False).close()
+    finally:
+        _OWN[folder] = True
     return folder
 
 
@@ -95,6 +106,40 @@ def read_snapshot_table(spark: SparkSession, location: str, table: str,
     return reader.parquet(f"{latest[0]}/{table}")
 
 
+def read_version(spark: SparkSession, location: str, version: int, table: str = "data") -> DataFrame:
+    """One table of the version with this number; versions are numbered from 1 in order of publication."""
+    for number, _, name, done in _versions(spark, location):
+        if number == version and done:
+            return spark.read.parquet(f"{location}/{_VERSIONS}/{name}/{table}")
+    raise UnknownVersion(f"{location} has no version {version}")
+
+
+def versions(spark: SparkSession, location: str) -> list[int]:
+    """The numbers of all complete versions, ascending."""
+    return [number for number, _, _, done in _versions(spark, location) if done]
+
+
+def expire_versions(spark: SparkSession, location: str, keep: int = 2) -> None:
+    """Remove all but the newest ``keep`` complete versions, and what broken-off ones left.
+
+    Only folders that this process made are removed, and none that it is still
+    writing, so a stream can clean up behind itself while others read or write. Of an
+    outdated version the marker goes first: whoever looks for a version
+    from then on finds a whole one.
+    """
+    if keep < 1:
+        raise ValueError("at least the newest version must stay")
+    listed = _versions(spark, location)
+    kept = [name for _, _, name, done in listed if done][-keep:]
+    for _, _, name, _ in listed:
+        folder = f"{location}/{_VERSIONS}/{name}"
+        if name not in kept and _OWN.get(folder):
+            fs, path = _hadoop(spark, folder)
+            fs.delete(_hadoop(spark, f"{folder}/{_MARKER}")[1], False)
+            fs.delete(path, True)
+            del _OWN[folder]
+
+
 def replace_table(df: DataFrame, location: str) -> str:
     """Replace the table stored at ``location`` with the DataFrame's rows.
 
@@ -104,10 +149,10 @@ def replace_table(df: DataFrame, location: str) -> str:
     return publish_snapshot(df.sparkSession, location, {"data": df})
 
 
-def committed_folders(spark: SparkSession, location: str, table: str) -> list[str]:
-    """The ``table`` folder of every complete version, oldest first."""
-    return [f"{location}/{_VERSIONS}/{name}/{table}"
-            for _, _, name, done in _versions(spark, location) if done]
+def committed_folders(spark: SparkSession, location: str, table: str, after: int | None = None) -> list[str]:
+    """The ``table`` folder of every complete version, oldest first; with ``after``, of later batches only."""
+    return [f"{location}/{_VERSIONS}/{name}/{table}" for _, batch, name, done in _versions(spark, location)
+            if done and (after is None or batch is not None and batch > after)]
 
 
 def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame | None:

@@ -174,6 +174,20 @@ def test_replaying_the_same_pages_changes_nothing(spark):
         assert twice[n].exceptAll(once[n]).count() == 0
 
 
+def test_a_chain_of_claims_takes_few_steps(spark, monkeypatch):
+    """Each made-up repository first asks for the name of the one before, and takes one of its own when refused."""
+    rows = [page(1, 100, "repository", 1, repo_body(100, "o/n0"))]
+    for k in range(1, 51):
+        rows += [page(2 * k, 100 + k, "repository", 1, repo_body(100 + k, f"o/n{k - 1}")),
+                 page(2 * k + 1, 100 + k, "repository", 1, repo_body(100 + k, f"o/n{k}"))]
+    steps, materialize = [], collect.snapshots.materialize
+    monkeypatch.setattr(collect.snapshots, "materialize", lambda *a, **b: steps.append(1) or materialize(*a, **b))
+    tables, rejected = collect.collect_runs(spark.createDataFrame(rows, schemas.API_PAGES), collect.empty_tables(spark))
+    assert len(steps) < 40
+    assert {r.full_name: r.id for r in tables["repositories"].collect()} == {f"o/n{k}": 100 + k for k in range(51)}
+    assert {tuple(r) for r in rejected.collect()} == {(2 * k, 100 + k, "full_name_taken") for k in range(1, 51)}
+
+
 def test_runs_of_empty_pages_change_nothing(spark, folders):
     stored = load_tables(spark, folders["sf0.001"], list(schemas.BASE_TABLES))
     when = datetime(2027, 1, 2)

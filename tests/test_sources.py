@@ -1,5 +1,7 @@
 """Declared-schema scans, atomic replacement and the JDBC round trip."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,32 @@ def test_replace_table_is_atomic(spark, scratch):
     assert got.schema == new.schema
 
 
+def test_old_versions_go_and_readers_find_the_newest(spark, scratch):
+    rows = lambda n: spark.range(n)
+    for n in (1, 2, 3):
+        snapshots.replace_table(rows(n), scratch)
+    with pytest.raises(Exception):
+        snapshots.replace_table(rows(4).select(F.expr("assert_true(id < 0)").cast("long").alias("id")), scratch)
+    held = snapshots.read_table(spark, scratch)
+    for _ in range(2):
+        snapshots.expire_versions(spark, scratch, keep=2)
+        assert snapshots.versions(spark, scratch) == [2, 3]
+        assert held.count() == snapshots.read_table(spark, scratch).count() == 3
+    assert snapshots.read_version(spark, scratch, 2).count() == 2
+    for gone in (1, 4):
+        with pytest.raises(snapshots.UnknownVersion):
+            snapshots.read_version(spark, scratch, gone)
+    assert len(os.listdir(f"{scratch}/_v")) == 2
+
+
+def test_versions_of_others_stay(spark, scratch, monkeypatch):
+    for n in (1, 2):
+        snapshots.replace_table(spark.range(n), scratch)
+    monkeypatch.setattr(snapshots, "_OWN", {})
+    snapshots.expire_versions(spark, scratch, keep=1)
+    assert snapshots.versions(spark, scratch) == [1, 2]
+
+
 def test_replayed_batch_is_skipped(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     assert snapshots.publish_snapshot(spark, scratch, {"t": df}, batch_id=3) is not None

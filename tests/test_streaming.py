@@ -104,3 +104,30 @@ def test_interrupted_batch_is_completed_on_rerun(spark, folders, scratch):
     before = snapshots.latest_snapshot(spark, f"{scratch}/store")
     collect_stream.ingest_batch(pages, 1, stored, f"{scratch}/archive", f"{scratch}/store")
     assert snapshots.latest_snapshot(spark, f"{scratch}/store") == before
+
+
+def test_batches_parse_only_the_fetches_they_touch(spark, scratch, monkeypatch):
+    """Made-up pages land one by one, in an order that ends, rejects and frees what came before."""
+    from forgemetrics.operators import payloads
+    from tests.test_collect import made_up_pages, stored_tables
+    rows = made_up_pages()[::-1]
+    stored, parsed = stored_tables(spark), []
+    flatten = payloads.flatten_pages
+
+    def counted(pages, caps=None):
+        parsed.append(pages.select("run_id", "repo_id").distinct().count())
+        return flatten(pages, caps)
+
+    monkeypatch.setattr(payloads, "flatten_pages", counted)
+    steps = [rows[:5], rows[5:6], rows[6:]]
+    for batch, step in enumerate(steps):
+        collect_stream.ingest_batch(spark.createDataFrame(step, schemas.API_PAGES), batch, stored,
+                                    f"{scratch}/archive", f"{scratch}/store")
+        assert parsed.pop() == len({r[:2] for r in step}) and not parsed
+        expected, rejected = collect.collect_runs(
+            spark.createDataFrame(sum(steps[:batch + 1], []), schemas.API_PAGES), stored)
+        parsed.clear()
+        got = collect.read_store(spark, f"{scratch}/store")
+        for name in schemas.BASE_TABLES:
+            _same(got[name], expected[name])
+        _same(collect.rejected_fetches(spark, f"{scratch}/store"), rejected)
