@@ -1,11 +1,14 @@
-"""Scores texts by a subword language model whose pieces come from a tokenizer file.
-
-The file's pieces keep their order of merging, from which a first probability
-follows by Zipf's law. Passes of expectation and maximisation over the words
-of the whole training corpus refine it. A word's probability is the sum over
-all ways to cut it into pieces. The uncut word counts as one of the ways if it
-was seen in training, weighted by how often (Witten-Bell), so that common words
-keep their frequency and new ones are spelt out.
+"""Scores texts by a unigram language model whose subword pieces come from a tokenizer file.
+
+A word's probability is the sum over all ways to cut it into pieces. The scores
+of a unigram file are the pieces' log probabilities, and are used as they are. A
+file of merges has ranks instead: a first probability follows from them by Zipf's
+law, and passes of expectation and maximisation over the words of the whole
+training corpus refine it.
+
+Beside it stands a mixed score, for which the uncut word counts as one of the ways
+if it was seen in training, weighted by how often (Witten-Bell), so that common
+words keep their frequency and new ones are spelt out.
 """
 
 from __future__ import annotations
@@ -26,25 +29,30 @@ from forgemetrics.llm.staging import written
 from forgemetrics.llm.words import span_keys
 
 
-def load_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
-    """Pieces of a SentencePiece file and their first log probabilities.
+def load_pieces(path: str) -> tuple[list[bytes], np.ndarray, bool]:
+    """Pieces of a SentencePiece file, their log probabilities, and whether these are the file's own scores.
 
-    A space stands for a word's start. Single bytes are pieces too, so that every word can be cut.
+    A space stands for a word's start. Single bytes are pieces too, so that every
+    word can be cut; those that a unigram file lacks are as likely as its least likely piece.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    weight: dict[bytes, float] = {}
-    for i in range(model.get_piece_size()):
-        if not (model.is_control(i) or model.is_unknown(i)):
-            piece = model.id_to_piece(i)
-            data = bytes([int(piece[3:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
-            rank = model.get_piece_size() if model.is_byte(i) else -model.get_score(i)
-            weight[data] = weight.get(data, 0) + 1 / (rank + 3)
+    usual = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i))]
+    scores = {i: model.get_score(i) for i in usual if not model.is_byte(i)}
+    # Merges are numbered, so their scores are whole numbers; log probabilities are not.
+    own = any(score != int(score) for score in scores.values())
+    least = min(scores.values(), default=0.0) if own else math.log(1 / (model.get_piece_size() + 3))
+    logs: dict[bytes, float] = {}
+    for i in usual:
+        piece = model.id_to_piece(i)
+        data = bytes([int(piece[3:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+        log = least if model.is_byte(i) else scores[i] if own else -math.log(3 - scores[i])
+        logs[data] = np.logaddexp(logs[data], log) if data in logs else log
     for byte in range(256):
-        weight.setdefault(bytes([byte]), 1 / (model.get_piece_size() + 3))
-    logs = np.log(np.array(list(weight.values())))
-    return list(weight), logs - np.logaddexp.reduce(logs)
+        logs.setdefault(bytes([byte]), least)
+    found = np.array(list(logs.values()))
+    return list(logs), found if own else found - np.logaddexp.reduce(found), own
 
 
 def held_out(doc_id: int | None, parts: int, part: int) -> bool:
@@ -61,12 +69,12 @@ def score(docs: DataFrame, vocabulary: str | None = None, parts: int = 7, part:
     space and tab to carriage return, and each text has one end after them.
 
     Returns doc_id, held_out, n_tokens and n_known (those seen in training),
-    train_tokens, base_score (words with one added to every count), score, and
-    lattice_score, to which only the pieces contribute.
-    A null text counts as empty. With no training text the pieces keep their
-    first probabilities.
+    train_tokens, base_score (words with one added to every count), score (all
+    segmentations into pieces), and mixed_score (whole words too).
+    A null text counts as empty. ``passes`` refine the pieces of a file without scores of its
+    own; with no training text these keep their first probabilities.
     """
-    pieces, logs = load_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces, logs, own_scores = load_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
     def question(chunk: Chunk, buckets: int):
         codes, first, dealt = distinct(span_keys(chunk.text, chunk.starts, chunk.ends), buckets)
@@ -99,7 +107,7 @@ def score(docs: DataFrame, vocabulary: str | None = None, parts: int = 7, part:
     ends = docs.where(~F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part,
                                   F.lit(False))).count()
     prior = np.exp(logs)
-    for _ in range(passes if ends else 0):
+    for _ in range(passes if ends and not own_scores else 0):
         counts = _expected(table, pieces, logs)
         logs = np.log(counts + prior) - math.log(counts.sum() + 1)
     # Texts end after (words + 1) tokens on average; an empty training corpus gives no length.
@@ -141,13 +149,13 @@ def score(docs: DataFrame, vocabulary: str | None = None, parts: int = 7, part:
             "n_tokens": words + 1, "n_known": total(count > 0).astype(np.int64) + (ends > 0),
             "train_tokens": [tokens] * len(words),
             "base_score": total(np.log10(count + 1)) + math.log10(ends + 1) - (words + 1) * math.log10(tokens + types + 1),
-            "score": (total(whole[codes]) + length) / math.log(10),
-            "lattice_score": (total(found["log"][codes]) + length) / math.log(10)}
+            "score": (total(found["log"][codes]) + length) / math.log(10),
+            "mixed_score": (total(whole[codes]) + length) / math.log(10)}
 
     replies = table.mapInArrow(reply, "chunk long, bucket int, answer binary")
     return finish(with_answers(chunks, replies), scores,
                   "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                  "base_score double, score double, lattice_score double", lower=True)
+                  "base_score double, score double, mixed_score double", lower=True)
 
 
 def _expected(table: DataFrame, pieces: list[bytes], logs: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ from forgemetrics.llm.words import mixed, powers
 
 #: Words scored at once, divided by their length.
 _CELLS = 200_000
+#: The pieces of longer words are looked up twice rather than kept, as they take many times the word's memory.
+_KEPT = 10_000
 
 
 class Lattice:
@@ -50,12 +52,14 @@ class Lattice:
                 text = b"".join([words[i] for i in part])
                 yield part, np.frombuffer(text, np.uint8).reshape(len(part), size)
 
-    def _forward(self, text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Log probability of every beginning of the words, and the pieces from every byte."""
+    def _forward(self, text: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log probability of every beginning of the words, and if kept the pieces from every byte."""
         total = np.full((text.shape[1] + 1, len(text)), -np.inf)
         total[0], edges = 0, []
         for start in range(text.shape[1]):
-            edges.append(pieces := self._edges(text, start).T)
+            pieces = self._edges(text, start).T
+            if keep:
+                edges.append(pieces)
             to = total[start + 1:start + 1 + len(pieces)]
             np.logaddexp(to, total[start] + self.logs[pieces], out=to)
         return total, edges
@@ -71,12 +75,13 @@ class Lattice:
         """How often each piece is expected in the words, given how often they occur."""
         expected = np.zeros(len(self.logs))
         for part, text in self._groups(words):
-            before, edges = self._forward(text)
+            before, edges = self._forward(text, keep=text.shape[1] <= _KEPT)
             after = np.full_like(before, -np.inf)
             after[-1] = 0
-            for start in reversed(range(len(edges))):
-                way = self.logs[edges[start]] + after[start + 1:start + 1 + len(edges[start])]
+            for start in reversed(range(text.shape[1])):
+                pieces = edges[start] if edges else self._edges(text, start).T
+                way = self.logs[pieces] + after[start + 1:start + 1 + len(pieces)]
                 after[start] = np.logaddexp.reduce(way, axis=0)
                 share = np.exp(before[start] + way - before[-1]) * counts[part]
-                expected += np.bincount(edges[start].ravel(), share.ravel(), len(expected))
+                expected += np.bincount(pieces.ravel(), share.ravel(), len(expected))
         return expected[:-1]
