@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgemetrics.operators import payloads
+
 # The languages the collector searches, in its order of preference.
 TRACKED_LANGUAGES = ["Python", "JavaScript", "TypeScript", "Go", "Rust", "Java", "C++"]
 
@@ -138,3 +140,37 @@ from repositories
 where (collected_at is null or collected_at <= timestamp '2027-01-01 00:00:00' - interval 24 hour)
   and stars > 5000
 """
+
+
+def name_drift(repos: DataFrame, catalog: DataFrame, parsed_repos: DataFrame) -> DataFrame:
+    """Stored repositories whose name has changed since, or is now the name of another one.
+
+    Names are sighted in the catalog and in valid landed objects. The latest
+    sighting of an id counts, and at equal times the first name in the alphabet.
+    ``claimed_by`` lists the other ids whose latest name is the stored one.
+    """
+    seen = catalog.select("id", "full_name", F.col("listed_at").alias("seen_at")).union(
+        parsed_repos.where(F.col("ok")).select("id", "full_name", "fetched_at")).where("full_name is not null")
+    latest = seen.groupBy("id", "seen_at").agg(F.min("full_name").alias("latest_name")).groupBy("id").agg(
+        F.max_by("latest_name", "seen_at").alias("latest_name"), F.max("seen_at").alias("seen_at"))
+    stored = repos.select("id", F.col("full_name").alias("stored_name"))
+    users = latest.select(F.col("latest_name").alias("stored_name"), F.col("id").alias("user"))
+    claims = stored.join(users, "stored_name").where("user <> id").groupBy("id").agg(
+        F.array_sort(F.collect_set("user")).alias("claimed_by"))
+    found = stored.join(latest, "id", "left").join(claims, "id", "left")
+    return found.where("latest_name <> stored_name or claimed_by is not null").select(
+        "id", "stored_name", "latest_name", "seen_at",
+        F.coalesce("claimed_by", F.array().cast("array<bigint>")).alias("claimed_by"))
+
+
+NAME_DRIFT_SQL = f"""
+with s as (
+  select id, full_name, listed_at as seen_at from repo_catalog where full_name is not null
+  union all select id, full_name, fetched_at from ({payloads.PARSE_REPOSITORIES_SQL}) where ok and full_name is not null),
+l as (select id, full_name, seen_at, row_number() over (partition by id order by seen_at desc, full_name) as k from s qualify k = 1),
+c as (select r.id, list_sort(list(distinct l.id)) as ids from repositories r join l on l.full_name = r.full_name and l.id <> r.id
+      group by r.id)
+select r.id, r.full_name as stored_name, l.full_name as latest_name, l.seen_at, coalesce(c.ids, []) as claimed_by
+from repositories r left join l using (id) left join c using (id)
+where l.full_name <> r.full_name or c.ids is not null
+"""

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgemetrics.functions import exprs as X
+from forgemetrics.functions import sqltext as S
+from forgemetrics.operators import marts
+
 
 def _month(time: str) -> F.Column:
     return F.trunc(F.col(time).cast("date"), "month")
@@ -136,3 +140,103 @@ def collection_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]
     for part in counts:
         out = out.join(part, "repo_id", "left")
     return out.fillna(0, [c for part in counts for c in part.columns if c != "repo_id"])
+
+
+def suspicious_stars(history: DataFrame, min_gain: int = 10, times: float = 10) -> DataFrame:
+    """Months in which a repository gained or lost stars far outside its usual growth.
+
+    Usual is the median of its monthly growth, and far is more than ``times`` the
+    median distance from it. Changes of fewer than ``min_gain`` stars never count.
+    """
+    gains = star_growth(history).where("gain is not null").withColumn(
+        "growth", F.col("gain") / F.greatest(F.col("stars") - F.col("gain"), F.lit(1)))
+    typical = gains.groupBy("repo_id").agg(F.median("growth").alias("typical_growth"))
+    gains = gains.join(typical, "repo_id").withColumn("distance", F.abs(F.col("growth") - F.col("typical_growth")))
+    spread = gains.groupBy("repo_id").agg(F.median("distance").alias("spread"))
+    return gains.join(spread, "repo_id").where(
+        (F.abs("gain") >= min_gain) & (F.col("distance") > times * F.col("spread"))).select(
+        "repo_id", "month", "gain", "growth", "typical_growth")
+
+
+_MEDIAN = "0.5 * list_sort(list({0}))[(count(*) + 1) // 2] + 0.5 * list_sort(list({0}))[count(*) // 2 + 1]"
+SUSPICIOUS_STARS_SQL = f"""
+with g as (select *, cast(gain as double) / greatest(stars - gain, 1) as growth from ({STAR_GROWTH_SQL}) where gain is not null),
+t as (select repo_id, {_MEDIAN.format('growth')} as typical_growth from g group by repo_id),
+d as (select *, abs(growth - typical_growth) as distance from g join t using (repo_id)),
+s as (select repo_id, {_MEDIAN.format('distance')} as spread from d group by repo_id)
+select repo_id, month, gain, growth, typical_growth from d join s using (repo_id)
+where abs(gain) >= 10 and distance > 10 * spread
+"""
+
+
+def health_history(history: DataFrame, prs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Every repository's health score as it stood at the end of each month.
+
+    Months run from the first to the last of the star history, and a repository
+    has rows from the month on in which its stars are first known. What happened
+    up to a month's end is the running sum of what each month brought: a pull
+    request from its creation, its merge and an issue from when both its times have
+    passed. So each table is reduced to one row for a repository and month, and
+    nothing later can change a month.
+    """
+    month = lambda time: F.trunc(time.cast("date"), "month").alias("month")
+    both = lambda end: F.greatest("created_at", end)
+    prs, issues = (t.where("created_at is not null") for t in (prs, issues))
+    observed = history.groupBy("repo_id", month(F.col("observed_at"))).agg(
+        F.max_by("stars", F.when(F.col("stars").isNotNull(), F.struct("observed_at", "run_id"))).alias("stars"))
+    count = lambda name: F.count(F.lit(1)).alias(name)
+    closed = issues.where("closed_at is not null")
+    seconds = (F.col("closed_at") - F.col("created_at")).cast("bigint")
+    parts = [
+        observed.where("stars is not null"),
+        prs.groupBy("repo_id", month(F.col("created_at"))).agg(count("total")),
+        prs.where("merged_at is not null").groupBy("repo_id", month(both("merged_at"))).agg(count("merged")),
+        closed.groupBy("repo_id", month(both("closed_at"))).agg(count("closed"), F.sum(seconds).alias("seconds")),
+    ]
+    span = history.agg(month(F.min("observed_at")).alias("first"), month(F.max("observed_at")).alias("last"))
+    # A row for every month from a repository's first stars on; the span is a single row.
+    parts.append(parts[0].groupBy("repo_id").agg(F.min("month").alias("since")).crossJoin(F.broadcast(span)).select(
+        "repo_id", F.explode(F.expr("sequence(since, last, interval 1 month)")).alias("month"), F.lit(True).alias("listed")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    sums = ["total", "merged", "closed", "seconds"]
+    rows = rows.groupBy("repo_id", "month").agg(F.max("stars").alias("stars"), F.max("listed").alias("listed"),
+                                                *(F.sum(c).alias(c) for c in sums))
+    so_far = Window.partitionBy("repo_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("repo_id", "month", "listed", F.last("stars", ignorenulls=True).over(so_far).alias("stars"),
+                       *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in sums)).where("listed")
+    rate = F.when(F.col("total") > 0, X.hundredths(X.round_div_half_away(F.col("merged") * 10000, F.col("total"))))
+    days = F.when(F.col("closed") > 0, X.hundredths(X.round_div_half_away(F.col("seconds"), F.col("closed") * 864)))
+    rows = rows.select("repo_id", "month", "stars", rate.alias("success_rate"), days.alias("avg_resolution_days"))
+    health = marts.health_hundredths_expr(F.col("stars"), F.col("success_rate"), F.col("avg_resolution_days"))
+    return rows.withColumn("health_score", X.hundredths(health))
+
+
+_RATE = S.round_div_half_away("10000 * merged", "total")
+_DAYS = S.round_div_half_away("seconds", "864 * closed")
+HEALTH_HISTORY_SQL = f"""
+with m as (
+  select cast(unnest(generate_series(date_trunc('month', min(observed_at)), date_trunc('month', max(observed_at)),
+                                     interval 1 month)) as date) as month from star_history),
+h as (
+  select repo_id, month, arg_max(stars, (observed_at, run_id)) as stars
+  from m join star_history on observed_at < month + interval 1 month and stars is not null group by repo_id, month),
+p as (
+  select repo_id, month, count(*) as total, count(*) filter (where merged_at < month + interval 1 month) as merged
+  from m join pull_requests on created_at < month + interval 1 month group by repo_id, month),
+i as (
+  select repo_id, month, count(*) as closed, cast(sum({S.seconds_between('created_at', 'closed_at')}) as bigint) as seconds
+  from m join issues on created_at < month + interval 1 month and closed_at < month + interval 1 month
+  group by repo_id, month),
+j as (
+  select repo_id, month, stars, case when total > 0 then cast({_RATE} as bigint) end as rate_h,
+         case when closed > 0 then cast({_DAYS} as bigint) end as days_h
+  from h left join p using (repo_id, month) left join i using (repo_id, month)),
+s as (
+  select *, 2 * stars + coalesce(rate_h, 5000)
+    + 2 * (case when days_h is null then 1000 when days_h < 3000 then 3000 - days_h else 0 end) as doubled from j)
+select repo_id, month, stars, cast(rate_h as double) / 100 as success_rate, cast(days_h as double) / 100 as avg_resolution_days,
+       cast({S.round_div_half_away('doubled', '2')} as double) / 100 as health_score
+from s
+"""

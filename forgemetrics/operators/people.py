@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemetrics.operators import payloads
@@ -96,3 +96,66 @@ select o.sha, case when o.n = 1 then o.login when o.n = 0 and m.n = 1 then m.log
        case when o.n = 1 then 'account' when o.n = 0 and m.n = 1 then 'email' end as source
 from own o left join mail m using (sha)
 """
+
+
+def key_people(contributors: DataFrame) -> DataFrame:
+    """How few of its contributors made half of all contributions to each repository.
+
+    NULL and negative contributions count as 0; without any contribution the
+    number is NULL. Contributors with equal counts are one row with their number
+    before they are ordered, so a repository with very many of them stays small.
+    """
+    count = F.greatest(F.coalesce("contributions", F.lit(0)), F.lit(0)).cast("bigint")
+    levels = contributors.groupBy("repo_id", count.alias("c")).agg(F.count(F.lit(1)).alias("n"))
+    larger = Window.partitionBy("repo_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("repo_id")
+    earlier = lambda c: F.coalesce(F.sum(c).over(larger), F.lit(0))
+    levels = levels.withColumns({
+        "people": F.sum("n").over(every), "total": F.sum(F.col("c") * F.col("n")).over(every),
+        "before": earlier("n"), "missing": F.sum(F.col("c") * F.col("n")).over(every) - 2 * earlier(F.col("c") * F.col("n"))})
+    # ``missing`` is twice what lacks to half of the total; each contributor of this level adds 2c.
+    enough = (F.col("missing") > 0) & (F.col("missing") <= 2 * F.col("c") * F.col("n"))
+    needed = F.col("before") + F.expr("(missing + 2 * c - 1) div (2 * c)")
+    return levels.groupBy("repo_id").agg(
+        F.first("people").alias("contributor_count"), F.first("total").alias("total_contributions"),
+        F.max(F.when(enough, needed)).alias("key_people"))
+
+
+KEY_PEOPLE_SQL = """
+with c as (select repo_id, greatest(coalesce(contributions, 0), 0) as c from contributors),
+r as (select repo_id, c, row_number() over w as k, sum(c) over w as so_far, sum(c) over (partition by repo_id) as total
+      from c window w as (partition by repo_id order by c desc rows unbounded preceding))
+select repo_id, count(*) as contributor_count, cast(any_value(total) as bigint) as total_contributions,
+       min(case when total > 0 and 2 * so_far >= total then k end) as key_people
+from r group by repo_id
+"""
+
+
+def developer_retention(prs: DataFrame, issues: DataFrame, pr_people: DataFrame, issue_people: DataFrame) -> DataFrame:
+    """How many of the accounts that first took part in a month are active in each later month.
+
+    An account is active in the months in which it opened a stored pull request or
+    issue. Each account counts once a month before anything is joined by month.
+    """
+    opened = lambda items, people: items.where("created_at is not null").select("id", "created_at").join(
+        people.where("author is not null").select("id", "author"), "id")
+    active = opened(prs, pr_people).union(opened(issues, issue_people)).select(
+        "author", F.trunc(F.col("created_at").cast("date"), "month").alias("month")).distinct()
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("author")))
+    counts = cohorts.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    size = F.first("active").over(Window.partitionBy("cohort").orderBy("month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort", "month", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+DEVELOPER_RETENTION_SQL = """
+with a as (
+  select distinct author, cast(date_trunc('month', created_at) as date) as month
+  from (select author, created_at from pull_requests join pull_request_people using (id)
+        union all select author, created_at from issues join issue_people using (id))
+  where author is not null and created_at is not null),
+f as (select author, min(month) as cohort from a group by author),
+s as (select cohort, count(*) as cohort_size from f group by cohort)
+select cohort, month, cohort_size, count(*) as active, cast(count(*) as double) / cohort_size as retention
+from a join f using (author) join s using (cohort) group by cohort, month, cohort_size
+"""

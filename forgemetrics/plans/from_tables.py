@@ -581,6 +581,33 @@ def productivity_scores(spark: SparkSession, folder: str) -> DataFrame:
                                           "pull_request_people", "issue_people"))
 
 
+def suspicious_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a repository's stars changed far outside its usual growth."""
+    return history.suspicious_stars(*_t(spark, folder, "star_history"))
+
+
+def backfill_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repository's health score at the end of each month, written as a table."""
+    location = _work_folder(spark, "health_history")
+    replace_table(history.health_history(*_t(spark, folder, "star_history", "pull_requests", "issues")), location)
+    return read_table(spark, location)
+
+
+def key_people(spark: SparkSession, folder: str) -> DataFrame:
+    """How few people made half of all contributions to each repository."""
+    return people.key_people(*_t(spark, folder, "contributors"))
+
+
+def developer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many newcomers of each month are still active in later months."""
+    return people.developer_retention(*_t(spark, folder, "pull_requests", "issues", "pull_request_people", "issue_people"))
+
+
+def name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored repositories whose name is out of date or used by another one."""
+    return discovery.name_drift(*_t(spark, folder, "repositories", "repo_catalog"), _parsed(spark, folder, "repositories"))
+
+
 def attribute_commits(spark: SparkSession, folder: str) -> DataFrame:
     """The account behind each landed commit."""
     return people.attribute_commits(_flat(spark, folder))

@@ -36,3 +36,20 @@ def test_thresholds_and_first_occurrence(spark):
     assert stale == {4: 6, 9: None}
     kept = {r.full_name for r in discovery.skip_recent(catalog, repos, AS_OF).collect()}
     assert "a/recent" not in kept and "a/six-hours" in kept
+
+
+def test_names_that_have_drifted(spark):
+    """Made-up repositories: 1 was renamed, 2 and 9 now use the old name, 3 is as stored, 4 was never seen."""
+    from datetime import datetime
+    from forgemetrics import schemas
+    from forgemetrics.operators import payloads
+    from tests.test_payloads import T, pages
+    from tests.test_quality import table
+    repos = table(spark, "repositories", *({"id": k, "full_name": f"o/{k}"} for k in range(1, 5)))
+    old, new = datetime(2026, 1, 1), datetime(2028, 1, 1)
+    catalog = spark.createDataFrame([(1, "o/1", None, 5, old), (2, "o/1", None, 5, new), (2, "o/z", None, 5, new), (3, "o/3", None, 5, new),
+                                     (3, "O/3", None, 5, old), (9, "o/1", None, 5, new), (9, "o/1", None, 5, new)], schemas.REPO_CATALOG)
+    landed = payloads.parse_repositories(payloads.flatten_pages(pages(spark, [
+        (1, "repository", 1, '{"id": 1, "full_name": "o/renamed"}'), (2, "repository", 1, '{"id": 3, "full_name": "o/x", "created_at": "bad"}')])))
+    got = {tuple(map(str, r)) for r in discovery.name_drift(repos, catalog, landed).collect()}
+    assert got == {("1", "o/1", "o/renamed", str(T), "[2, 9]"), ("2", "o/2", "o/1", str(new), "[]")}

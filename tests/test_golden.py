@@ -1,5 +1,7 @@
 """Expected results on the hand-sized dataset, worked out from the formulas."""
 
+from datetime import date
+
 import pytest
 
 from forgemetrics.operators import marts, ml, serving, trends
@@ -98,6 +100,37 @@ def test_trend_analytics(g):
         "Go", "Python"]
 
 
+def test_issue_resolution_days(g):
+    assert rows(marts.issue_resolution_days(g["issues"]), "id", "repo_id", "resolution_days") == [
+        (101, 1, 1.0), (102, 1, 2.5), (201, 2, 45.0), (501, 5, 30.0)]
+
+
+def test_contributor_leaderboard(g):
+    top = serving.top_contributors(marts.contributor_scores(g["contributors"], g["commits"]))
+    got = rows(serving.contributor_leaderboard(top), "position", "username", "score", "pct")
+    assert got == [(1, "cy", None, None), (2, "ann", 62.0, 100.0), (3, "bo", 20.0, pytest.approx(2000 / 62)),
+                   (4, "di", 4.5, pytest.approx(450 / 62))]
+
+
+def test_leaderboard_sorted_by_forks(g):
+    top = serving.top_repos(g["repositories"], g["commits"], g["pull_requests"], g["issues"])
+    columns = "position", "original_position", "id", "forks"
+    assert rows(serving.sort_leaderboard(top, "forks"), *columns) == [
+        (1, 2, 1, 800), (2, 3, 2, 100), (3, 1, 4, 4), (4, 5, 5, 0), (5, 4, 3, None)]
+    assert rows(serving.sort_leaderboard(top, "forks", descending=False), *columns) == [
+        (1, 4, 3, None), (2, 5, 5, 0), (3, 1, 4, 4), (4, 3, 2, 100), (5, 2, 1, 800)]
+
+
+def test_language_trend_by_week(g):
+    """1 and 2 March are in the week of Monday, 26 February; 5 March is in the next."""
+    trend = serving.commit_trend(g["commits"], g["repositories"])
+    got = rows(trends.language_trend(trend, serving.language_ranking(g["repositories"])),
+               "week_start", "language", "commit_count", "share")
+    first, second = date(2024, 2, 26), date(2024, 3, 4)
+    assert got == sorted([(first, "Python", 3, 0.6), (first, "Go", 2, 0.4), (first, "Rust", 0, 0.0),
+                          (second, "Python", 0, 0.0), (second, "Go", 1, 0.5), (second, "Rust", 0, 0.0)], key=repr)
+
+
 def test_commit_forecast_line(g):
     trend = serving.commit_trend(g["commits"], g["repositories"])
     out = {r.x: r for r in trends.commit_forecast(trend).collect()}

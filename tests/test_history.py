@@ -16,6 +16,30 @@ def test_growth_does_not_bridge_gaps(spark):
     assert got == [(1, date(2026, 1, 1), 9, None), (1, date(2026, 2, 1), 7, -2), (1, date(2026, 4, 1), 8, None)]
 
 
+def test_one_jump_among_usual_months_is_suspicious(spark):
+    stars = [100, 101, 102, 103, 503, 508, 513]
+    seen = [(1, m, datetime(2026, m + 1, 1), n, 0) for m, n in enumerate(stars)]
+    seen += [(2, m, datetime(2026, m + 1, 1), n, 0) for m, n in enumerate([10, 900, 5])] + seen[:2]
+    got = [tuple(r) for r in history.suspicious_stars(spark.createDataFrame(seen, schemas.STAR_HISTORY)).collect()]
+    growths = sorted([1 / 100, 1 / 101, 1 / 102, 400 / 103, 5 / 503, 5 / 508])
+    assert got == [(1, date(2026, 5, 1), 400, 400 / 103, (growths[2] + growths[3]) / 2)]
+
+
+def test_health_as_it_stood(spark):
+    """A merge and a close count from the month in which they happen; later rows change nothing before."""
+    at = datetime
+    seen = [(1, 1, at(2026, 1, 9), 100, 0), (1, 2, at(2026, 3, 1), 300, 0), (1, 3, at(2026, 3, 2), None, 0), (2, 4, at(2026, 2, 1), 5, 0)]
+    prs = [{"id": 1, "repo_id": 1, "created_at": at(2025, 12, 1), "merged_at": at(2026, 2, 1)},
+           {"id": 2, "repo_id": 1, "created_at": at(2026, 3, 31, 23, 59)}, {"id": 3, "repo_id": 1}]
+    issues = [{"id": 1, "repo_id": 1, "created_at": at(2026, 1, 31), "closed_at": at(2026, 2, 2)},
+              {"id": 2, "repo_id": 2, "created_at": at(2026, 4, 1), "closed_at": at(2026, 4, 2)}]
+    got = sorted(map(tuple, history.health_history(
+        spark.createDataFrame(seen, schemas.STAR_HISTORY), table(spark, "pull_requests", *prs), table(spark, "issues", *issues)).collect()))
+    assert got == [
+        (1, date(2026, 1, 1), 100, 0.0, None, 11.0), (1, date(2026, 2, 1), 100, 100.0, 2.0, 79.0), (1, date(2026, 3, 1), 300, 50.0, 2.0, 56.0),
+        (2, date(2026, 2, 1), 5, None, None, 35.05), (2, date(2026, 3, 1), 5, None, None, 35.05)]
+
+
 def test_changes_of_a_collection(spark):
     then, now = datetime(2026, 1, 1), datetime(2026, 1, 2)
     before = {

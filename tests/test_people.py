@@ -41,3 +41,22 @@ def test_scores_add_up_over_three_tables(spark):
         people_of(schemas.PULL_REQUEST_PEOPLE, (1, "ann"), (2, "bo"), (3, None), (9, "bo")),
         people_of(schemas.ISSUE_PEOPLE, (7, "bo", "ann"), (8, "bo", "ann")))
     assert {tuple(r) for r in got.collect()} == {("ann", 10, 1, 1, 5.5), ("bo", 0, 1, 0, 0.3)}
+
+
+def test_few_people_behind_half_of_the_work(spark):
+    counts = {1: [5, 3, 2], 2: [4, 3, 3], 3: [1] * 7, 4: [0, None, -3], 5: [2, 2]}
+    rows = [{"repo_id": r, "username": str(k), "contributions": c} for r, own in counts.items() for k, c in enumerate(own)]
+    assert {tuple(r) for r in people.key_people(table(spark, "contributors", *rows)).collect()} == {
+        (1, 3, 10, 1), (2, 3, 10, 2), (3, 7, 7, 4), (4, 3, 0, None), (5, 2, 4, 1)}
+
+
+def test_newcomers_who_stay(spark):
+    from forgemetrics import schemas
+    day = lambda month: datetime(2026, month, 5)
+    got = people.developer_retention(
+        table(spark, "pull_requests", {"id": 1, "created_at": day(1)}, {"id": 2, "created_at": day(3)}, {"id": 3}),
+        table(spark, "issues", {"id": 1, "created_at": day(1)}, {"id": 2, "created_at": day(3)}, {"id": 3, "created_at": day(3)}),
+        spark.createDataFrame([(1, "ann"), (2, "ann"), (3, "cy"), (9, "di")], schemas.PULL_REQUEST_PEOPLE),
+        spark.createDataFrame([(1, "bo", None), (2, "ann", None), (3, "Ann", None)], schemas.ISSUE_PEOPLE))
+    january, march = datetime(2026, 1, 1).date(), datetime(2026, 3, 1).date()
+    assert {tuple(r) for r in got.collect()} == {(january, january, 2, 2, 1.0), (january, march, 2, 1, 0.5), (march, march, 1, 1, 1.0)}

@@ -88,6 +88,11 @@ CASES = [
     ("star_growth", J.star_growth, history.STAR_GROWTH_SQL),
     ("technology_trends", J.technology_trends, history.TECHNOLOGY_TRENDS_SQL),
     ("productivity_scores", J.productivity_scores, people.PRODUCTIVITY_SCORES_SQL),
+    ("suspicious_stars", J.suspicious_stars, history.SUSPICIOUS_STARS_SQL),
+    ("backfill_health", J.backfill_health, history.HEALTH_HISTORY_SQL),
+    ("key_people", J.key_people, people.KEY_PEOPLE_SQL),
+    ("developer_retention", J.developer_retention, people.DEVELOPER_RETENTION_SQL),
+    ("name_drift", J.name_drift, discovery.NAME_DRIFT_SQL),
     ("attribute_commits", J.attribute_commits, people.ATTRIBUTE_COMMITS_SQL),
 ]
 
