@@ -8,7 +8,7 @@ are followed down to the damaged records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemetrics.llm.staging import written
@@ -17,31 +17,44 @@ from forgemetrics.llm.staging import written
 RANGE, FAN = 1 << 18, 16
 
 
-def warc_records(pages: DataFrame, per_file: int = 5_000) -> DataFrame:
-    """Pages (page_id, url, html) as WARC records: file, offset and record, in order of page_id.
+def warc_record(page_id: Column, url: Column, html: Column) -> Column:
+    """The bytes of a page's WARC record. Nulls count as empty."""
+    text = lambda value: F.coalesce(value.cast("string"), F.lit(""))
+    body = text(html).cast("binary")
+    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), text(page_id),
+                    F.lit(">\r\nWARC-Target-URI: "), text(url), F.lit("\r\nContent-Length: "),
+                    F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
+    return F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
+
 
-    A file has the pages of ``per_file`` consecutive ids. Null columns count as
-    empty; pages without an id are in file -1.
+def placed(records: DataFrame, order: list[str], per_file: int = 5_000) -> DataFrame:
+    """Records given their ``file`` and ``offset``, when written in order to files of ``per_file`` at most.
+
+    ``records`` needs ``length``, a record's bytes, and should hold digests rather than the
+    records, as all its columns are sorted. Files are cut by number, so many records with equal or
+    missing ids spread over many files. Numbers of files ascend, with gaps.
     """
-    text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
-    body = text("html").cast("binary")
-    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), text("page_id"),
-                    F.lit(">\r\nWARC-Target-URI: "), text("url"), F.lit("\r\nContent-Length: "),
-                    F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    records = pages.select(F.coalesce(F.floor(F.col("page_id") / per_file), F.lit(-1)).alias("file"), "page_id",
-                           F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
-    before = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return records.select("file", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before),
-                                             F.lit(0).cast("long")).alias("offset"), "record")
+    numbered = written(records.withColumn("row", F.monotonically_increasing_id()).orderBy(*order, "row").drop("row").withColumn(
+        "number", F.monotonically_increasing_id()))
+    before = Window.partitionBy("file").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    # A new task's numbers start anew at a multiple of 2**33, which cuts a file short there.
+    file = (F.shiftright("number", 33) * (2**33 // per_file + 1) + F.floor(F.col("number") % 2**33 / per_file)).cast("long")
+    return numbered.withColumn("file", file).withColumn(
+        "offset", F.coalesce(F.sum(F.col("length").cast("long")).over(before), F.lit(0).cast("long"))).drop("number")
 
 
 def tree(records: DataFrame) -> list[DataFrame]:
     """Levels of the hash trees, records first and roots last: file, place and digest.
 
     A record's place is its offset, a range's its number in the file. Rows with a null file or offset are left out.
+    Several records at one offset have one digest together, whatever their order.
     """
+    digest = F.col("digest") if "digest" in records.columns else F.sha2(F.coalesce("record", F.lit(b"")), 256)
     leaves = records.where(F.col("file").isNotNull() & F.col("offset").isNotNull()).select(
-        "file", F.col("offset").alias("place"), F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
+        "file", F.col("offset").alias("place"), digest.alias("digest"))
+    number, total = F.count(F.lit(1)), F.sum(F.xxhash64("digest").cast("decimal(38,0)"))
+    together = F.sha2(F.concat_ws(" ", number, F.min("digest"), F.max("digest"), total).cast("binary"), 256)
+    leaves = leaves.groupBy("file", "place").agg(F.when(number == 1, F.min("digest")).otherwise(together).alias("digest"))
     levels, size = [written(leaves)], RANGE
     while True:
         ordered = F.array_sort(F.collect_list(F.struct("place", "digest")))
@@ -55,8 +68,8 @@ def tree(records: DataFrame) -> list[DataFrame]:
 def audit(one: DataFrame, other: DataFrame) -> DataFrame:
     """Records (file, offset) in which two replicas differ, with the digest in each.
 
-    Both inputs have file, offset and record. A digest is null where the
-    replica lacks the record. Equal replicas and empty ones give no rows.
+    Both inputs have file, offset and record, or in place of the record its
+    ``digest``, lowercase hex SHA-256. A digest is null where the replica lacks the record. Equal replicas and empty ones give no rows.
     """
     trees = [tree(one), tree(other)]
     height = max(map(len, trees))

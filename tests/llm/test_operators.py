@@ -166,6 +166,32 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.audit(make([]), make([])).count() == 0
 
 
+def test_records_at_one_offset_are_compared_together(spark):
+    make = lambda *records: spark.createDataFrame([(1, 0, r) for r in records] + [(1, 9, b"end")], "file long, offset long, record binary")
+    assert fixity.audit(make(b"a", b"b", b"b"), make(b"b", b"a", b"b")).isEmpty()
+    for other in (make(b"a", b"b"), make(b"a", b"a", b"b"), make(b"a", b"c", b"b")):
+        assert [(r.file, r.offset) for r in fixity.audit(make(b"a", b"b", b"b"), other).collect()] == [(1, 0)]
+
+
+def test_records_follow_each_other_in_files_of_bounded_size(spark):
+    """Most records have the same id or none."""
+    rows = [(k if k % 5 == 0 else 7 if k % 2 else None, k % 13 + 1, str(k)) for k in range(1000)]
+    got = fixity.placed(spark.createDataFrame(rows, "page_id long, length int, digest string").repartition(6), ["page_id"], per_file=40)
+    files = {}
+    for r in got.collect():
+        files.setdefault(r.file, []).append((r.offset, r.length, r.page_id, r.digest))
+    assert sorted(x[3] for own in files.values() for x in own) == sorted(r[2] for r in rows)
+    assert max(map(len, files.values())) == 40
+    ids = []
+    for _, own in sorted(files.items()):
+        at = 0
+        for offset, length, page_id, _ in sorted(own):
+            assert offset == at
+            at += length
+            ids.append(page_id)
+    assert ids == sorted((r[0] for r in rows), key=lambda i: (i is not None, i or 0))
+
+
 def test_training_takes_one_text_of_each_id(spark, monkeypatch):
     taken = []
     monkeypatch.setattr(quality, "fit", lambda texts, labels: taken.extend(labels.tolist()))
