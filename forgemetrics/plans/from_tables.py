@@ -269,40 +269,55 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.constraint_violations(load_tables(spark, folder, BASE_TABLE_NAMES))
 
 
+def _published(spark, purpose, result, scratch):
+    """The result as a table of its own, once the intermediate ones it came from are removed."""
+    location = _work_folder(spark, purpose)
+    replace_table(result, location)
+    remove_scratch(spark, scratch)
+    return read_table(spark, location, result.schema)
+
+
+def _merged(spark, folder, merged, current, table):
+    """``merged`` of the stored table and the rows parsed for it."""
+    scratch = []
+    rows = materialize(_parsed(spark, folder, table), scratch=scratch)
+    return _published(spark, merged.__name__, merged(current, rows), scratch)
+
+
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored repositories merged with every parsed repository object."""
     (repos,) = _t(spark, folder, "repositories")
-    return merge.upsert_repositories(repos, materialize(_parsed(spark, folder, "repositories")))
+    return _merged(spark, folder, merge.upsert_repositories, repos, "repositories")
 
 
 def upsert_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Stored contributors merged with every parsed contributor item."""
     (current,) = _t(spark, folder, "contributors")
-    return merge.upsert_contributors(current, materialize(_parsed(spark, folder, "contributors")))
+    return _merged(spark, folder, merge.upsert_contributors, current, "contributors")
 
 
 def append_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Stored commits plus every newly seen sha."""
     (current,) = _t(spark, folder, "commits")
-    return merge.append_commits(current, materialize(_parsed(spark, folder, "commits")))
+    return _merged(spark, folder, merge.append_commits, current, "commits")
 
 
 def upsert_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pull requests merged with every parsed pull-request item."""
     (current,) = _t(spark, folder, "pull_requests")
-    return merge.upsert_pull_requests(current, materialize(_parsed(spark, folder, "pull_requests")))
+    return _merged(spark, folder, merge.upsert_pull_requests, current, "pull_requests")
 
 
 def upsert_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Stored issues merged with every parsed issue item."""
     (current,) = _t(spark, folder, "issues")
-    return merge.upsert_issues(current, materialize(_parsed(spark, folder, "issues")))
+    return _merged(spark, folder, merge.upsert_issues, current, "issues")
 
 
 def commit_ownership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Commits claimed by more than one repository."""
     (current,) = _t(spark, folder, "commits")
-    return merge.commit_ownership_conflicts(current, materialize(_parsed(spark, folder, "commits")))
+    return _merged(spark, folder, merge.commit_ownership_conflicts, current, "commits")
 
 
 # Discovery -------------------------------------------------------------------
@@ -627,8 +642,9 @@ def append_star_history(spark: SparkSession, folder: str) -> DataFrame:
 def collection_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What collecting the landed runs changes in every repository."""
     stored = load_tables(spark, folder, BASE_TABLE_NAMES)
-    tables, _ = collect.collect_runs(read_pages(spark, f"{folder}/api_pages.parquet"), stored)
-    return history.collection_changes(stored, tables)
+    scratch = []
+    tables, _ = collect.collect_runs(read_pages(spark, f"{folder}/api_pages.parquet"), stored, scratch)
+    return _published(spark, "collection_changes", history.collection_changes(stored, tables), scratch)
 
 
 # Further insights -------------------------------------------------------------

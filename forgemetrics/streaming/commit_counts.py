@@ -35,7 +35,7 @@ def _publisher(store: str, keys: list[str], value: str = "commit_count"):
         done = snapshots.latest_snapshot(spark, store)
         if done is not None and done[1] is not None and done[1] >= batch_id:
             return
-        fresh = updated.select(*keys, F.col(value).cast("bigint").alias(value))
+        fresh = updated.select(*keys, F.col(value).cast("bigint").alias(value)).persist()
         previous = snapshots.read_snapshot_table(spark, store, "data")
         if previous is None:
             table = fresh
@@ -47,6 +47,7 @@ def _publisher(store: str, keys: list[str], value: str = "commit_count"):
                 cond = c if cond is None else cond & c
             table = previous.join(fresh, cond, "left_anti").unionByName(fresh)
         snapshots.publish_snapshot(spark, store, {"data": table}, batch_id=batch_id)
+        fresh.unpersist()
     return publish
 
 
