@@ -70,7 +70,11 @@ class MTree:
             leaf, _, away, radius, entries, centres = self.pages[page]
             if leaf:
                 rows = entries[np.abs(middle - away) <= limit]
-                for vec_id, score in zip(self.ids[rows].tolist(), _products(self.exact[rows], query)):
+                scores = _products(self.exact[rows], query)
+                if len(best) == k:  # ties stay, as a smaller id may win
+                    good = scores >= min(best.values())
+                    rows, scores = rows[good], scores[good]
+                for vec_id, score in zip(self.ids[rows].tolist(), scores.tolist()):
                     if vec_id != own and score > best.get(vec_id, score - 1):
                         best[vec_id] = score
                 if len(best) > k:
@@ -86,12 +90,12 @@ class MTree:
         return [(score, vec_id) for vec_id, score in best.items()]
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Exact integer inner products, also where doubles could not hold the sums."""
     if not len(vectors) or float(np.abs(vectors).max() * np.abs(query).sum()) < _SAFE:
-        return (vectors @ query).astype(np.int64).tolist()
+        return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query]
-    return [sum(int(a) * b for a, b in zip(row, whole)) for row in vectors]
+    return np.array([sum(int(a) * b for a, b in zip(row, whole)) for row in vectors], object)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

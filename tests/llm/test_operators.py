@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from forgemetrics.llm import decontaminate, fixity, license_scan, near_dedup, quality, secret_scan
+from forgemetrics.llm import decontaminate, fixity, license_scan, near_dedup, packing, quality, secret_scan
 from forgemetrics.llm.components import connected_components
 from forgemetrics.llm.lattice import Lattice
 
@@ -192,6 +192,40 @@ def test_records_follow_each_other_in_files_of_bounded_size(spark):
     assert ids == sorted((r[0] for r in rows), key=lambda i: (i is not None, i or 0))
 
 
+def test_classifier_equals_a_plain_solver():
+    """The same weighted hinge loss, solved by small steps on the dual with a dense matrix."""
+    rng = np.random.default_rng(2)
+    labels = rng.random(40) < 0.3
+    texts = [np.flatnonzero(rng.random(12) < np.where(np.arange(12) % 2 == label, 0.6, 0.3)) for label in labels]
+    ones = np.array([np.isin(np.arange(12), t) for t in texts], float)
+    count = lambda own: (ones[own].sum(0) + 1) / (own.sum() + 2)
+    scaled = np.column_stack([ones * np.log(count(labels) / count(~labels)), np.ones(40)])
+    sign = np.where(labels, 1.0, -1.0)
+    most = 0.1 * 40 / (2 * np.where(labels, labels.sum(), (~labels).sum()))
+    dual, gram = np.zeros(40), (scaled * sign[:, None]) @ (scaled * sign[:, None]).T
+    for _ in range(20_000):
+        dual = np.clip(dual + (1 - gram @ dual) / np.linalg.norm(gram, 2), 0, most)
+    expected = scaled @ (scaled.T @ (sign * dual))
+    weights = quality.fit(texts, labels, cost=0.1, rounds=500)
+    assert np.allclose([weights[t].sum() + weights[-1] for t in texts], expected, atol=1e-3)
+
+
+def test_crossover_keeps_every_piece_once_and_helps():
+    """Pieces cut from full sequences, which best fit alone doesn't pack as tightly."""
+    rng, capacity = np.random.default_rng(4), 1000
+    cuts = [np.diff([0, *sorted(rng.choice(np.arange(1, capacity), 2, replace=False)), capacity]) for _ in range(60)]
+    sizes = np.sort(np.concatenate(cuts))[::-1].astype(np.int64)
+    start = np.zeros(len(sizes), np.int64)
+    packing._best_fit(sizes.tolist(), range(len(sizes)), start, {}, capacity)
+    other = np.zeros(len(sizes), np.int64)
+    packing._best_fit(sizes.tolist(), rng.permutation(len(sizes)).tolist(), other, {}, capacity)
+    child = packing._crossed(sizes, start, other, capacity, rng)
+    best = packing.evolve(sizes, [start, other], capacity, seed=1)
+    for found in (start, child, best):
+        assert len(found) == len(sizes) and found.min() >= 0 and np.bincount(found, sizes).max() <= capacity
+    assert packing._fitness(sizes, best) > packing._fitness(sizes, start)
+
+
 def test_training_takes_one_text_of_each_id(spark, monkeypatch):
     taken = []
     monkeypatch.setattr(quality, "fit", lambda texts, labels: taken.extend(labels.tolist()))

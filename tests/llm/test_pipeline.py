@@ -41,3 +41,16 @@ def test_near_duplicates_are_told_apart_by_row(spark, tmp_path):
     kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, a), (7, b), (None, c), (3, d)], key=str)
+
+
+def test_columns_of_any_name_stay_as_they_are(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b c", "x", 5), (2, "a b c", "y", 6), (None, None, "z", 7)],
+                                 "doc_id long, text string, row string, _row int")
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c", "x", 5), (None, None, "z", 7)]
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in [("documents", SCHEMA), ("benchmark", "item_id long, text string"), ("labels", "doc_id long, quality int")]:
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
