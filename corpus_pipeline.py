@@ -26,12 +26,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Rows are told apart by a number of their own, so rows with equal ids or
     none are compared like all others. One without an id stays only if its whole group has none.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=2)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    row = max(["row", *docs.columns], key=len) + "_"  # longer than any name that is taken
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, max_bits=2)
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
     first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).getField(row).alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
