@@ -193,10 +193,10 @@ def health_history(history: DataFrame, prs: DataFrame, issues: DataFrame) -> Dat
         prs.where("merged_at is not null").groupBy("repo_id", month(both("merged_at"))).agg(count("merged")),
         closed.groupBy("repo_id", month(both("closed_at"))).agg(count("closed"), F.sum(seconds).alias("seconds")),
     ]
-    span = history.agg(month(F.min("observed_at")).alias("first"), month(F.max("observed_at")).alias("last"))
-    # A row for every month from a repository's first stars on; the span is a single row.
-    parts.append(parts[0].groupBy("repo_id").agg(F.min("month").alias("since")).crossJoin(F.broadcast(span)).select(
-        "repo_id", F.explode(F.expr("sequence(since, last, interval 1 month)")).alias("month"), F.lit(True).alias("listed")))
+    # A row for every month from a repository's first stars to the last month anyone was seen.
+    last = F.lit(history.agg(month(F.max("observed_at"))).first()[0]).cast("date")
+    parts.append(parts[0].groupBy("repo_id").agg(F.sequence(F.min("month"), last, F.expr("interval 1 month")).alias("months")).select(
+        "repo_id", F.explode("months").alias("month"), F.lit(True).alias("listed")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from forgemetrics import schemas
 from forgemetrics.operators import (
     discovery,
     history,
+    influence,
     insights,
     marts,
     merge,
@@ -613,6 +614,11 @@ def key_people(spark: SparkSession, folder: str) -> DataFrame:
     return people.key_people(*_t(spark, folder, "contributors"))
 
 
+def influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every repository and developer in the network of contributions."""
+    return influence.influence_rank(*_t(spark, folder, "contributors"))
+
+
 def developer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many newcomers of each month are still active in later months."""
     return people.developer_retention(*_t(spark, folder, "pull_requests", "issues", "pull_request_people", "issue_people"))

@@ -40,6 +40,11 @@ def test_health_as_it_stood(spark):
         (2, date(2026, 2, 1), 5, None, None, 35.05), (2, date(2026, 3, 1), 5, None, None, 35.05)]
 
 
+def test_no_history_gives_no_health(spark):
+    none = spark.createDataFrame([], schemas.STAR_HISTORY), table(spark, "pull_requests"), table(spark, "issues")
+    assert history.health_history(*none).isEmpty()
+
+
 def test_changes_of_a_collection(spark):
     then, now = datetime(2026, 1, 1), datetime(2026, 1, 2)
     before = {
