@@ -57,6 +57,16 @@ def test_judge_selects_numbers_like_the_confirmed_ones(spark, calls, tmp_path):
     assert len(report) == len(calls) and report[1000].spans == "number:8:24" and report[1000].n_phone == 0
 
 
+def test_rare_numbers_of_another_kind_stay_out(spark):
+    """Confirmed numbers are far more frequent here than the digits in made-up tokens."""
+    rng = random.Random(3)
+    phone = lambda: f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} today"
+    token = lambda: f"token=ab{rng.randint(10**8, 10**9)}cd left"
+    docs = spark.createDataFrame([(k, phone() if k % 40 else token()) for k in range(2000)], "doc_id long, text string")
+    found = docs.select(personal_data.personal_data(personal_data.train(docs))["spans"].alias("spans"))
+    assert found.where("exists(spans, s -> s.kind = 'number')").isEmpty()
+
+
 def test_long_runs_take_time_in_proportion(spark):
     text = "a" * 3_000_000 + "@" + "9" * 3_000_000 + " 12 a" * 200_000
     df = spark.createDataFrame([(text,)], "text string")
