@@ -162,26 +162,29 @@ def numbers(docs: DataFrame) -> DataFrame:
         F.xxhash64(x.text, x.before, x.after).alias("lot")))).alias("x")).select("x.f.*", "x.label", "x.lot")
 
 
-def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> Judge:
-    """Learn to judge numbers from a sample of them, drawn by a hash.
+def train(docs: DataFrame, precision: float = 0.98) -> Judge:
+    """Learn to judge numbers from all those of the documents.
 
-    ``sample`` bounds the numbers that the trees are fitted on; a quarter is set
-    aside to find the least score of which the share ``precision`` is confirmed.
+    The trees are fitted on three quarters of them. The others, set aside by a hash,
+    give the least score of which the share ``precision`` is confirmed. Numbers with
+    the same features and label are one row that weighs as many.
     A corpus that lacks confirmed or other numbers gives a judge that selects none.
     """
     names = list(FEATURES)
-    rows = written(numbers(docs).orderBy("lot", "label", *names).limit(sample)).coalesce(4)
+    alike = [(F.pmod("lot", F.lit(4)) == 0).alias("aside"), "label", *names]
+    rows = written(numbers(docs).groupBy(*alike).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                   .sortWithinPartitions("aside", "label", *names))
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    aside = F.pmod("lot", F.lit(4)) == 0
-    if rows.where(~aside).agg(F.count_distinct("label")).first()[0] < 2:
+    fitted = rows.where("not aside")
+    if fitted.agg(F.count_distinct("label")).first()[0] < 2:
         return Judge()
-    model: GBTClassificationModel = GBTClassifier(maxIter=15, maxDepth=3, seed=1).fit(rows.where(~aside))
+    model: GBTClassificationModel = GBTClassifier(maxIter=15, maxDepth=3, seed=1, weightCol="weight").fit(fitted)
     trees = [_nested(t._call_java("rootNode"), names, w) for t, w in zip(model.trees, model.treeWeights)]
-    scored = model.transform(rows.where(aside)).select("label", vector_to_array("rawPrediction")[1].alias("score"))
+    scored = model.transform(rows.where("aside")).select("label", "weight", vector_to_array("rawPrediction")[1].alias("score"))
     if scored.isEmpty():
         return Judge()
     # Numbers confirmed by their form are in the majority, so each score needs a share of its own.
-    calibrated = IsotonicRegression(featuresCol="score", labelCol="label").fit(scored)
+    calibrated = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight").fit(scored)
     sure = [score for score, share in zip(calibrated.boundaries, calibrated.predictions) if share >= precision]
     return Judge(trees, float(min(sure)) if sure else None)
 
