@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from forgemetrics.functions import exprs as X
 
 FEATURES = ["stars", "forks", "contributors_count", "commit_frequency"]
+#: A forest is fitted on more partitions than ``FOREST_PARTITIONS`` only if each has ``PARTITION_ROWS`` rows.
+FOREST_PARTITIONS, PARTITION_ROWS = 32, 500_000
 
 
 def repository_features(repos: DataFrame, contributors: DataFrame,
@@ -85,12 +87,16 @@ def train_growth_model(train: DataFrame, num_trees: int = 100, seed: int = 42,
     Trees consider all features at every split and grow to ``max_depth``,
     closer to an unpruned forest than MLlib's defaults. MLlib draws each
     tree's sample partition by partition, so the rows are dealt by ``repo_id``
-    to ``partitions`` (by default ``spark.sql.shuffle.partitions``) and sorted
-    there: equal rows then give an equal forest, in whatever order they come.
+    to ``partitions`` and sorted there: equal rows then give an equal forest, in
+    whatever order they come. Each partition sends a histogram of every node of every tree, however
+    few rows it has. So there are by default ``spark.sql.shuffle.partitions``, but no
+    more than ``FOREST_PARTITIONS`` until the rows fill them.
     """
-    if train.isEmpty():
+    rows = train.count()
+    if not rows:
         return None
-    count = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = partitions or max(min(usual, FOREST_PARTITIONS), rows // PARTITION_ROWS)
     train = train.repartition(count, "repo_id").sortWithinPartitions("repo_id", *features, label)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label,

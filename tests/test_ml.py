@@ -91,6 +91,20 @@ def test_order_of_rows_does_not_change_the_forest(spark, tables):
     assert scores[0].exceptAll(scores[1]).count() == 0
 
 
+def test_few_rows_are_fitted_on_few_partitions(spark, tables):
+    """A setting for large shuffles doesn't multiply the histograms of a forest."""
+    rows, scores = ml.training_set(*tables), []
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for count in (40, 80):
+            spark.conf.set("spark.sql.shuffle.partitions", count)
+            model = ml.train_growth_model(rows, num_trees=5)
+            scores.append({tuple(r) for r in ml.score(model, rows).select("repo_id", "prediction").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert scores[0] == scores[1]
+
+
 def test_every_run_is_logged_and_an_older_model_can_be_chosen(spark, folders, scratch):
     import shutil
     from forgemetrics.plans import from_tables
